@@ -48,13 +48,42 @@ FOOD_MASKS: tuple[str, ...] = (
 )
 
 
-def matches_any(comment: Column, masks: Sequence[str]) -> Column:
-    """TRUE when the comment matches at least one mask, NULL for a NULL comment.
+def mask_matches(comment: Column, mask: str) -> Column:
+    """One LIKE mask as substring tests.
+
+    '%a%' is a plain substring test. '%a%b%' holds when b occurs after the end
+    of the first occurrence of a (the earliest end leaves the most room), so
+    each fragment is searched once from where the previous one ended; this is
+    the LIKE result without the backtracking regex LIKE compiles to. Masks
+    with '_' or a backslash keep the LIKE operator itself."""
+    if "_" in mask or "\\" in mask:
+        return comment.like(mask)
+    parts = [p for p in mask.split("%") if p]
+    if not parts:
+        return comment.like(mask)
+    inner = not (mask.startswith("%") and mask.endswith("%"))
+    if inner:
+        return comment.like(mask)
+    if len(parts) == 1:
+        return comment.contains(parts[0])
+    after = F.lit(1)
+    for part in parts:
+        pos = _locate_from(part, comment, after)
+        after = F.when((after > 0) & (pos > 0), pos + F.lit(len(part))).otherwise(F.lit(0))
+    return after > 0
+
 
-    Each '%x%' mask becomes a JVM substring test inside generated code."""
+def _locate_from(part: str, comment: Column, start: Column) -> Column:
+    """1-based position of `part` in comment at or after `start`, 0 if absent."""
+    return F.call_function("locate", F.lit(part), comment, start)
+
+
+def matches_any(comment: Column, masks: Sequence[str]) -> Column:
+    """TRUE when the comment matches at least one mask, NULL for a NULL comment."""
     if not masks:
         return F.when(comment.isNotNull(), F.lit(False))
-    return reduce(lambda acc, m: acc | comment.like(m), masks[1:], comment.like(masks[0]))
+    tests = [mask_matches(comment, m) for m in masks]
+    return reduce(lambda acc, t: acc | t, tests[1:], tests[0])
 
 
 def matches_none(comment: Column, masks: Sequence[str]) -> Column:

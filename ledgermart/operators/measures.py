@@ -138,7 +138,7 @@ def legs(priced: DataFrame, extra: Sequence[str] = (), keep_null_accounts: bool
     return out
 
 
-def _contribution(m: Measure, side_known: bool) -> Column:
+def contribution(m: Measure, side_known: bool) -> Column:
     cond = None if side_known else (F.col("side") == F.lit(m.side))
     if m.flag:
         cond = F.col(m.flag) if cond is None else cond & F.col(m.flag)
@@ -152,7 +152,7 @@ def two_stage_sum(rows: DataFrame, measures: Sequence[Measure], keys: Sequence[s
     `rows` are legs (with `side`) or single-side rows when side_known.
     Every group of `rows` yields a row, even if all its measures are NULL."""
     stage1 = rows.groupBy(*keys, "Currency", "Rate").agg(
-        *[round_money(F.sum(_contribution(m, side_known))).alias(m.name) for m in measures])
+        *[round_money(F.sum(contribution(m, side_known))).alias(m.name) for m in measures])
     return stage1.groupBy(*keys).agg(
         *[round_money(F.sum(m.name)).alias(m.name) for m in measures])
 

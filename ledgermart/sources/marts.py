@@ -21,10 +21,11 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def _layout(df: DataFrame, sort_key: str) -> DataFrame:
-    """Range-partition by (day, id) so each task writes a contiguous slice of
-    few days, and sort within tasks so each day's file is written in id order."""
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return (df.repartitionByRange(int(parts), PARTITION_COLUMN, sort_key)
+    """Cluster rows by day with a rebalance hint: adaptive execution splits a
+    heavy day into several files and packs light days, from measured sizes,
+    without a sampling pass over the data. Rows are then sorted by day and id
+    within each task so each file is written in id order."""
+    return (df.hint("rebalance", PARTITION_COLUMN)
             .sortWithinPartitions(PARTITION_COLUMN, sort_key))
 
 
@@ -41,6 +42,13 @@ def write_mart(df: DataFrame, path: str, sort_key: str = "AccountId",
      .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write to `path` committed (its _SUCCESS marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the posting ledger as it arrives."""
