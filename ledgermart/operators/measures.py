@@ -84,9 +84,18 @@ def individual_accounts(accounts: DataFrame, clients: DataFrame,
             .select("AccountId").distinct())
 
 
+def individual_lookup(accounts: DataFrame, clients: DataFrame,
+                      params: MartParams = MartParams()) -> DataFrame:
+    """Individuals' account ids tagged for the payee join, broadcast when the
+    set is within bound."""
+    ind = individual_accounts(accounts, clients, params.individual_type).select(
+        F.col("AccountId").alias("_individual_account"), F.lit(True).alias("_individual"))
+    return broadcast_if_bounded(ind, params.max_broadcast_accounts)
+
+
 def add_flags(priced: DataFrame, accounts: DataFrame | None = None,
               clients: DataFrame | None = None, params: MartParams = MartParams(),
-              flags: Sequence[str] = FLAGS) -> DataFrame:
+              flags: Sequence[str] = FLAGS, individuals: DataFrame | None = None) -> DataFrame:
     """Add the requested non-NULL boolean flags to priced postings.
 
     The individual-payee flag needs a join on AccountCR; the set of
@@ -105,12 +114,11 @@ def add_flags(priced: DataFrame, accounts: DataFrame | None = None,
         if flag in exprs:
             out = out.withColumn(flag, F.coalesce(exprs[flag], F.lit(False)))
     if TO_INDIVIDUAL in flags:
-        if accounts is None or clients is None:
-            raise ValueError("the individual-payee flag needs accounts and clients")
-        ind = individual_accounts(accounts, clients, params.individual_type).select(
-            F.col("AccountId").alias("_individual_account"),
-            F.lit(True).alias("_individual"))
-        ind = broadcast_if_bounded(ind, params.max_broadcast_accounts)
+        if individuals is None:
+            if accounts is None or clients is None:
+                raise ValueError("the individual-payee flag needs accounts and clients")
+            individuals = individual_lookup(accounts, clients, params)
+        ind = individuals
         out = (out.join(ind, out["AccountCR"] == ind["_individual_account"], "left")
                .withColumn(TO_INDIVIDUAL, F.coalesce(F.col("_individual"), F.lit(False)))
                .drop("_individual_account", "_individual"))

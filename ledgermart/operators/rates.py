@@ -54,15 +54,22 @@ def _priced(ops: DataFrame, rate_rows: DataFrame, condition) -> DataFrame:
     return joined.withColumn("value", F.col("Amount") * F.col("Rate"))
 
 
+def current_rates(rates: DataFrame) -> DataFrame:
+    """The current rate rows, broadcast when within their row bound."""
+    return broadcast_if_bounded(latest_rate(rates), MAX_CURRENT_RATE_ROWS)
+
+
 def join_effective_rate(operations: DataFrame, rates: DataFrame,
-                        keep: tuple[str, ...] = ()) -> DataFrame:
+                        keep: tuple[str, ...] = (), current: DataFrame | None = None) -> DataFrame:
     """Priced postings: each posting with every current rate row of its
     currency dated on or before the posting. `value` = Amount x Rate, exact.
 
     The current rates are broadcast after a row-count check, so the ledger is
-    never shuffled for this join."""
+    never shuffled for this join. `current` may carry rows already prepared
+    by `current_rates`, as a stream does once for all its batches."""
     ops = parse_operations(operations, keep)
-    current = broadcast_if_bounded(latest_rate(rates), MAX_CURRENT_RATE_ROWS)
+    if current is None:
+        current = current_rates(rates)
 
     def condition(o: DataFrame, r: DataFrame) -> Column:
         return (o["Currency"] == r["_rate_currency"]) & (r["RateDate"] <= o["DateOp"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.masks import FOOD_MASKS, VEHICLE_MASKS, matches_any
 from ledgermart.functions.normalize import nfc_lower, normalized_comment, normalized_mask, words
+from ledgermart.session import ship_package
 
 
 def comments_matching(operations: DataFrame, masks: Sequence[str], match: bool) -> DataFrame:
@@ -40,6 +41,7 @@ def heavy_words(operations: DataFrame, share: float = 0.01) -> DataFrame:
     de-duplicated per posting; word counts combine map-side, so only one row
     per word and task crosses the shuffle. The counts are exact, which is
     within any error an approximate sketch would be allowed."""
+    ship_package(operations.sparkSession)
     texts = operations.where(F.col("Comment").isNotNull()).select(
         nfc_lower(F.col("Comment")).alias("_text"))
     per_word = (texts.select(F.explode(words(F.col("_text"))).alias("word"))
@@ -55,6 +57,7 @@ def classify_comments_normalized(operations: DataFrame,
                                  food_masks: Sequence[str] = FOOD_MASKS) -> DataFrame:
     """Per distinct comment: the raw mask flags and flags after normalisation
     (case, blanks, Unicode form and Latin look-alike letters ignored)."""
+    ship_package(operations.sparkSession)
     per_comment = (operations.where(F.col("Comment").isNotNull())
                    .groupBy("Comment").agg(F.count(F.lit(1)).alias("postings")))
     norm = per_comment.withColumn("normalized", normalized_comment(F.col("Comment")))

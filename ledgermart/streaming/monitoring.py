@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgermart.functions.parsing import parse_amount
 from ledgermart.operators.quality import LEDGER_COLUMNS, any_null, ledger_null_columns
 from ledgermart.operators.sizing import broadcast_if_bounded
+from ledgermart.session import ship_package
 from ledgermart.sources.marts import path_exists
 
 # --- running quality counts -------------------------------------------------------
@@ -85,6 +86,7 @@ def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
     (and its count marked final) once the watermark passes the day's limit.
     Each batch appends the changed counts tagged with its batch id; the
     latest count per key wins when reading."""
+    ship_package(postings.sparkSession)
     dated = postings.where(F.col("DateOp").isNotNull())
     late_mark = F.col("LoadedAt") >= _deadline(late_after_days)
     late = (dated.where(late_mark)
@@ -142,53 +144,63 @@ def redelivered(postings: DataFrame) -> DataFrame:
     return joined.where(F.col("LoadedAt") > F.col("first_loaded"))
 
 
+def _keyed(df: DataFrame, prefix: str) -> DataFrame:
+    """Rename the six ledger columns so a frame derived from another can be
+    joined back to it without ambiguity."""
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in LEDGER_COLUMNS],
+                     *[c for c in df.columns if c not in LEDGER_COLUMNS])
+
+
+def _same_posting(left: DataFrame, right: DataFrame, prefix: str):
+    return [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in LEDGER_COLUMNS]
+
+
 def redelivery_batch_writer(target: str):
     """foreachBatch function: split a batch into kept rows and re-deliveries.
 
     The first LoadedAt of every alike group seen so far is kept in a key
     table partitioned by DateOp (alike rows share DateOp), so a batch reads
-    only the days it touches. Writes are per batch id, so a replay rewrites
-    the same files."""
+    only the days it touches. Outputs are written per batch id, so a replay
+    rewrites the same files."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
         keys_path = f"{target}/first_loaded"
-        batch_first = batch.groupBy(*LEDGER_COLUMNS).agg(F.min("LoadedAt").alias("first_loaded"))
-        stored = None
+        first = _keyed(batch.groupBy(*LEDGER_COLUMNS)
+                       .agg(F.min("LoadedAt").alias("batch_first")), "_b_")
         if path_exists(spark, keys_path):
+            days = broadcast_if_bounded(batch.select(F.col("DateOp").alias("_day")).distinct(),
+                                        MAX_BROADCAST_DAYS)
             stored = spark.read.parquet(keys_path).where(F.col("batch_id") < batch_id)
-            days = broadcast_if_bounded(batch.select("DateOp").distinct(), MAX_BROADCAST_DAYS)
-            stored = stored.join(days, stored["DateOp"].eqNullSafe(days["DateOp"]),
-                                 "left_semi").drop("batch_id")
-            stored = stored.groupBy(*LEDGER_COLUMNS).agg(F.min("first_loaded").alias("first_loaded"))
-        if stored is not None:
-            cond = [batch_first[c].eqNullSafe(stored[c]) for c in LEDGER_COLUMNS]
-            merged = batch_first.join(stored, cond, "left").select(
-                *[batch_first[c] for c in LEDGER_COLUMNS],
-                F.least(stored["first_loaded"], batch_first["first_loaded"]).alias("first_loaded"),
-                stored["first_loaded"].isNull().alias("_new"))
+            stored = stored.join(days, stored["DateOp"].eqNullSafe(days["_day"]), "left_semi")
+            stored = _keyed(stored.groupBy(*LEDGER_COLUMNS)
+                            .agg(F.min("first_loaded").alias("stored_first")), "_s_")
+            cond = [first[f"_b_{c}"].eqNullSafe(stored[f"_s_{c}"]) for c in LEDGER_COLUMNS]
+            first = (first.join(stored, cond, "left")
+                     .withColumn("first_loaded", F.least("stored_first", "batch_first"))
+                     .withColumn("_new", F.col("stored_first").isNull())
+                     .select(*[f"_b_{c}" for c in LEDGER_COLUMNS], "first_loaded", "_new"))
         else:
-            merged = batch_first.withColumn("_new", F.lit(True))
-        cond = [batch[c].eqNullSafe(merged[c]) for c in LEDGER_COLUMNS]
-        tagged = batch.join(merged, cond, "inner").select(
-            *[batch[c] for c in LEDGER_COLUMNS], batch["LoadedAt"], merged["first_loaded"],
-            merged["_new"])
+            first = first.withColumn("first_loaded", F.col("batch_first")).withColumn(
+                "_new", F.lit(True)).drop("batch_first")
+        tagged = batch.join(first, _same_posting(batch, first, "_b_"), "inner").select(
+            *LEDGER_COLUMNS, "LoadedAt", "first_loaded", "_new")
         tagged = tagged.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-        def put(df: DataFrame, name: str) -> None:
+        def put(df: DataFrame, name: str, *partitions: str) -> None:
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{target}/{name}"))
+             .partitionBy("batch_id", *partitions).parquet(f"{target}/{name}"))
 
-        put(tagged.where(F.col("LoadedAt") > F.col("first_loaded"))
-            .drop("_new"), "redelivered")
+        put(tagged.where(F.col("LoadedAt") > F.col("first_loaded")).drop("_new"), "redelivered")
         put(tagged.where(F.col("LoadedAt") == F.col("first_loaded"))
             .drop("first_loaded", "_new"), "clean")
         new_keys = (tagged.where(F.col("_new")).select(*LEDGER_COLUMNS, "first_loaded", "batch_id")
                     .dropDuplicates(list(LEDGER_COLUMNS)))
-        (new_keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "DateOp").parquet(keys_path))
+        # Append-only: a replayed batch adds the same keys again under its own
+        # batch id, which the `batch_id <` filter and min() above ignore.
+        new_keys.write.mode("append").partitionBy("DateOp").parquet(keys_path)
 
     return write
 

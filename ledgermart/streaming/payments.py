@@ -24,8 +24,9 @@ from ledgermart import schemas
 from ledgermart.functions.parsing import round_money
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators.measures import (
-    MEASURES, MartParams, add_flags, contribution, flags_for, legs)
-from ledgermart.operators.rates import join_effective_rate
+    MEASURES, MartParams, add_flags, contribution, flags_for, individual_lookup, legs)
+from ledgermart.operators.rates import MAX_CURRENT_RATE_ROWS, join_effective_rate, latest_rate
+from ledgermart.session import ensure_checkpoint_dir
 from ledgermart.operators.sizing import broadcast_if_bounded
 from ledgermart.plans.marts import publish
 from ledgermart.sources.marts import read_mart, write_mart
@@ -56,25 +57,25 @@ class StreamTargets:
 TURNOVER_SCHEMA_FIELDS = ("AccountId", "ClientId", "CutoffDt", "TotalAmt")
 
 
-def batch_contributions(postings: DataFrame, clients: DataFrame, accounts: DataFrame,
-                        rates: DataFrame, params: MartParams) -> DataFrame:
+def batch_contributions(postings: DataFrame, current: DataFrame, individuals: DataFrame,
+                        params: MartParams) -> DataFrame:
     """Exact unrounded measure sums of a batch per (account, day, currency, rate)."""
-    priced = join_effective_rate(postings, rates)
-    flagged = add_flags(priced, accounts, clients, params, flags_for(MEASURES))
+    priced = join_effective_rate(postings, None, current=current)
+    flagged = add_flags(priced, None, None, params, flags_for(MEASURES), individuals)
     rows = legs(flagged, list(flags_for(MEASURES)))
     return rows.groupBy(*GROUP).agg(*[F.sum(contribution(m, False)).alias(m.name)
                                       for m in MEASURES])
 
 
 def days_from_contributions(spark: SparkSession, targets: StreamTargets,
-                            days: DataFrame, accounts: DataFrame) -> DataFrame:
+                            days: DataFrame, owners: DataFrame) -> DataFrame:
     """The payments mart of the given days from all stored contributions."""
     stored = spark.read.parquet(targets.contributions).join(days, "CutoffDt", "left_semi")
     stage1 = stored.groupBy(*GROUP).agg(*[round_money(F.sum(m.name)).alias(m.name)
                                           for m in MEASURES])
     stage2 = stage1.groupBy("AccountId", "CutoffDt").agg(
         *[round_money(F.sum(m.name)).alias(m.name) for m in MEASURES])
-    return publish(dim.attach_account_owner(stage2, accounts), schemas.CORPORATE_PAYMENTS)
+    return publish(stage2.join(owners, "AccountId", "inner"), schemas.CORPORATE_PAYMENTS)
 
 
 def turnover_rows(payments: DataFrame) -> DataFrame:
@@ -85,20 +86,32 @@ def turnover_rows(payments: DataFrame) -> DataFrame:
 
 def payments_batch_writer(clients: DataFrame, accounts: DataFrame, rates: DataFrame,
                           targets: StreamTargets, params: MartParams = MartParams()):
-    """foreachBatch function that folds one micro-batch into the targets."""
+    """foreachBatch function that folds one micro-batch into the targets.
+
+    The static sides (current rates, individuals' accounts, owners) are
+    prepared and size-checked once, stored in the shared checkpoint folder,
+    and reused by every batch."""
+    spark = accounts.sparkSession
+    ensure_checkpoint_dir(spark)
+    current = broadcast_if_bounded(latest_rate(rates).checkpoint(eager=True),
+                                   MAX_CURRENT_RATE_ROWS)
+    individuals = individual_lookup(accounts, clients, params)
+    individuals = individuals.checkpoint(eager=True)
+    individuals = broadcast_if_bounded(individuals, params.max_broadcast_accounts)
+    owners = dim.account_owners(accounts).checkpoint(eager=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        contrib = batch_contributions(batch, clients, accounts, rates, params)
+        contrib = batch_contributions(batch, current, individuals, params)
         contrib = contrib.withColumn("batch_id", F.lit(batch_id).cast("long"))
         (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("CutoffDt", "batch_id").parquet(targets.contributions))
         days = (spark.read.parquet(targets.contributions).where(F.col("batch_id") == batch_id)
                 .select("CutoffDt").distinct())
         days = broadcast_if_bounded(days, MAX_DAYS_PER_BATCH)
-        payments = days_from_contributions(spark, targets, days, accounts)
+        payments = days_from_contributions(spark, targets, days, owners)
         write_mart(payments, targets.payments, only_present_days=True)
         write_mart(turnover_rows(read_mart(spark, targets.payments, schemas.CORPORATE_PAYMENTS)
                                  .join(days, "CutoffDt", "left_semi")),
