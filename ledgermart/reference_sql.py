@@ -444,3 +444,62 @@ BY_QUERY = {
     "dq_repeated_postings": DQ_REPEATED_POSTINGS,
     "quarantine_bad_postings": QUARANTINE_BAD_POSTINGS,
 }
+
+# Input checks over the stream: the same counts as the batch checks.
+STREAM_QUALITY_COUNTS = (
+    f"SELECT 'incomplete_operations' AS check_name, ({DQ_INCOMPLETE_OPERATIONS}) AS violations "
+    f"UNION ALL SELECT 'zero_amounts', ({DQ_ZERO_AMOUNTS})")
+
+LATE_POSTINGS = (
+    "SELECT DateOp, count(*) FILTER (WHERE LoadedAt < CAST(DateOp + INTERVAL 8 DAY AS "
+    "TIMESTAMPTZ)) AS on_time, count(*) FILTER (WHERE LoadedAt >= CAST(DateOp + INTERVAL 8 DAY "
+    "AS TIMESTAMPTZ)) AS late FROM operations WHERE DateOp IS NOT NULL GROUP BY DateOp")
+
+
+def _dimension(table: str, key: str, columns: str) -> str:
+    return (f"SELECT {columns} FROM (SELECT DISTINCT {columns} FROM {table} WHERE {key} IS NOT "
+            f"NULL) d WHERE {key} IN (SELECT {key} FROM (SELECT DISTINCT {columns} FROM {table} "
+            f"WHERE {key} IS NOT NULL) GROUP BY {key} HAVING count(*) = 1)")
+
+
+MERGE_ACCOUNT_DIMENSION = _dimension("accounts", "AccountId",
+                                     "AccountId, AccountNum, ClientId, DateOpen")
+MERGE_CLIENT_DIMENSION = _dimension("bank_clients", "ClientId",
+                                    "ClientId, ClientName, Type, Form, RegisterDate")
+
+MART_MANIFEST = (
+    f"{_MARTS_WITH} SELECT 'corporate_payments' AS mart, CutoffDt, count(*) AS rows, "
+    "CAST(sum(COALESCE(PaymentAmt, 0) + COALESCE(EnrollementAmt, 0)) AS DOUBLE) AS total "
+    "FROM payments GROUP BY CutoffDt UNION ALL SELECT 'corporate_account', CutoffDt, count(*), "
+    "CAST(sum(TotalAmt) AS DOUBLE) FROM account_mart GROUP BY CutoffDt UNION ALL SELECT "
+    "'corporate_info', CutoffDt, count(*), CAST(sum(TotalAmt) AS DOUBLE) FROM info_mart "
+    "GROUP BY CutoffDt")
+
+PREVIEW_MART = (
+    f"{_MARTS_WITH} SELECT CAST(row_number() OVER (ORDER BY AccountId NULLS FIRST, CutoffDt "
+    "NULLS FIRST, ClientId NULLS FIRST, ClientName NULLS FIRST, AccountNum NULLS FIRST, "
+    "DateOpen NULLS FIRST) AS INTEGER) AS row_no, AccountId, AccountNum, DateOpen, ClientId, "
+    "ClientName, CAST(TotalAmt AS DOUBLE) AS TotalAmt, CutoffDt FROM account_mart "
+    "ORDER BY row_no LIMIT 20")
+
+# CSV round trips: the tables as read back, where empty text becomes NULL.
+SCAN_CLIENTS_CSV = (
+    "SELECT ClientId, NULLIF(ClientName, '') AS ClientName, NULLIF(Type, '') AS Type, "
+    "NULLIF(Form, '') AS Form, RegisterDate FROM bank_clients")
+SCAN_ACCOUNTS_CSV = (
+    "SELECT AccountId, NULLIF(AccountNum, '') AS AccountNum, ClientId, DateOpen FROM accounts")
+SCAN_OPERATIONS_CSV = (
+    "SELECT AccountDb, AccountCR, DateOp, CAST(" + _parse("NULLIF(Amount, '')", 2)
+    + " AS DOUBLE) AS Amount, NULLIF(Currency, '') AS Currency, NULLIF(Comment, '') AS Comment "
+    "FROM operations")
+SCAN_RATES_CSV = (
+    "SELECT NULLIF(Currency, '') AS Currency, CAST(" + _parse("NULLIF(Rate, '')", 6)
+    + " AS DOUBLE) AS Rate, RateDate FROM currency_rates")
+
+SINK_PARTITIONED_PARQUET = (
+    f"{_PAYMENTS_WITH} SELECT CutoffDt, count(*) AS rows FROM payments GROUP BY CutoffDt")
+
+RELOAD_CHANGED_DAYS = (
+    f"SELECT m.*, m.CutoffDt IN (SELECT DateOp FROM operations WHERE LoadedAt >= "
+    f"TIMESTAMPTZ '2020-03-01 00:00:00+00' AND DateOp IS NOT NULL) AS rewritten FROM "
+    f"({MART_MANIFEST}) m")
