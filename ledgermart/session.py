@@ -36,6 +36,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     builder = builder.config("spark.sql.shuffle.partitions",
                              str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")
+    # small local data: keep several write tasks instead of one per stage
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
+    # list a few hundred day folders on the driver instead of with a job
+    builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
