@@ -389,3 +389,55 @@ def payment_cycles_short(spark, tables_dir):
 
 def classify_comments_normalized(spark, tables_dir):
     return text.classify_comments_normalized(_tables(spark, tables_dir).operations)
+
+
+# --- analytics ------------------------------------------------------------------------
+
+def turnover_anomaly_scores(spark, tables_dir):
+    """Each account-day's turnover scored against the account's own history."""
+    from ledgermart.plans import analytics
+    return analytics.turnover_anomaly_scores(_payments(_tables(spark, tables_dir)))
+
+
+def daily_turnover_forecast(spark, tables_dir):
+    """Each client's daily gross turnover forecast for the week after the ledger."""
+    from ledgermart.plans import analytics
+    t = _tables(spark, tables_dir)
+    return analytics.daily_turnover_forecast(dim.client_day_totals(_payments(t), t.clients))
+
+
+def client_segments(spark, tables_dir):
+    """Clients clustered by their monthly measure profile."""
+    from ledgermart.plans import analytics
+    return analytics.client_segments(_payments(_tables(spark, tables_dir)))
+
+
+def comment_category_model(spark, tables_dir):
+    """Held-out quality of a payment-purpose classifier learned from comments."""
+    from ledgermart.plans import analytics
+    metrics, _ = analytics.comment_category_model(_tables(spark, tables_dir).operations)
+    return metrics
+
+
+# Caller-supplied SQL run by `sql_over_views`: daily turnover of individuals'
+# and companies' accounts from the named marts and inputs.
+TURNOVER_BY_CLIENT_TYPE_SQL = """
+SELECT i.CutoffDt, i.Type, count(DISTINCT i.ClientId) AS clients,
+       CAST(sum(i.TotalAmt) AS DOUBLE) AS TotalAmt
+FROM corporate_info i
+GROUP BY i.CutoffDt, i.Type
+"""
+
+
+def sql_over_views(spark, tables_dir, sql: str = TURNOVER_BY_CLIENT_TYPE_SQL):
+    """Register the inputs and marts as views, then run caller-supplied SQL."""
+    from ledgermart.plans import analytics
+    t = _tables(spark, tables_dir)
+    payments = marts.corporate_payments(t, PARAMS)
+    analytics.register_views(
+        spark, t, payments=marts.publish(payments, schemas.CORPORATE_PAYMENTS),
+        account_mart=marts.publish(marts.corporate_account(payments, t.accounts, t.clients),
+                                   schemas.CORPORATE_ACCOUNT),
+        info_mart=marts.publish(marts.corporate_info(payments, t.clients), schemas.CORPORATE_INFO),
+        priced=marts.priced_postings(t))
+    return spark.sql(sql)

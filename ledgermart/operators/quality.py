@@ -82,7 +82,11 @@ def quality_report(clients: DataFrame, accounts: DataFrame, operations: DataFram
         F.count_if(any_null(ledger_null_columns(operations))).cast("long")
         .alias("incomplete_operations"),
         F.count_if(parse_amount("Amount") == 0).cast("long").alias("zero_amounts"))
-    one_row = client_side.crossJoin(account_side).crossJoin(ledger_side)
+    # three one-row aggregates side by side, as scalar subqueries
+    one_row = ledger_side.select(
+        *[client_side.select(c).scalar().alias(c) for c in client_side.columns],
+        *[account_side.select(c).scalar().alias(c) for c in account_side.columns],
+        "incomplete_operations", "zero_amounts")
     return _stack(one_row, REPORT_ORDER)
 
 
@@ -149,7 +153,10 @@ def rate_table_checks(rates: DataFrame) -> DataFrame:
         F.count_if(F.col("RateDate").isNull()).cast("long").alias("null_rate_date"),
         F.count_if(parse_rate("Rate").isNull()).cast("long").alias("bad_rate"))
     names = ("null_currency", "null_rate_date", "bad_rate", "duplicate_keys", "tied_latest")
-    return _stack(rows.crossJoin(keyed).crossJoin(tied), names)
+    one_row = rows.select("null_currency", "null_rate_date", "bad_rate",
+                          keyed.select("duplicate_keys").scalar().alias("duplicate_keys"),
+                          tied.select("tied_latest").scalar().alias("tied_latest"))
+    return _stack(one_row, names)
 
 
 def repeated_postings(operations: DataFrame) -> DataFrame:

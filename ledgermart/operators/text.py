@@ -46,10 +46,8 @@ def heavy_words(operations: DataFrame, share: float = 0.01) -> DataFrame:
         nfc_lower(F.col("Comment")).alias("_text"))
     per_word = (texts.select(F.explode(words(F.col("_text"))).alias("word"))
                 .groupBy("word").agg(F.count(F.lit(1)).alias("rows")))
-    total = texts.agg(F.count(F.lit(1)).alias("_n"))
-    return (per_word.crossJoin(F.broadcast(total))
-            .where(F.col("rows") > F.col("_n") * F.lit(share))
-            .select("word", "rows"))
+    total = texts.select(F.count(F.lit(1))).scalar()
+    return per_word.where(F.col("rows") > total * F.lit(share)).select("word", "rows")
 
 
 def classify_comments_normalized(operations: DataFrame,
