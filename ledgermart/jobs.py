@@ -38,7 +38,14 @@ def _double(df: DataFrame, *names: str) -> DataFrame:
                        for c in df.columns])
 
 
-# --- rates and pricing -------------------------------------------------------
+# --- parsing and rates ---------------------------------------------------------
+
+def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct Amount text with its parsed value (2 places, half-up)."""
+    from ledgermart.functions.parsing import parse_amount
+    texts = _tables(spark, tables_dir).operations.select("Amount").distinct()
+    return texts.select("Amount", parse_amount("Amount").cast("double").alias("value"))
+
 
 def latest_rate_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.latest_rate_date(_tables(spark, tables_dir).rates)

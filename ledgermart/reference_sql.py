@@ -389,7 +389,12 @@ CORPORATE_PAYMENTS_ASOF = MART_CORPORATE_PAYMENTS.replace(
     "CAST(e.Amount AS DECIMAL(26,2)) * r.Rate AS value FROM eff e JOIN rates r ON r.Currency = "
     "e.Currency AND r.RateDate = e.EffDate), individual_accounts AS (", 1)
 
+PARSE_DECIMAL_COMMA = (
+    f"SELECT Amount, CAST({_AMOUNT} AS DOUBLE) AS value FROM (SELECT DISTINCT Amount FROM "
+    "operations)")
+
 BY_QUERY = {
+    "parse_decimal_comma": PARSE_DECIMAL_COMMA,
     "latest_rate_date": LATEST_RATE_DATE,
     "latest_rate": LATEST_RATE,
     "join_effective_rate": JOIN_EFFECTIVE_RATE,
