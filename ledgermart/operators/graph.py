@@ -50,6 +50,15 @@ def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     e = (edges.select(F.col(src).alias("s"), F.col(dst).alias("t"))
          .where(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") != F.col("t")))
          .distinct())
+    # A vertex on a cycle both pays and receives: drop edges out of vertices
+    # with no incoming edge and into vertices with no outgoing edge. This is
+    # exact and removes pure sinks and sources such as the tax and clearing
+    # accounts, the largest hubs, before any pairing.
+    receivers = e.select(F.col("t").alias("s")).distinct()
+    payers = e.select(F.col("s").alias("t")).distinct()
+    e = e.join(receivers, "s", "left_semi").join(payers, "t", "left_semi").select("s", "t")
+    ensure_checkpoint_dir(e.sparkSession)
+    e = e.checkpoint(eager=True)  # reused by every branch below
     # undirected pairs x < y with the directions present
     und = (e.select(F.least("s", "t").alias("x"), F.greatest("s", "t").alias("y"),
                     (F.col("s") < F.col("t")).alias("fwd"))
