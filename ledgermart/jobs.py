@@ -188,6 +188,11 @@ def mart_corporate_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_mart(spark, folders["corporate_info"], schemas.CORPORATE_INFO)
 
 
+def corporate_payments_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments mart as a lazy DataFrame, without storing it."""
+    return _payments(_tables(spark, tables_dir))
+
+
 def corporate_payments_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return marts.publish(marts.corporate_payments(t, PARAMS, asof=True),
@@ -301,6 +306,12 @@ def dq_orphan_accounts(spark, tables_dir):
     return dq.orphan_accounts(t.accounts, t.clients)
 
 
+def unknown_account_postings(spark, tables_dir):
+    """Each account id that postings use but the accounts list lacks, per side."""
+    t = _tables(spark, tables_dir)
+    return dq.unknown_account_usage(t.operations, t.accounts)
+
+
 def dq_rate_table(spark, tables_dir):
     return dq.rate_table_checks(_tables(spark, tables_dir).rates)
 

@@ -118,6 +118,25 @@ def unknown_accounts(operations: DataFrame, accounts: DataFrame) -> DataFrame:
                     .alias("postings")))
 
 
+def unknown_account_usage(operations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per side and account id absent from `accounts`: postings that use it
+    and their first and last posting day. Legs are counted per account and
+    day map-side before the anti-join, so a hot unknown account (the
+    clearing account) costs one row per task and day."""
+    known = accounts.where(F.col("AccountId").isNotNull()).select("AccountId").distinct()
+    known = broadcast_if_bounded(known, MAX_BROADCAST_KEYS)
+    pair = F.array(F.struct(F.lit("debit").alias("side"), F.col("AccountDb").alias("AccountId")),
+                   F.struct(F.lit("credit").alias("side"), F.col("AccountCR").alias("AccountId")))
+    legs = (operations.select(F.explode(pair).alias("_leg"), "DateOp")
+            .select("_leg.side", "_leg.AccountId", "DateOp")
+            .where(F.col("AccountId").isNotNull()))
+    daily = legs.groupBy("side", "AccountId", "DateOp").agg(F.count(F.lit(1)).alias("_n"))
+    unknown = daily.join(known, "AccountId", "left_anti")
+    return unknown.groupBy("side", "AccountId").agg(
+        F.sum("_n").cast("long").alias("postings"), F.min("DateOp").alias("first_day"),
+        F.max("DateOp").alias("last_day"))
+
+
 def _skeleton(spark: SparkSession, rows, names) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType(), False) for n in names])
     return spark.createDataFrame(rows, schema)

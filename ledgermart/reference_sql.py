@@ -393,7 +393,15 @@ PARSE_DECIMAL_COMMA = (
     f"SELECT Amount, CAST({_AMOUNT} AS DOUBLE) AS value FROM (SELECT DISTINCT Amount FROM "
     "operations)")
 
+UNKNOWN_ACCOUNT_POSTINGS = (
+    "WITH legs AS (SELECT 'debit' AS side, AccountDb AS AccountId, DateOp FROM operations "
+    "UNION ALL SELECT 'credit', AccountCR, DateOp FROM operations) SELECT side, AccountId, "
+    "count(*) AS postings, min(DateOp) AS first_day, max(DateOp) AS last_day FROM legs WHERE "
+    "AccountId IS NOT NULL AND AccountId NOT IN (SELECT AccountId FROM accounts WHERE AccountId "
+    "IS NOT NULL) GROUP BY side, AccountId")
+
 BY_QUERY = {
+    "unknown_account_postings": UNKNOWN_ACCOUNT_POSTINGS,
     "parse_decimal_comma": PARSE_DECIMAL_COMMA,
     "latest_rate_date": LATEST_RATE_DATE,
     "latest_rate": LATEST_RATE,
@@ -456,9 +464,9 @@ STREAM_QUALITY_COUNTS = (
     f"UNION ALL SELECT 'zero_amounts', ({DQ_ZERO_AMOUNTS})")
 
 LATE_POSTINGS = (
-    "SELECT DateOp, count(*) FILTER (WHERE LoadedAt < CAST(DateOp + INTERVAL 8 DAY AS "
-    "TIMESTAMPTZ)) AS on_time, count(*) FILTER (WHERE LoadedAt >= CAST(DateOp + INTERVAL 8 DAY "
-    "AS TIMESTAMPTZ)) AS late FROM operations WHERE DateOp IS NOT NULL GROUP BY DateOp")
+    "SELECT DateOp, count(*) FILTER (WHERE epoch(LoadedAt) < epoch(DateOp) + 8 * 86400) AS "
+    "on_time, count(*) FILTER (WHERE epoch(LoadedAt) >= epoch(DateOp) + 8 * 86400) AS late "
+    "FROM operations WHERE DateOp IS NOT NULL GROUP BY DateOp")
 
 
 def _dimension(table: str, key: str, columns: str) -> str:
@@ -505,6 +513,6 @@ SINK_PARTITIONED_PARQUET = (
     f"{_PAYMENTS_WITH} SELECT CutoffDt, count(*) AS rows FROM payments GROUP BY CutoffDt")
 
 RELOAD_CHANGED_DAYS = (
-    f"SELECT m.*, m.CutoffDt IN (SELECT DateOp FROM operations WHERE LoadedAt >= "
-    f"TIMESTAMPTZ '2020-03-01 00:00:00+00' AND DateOp IS NOT NULL) AS rewritten FROM "
+    f"SELECT m.*, m.CutoffDt IN (SELECT DateOp FROM operations WHERE epoch(LoadedAt) >= "
+    f"epoch(DATE '2020-03-01') AND DateOp IS NOT NULL) AS rewritten FROM "
     f"({MART_MANIFEST}) m")

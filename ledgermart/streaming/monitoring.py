@@ -51,8 +51,11 @@ _COUNT_SCHEMA = T.StructType([
 _STATE_SCHEMA = T.StructType([T.StructField("on_time", T.LongType())])
 
 
-def _deadline(days: int):
-    return F.to_timestamp(F.date_add(F.col("DateOp"), days))
+def _seconds_past_limit(days: int):
+    """Seconds from 00:00 UTC of DateOp plus `days` to LoadedAt; epoch
+    arithmetic, so the session time zone plays no part."""
+    limit = (F.unix_date(F.col("DateOp")).cast("long") + F.lit(days)) * F.lit(86400)
+    return F.unix_seconds(F.col("LoadedAt")) - limit
 
 
 def _count_on_time(key, chunks, state: GroupState):
@@ -88,9 +91,10 @@ def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
     latest count per key wins when reading."""
     ship_package(postings.sparkSession)
     dated = postings.where(F.col("DateOp").isNotNull())
-    late_mark = F.col("LoadedAt") >= _deadline(late_after_days)
-    late = (dated.where(late_mark)
-            .withColumn("delay_days", F.datediff(F.to_date("LoadedAt"), F.col("DateOp"))))
+    late_mark = _seconds_past_limit(late_after_days) >= 0
+    delay = F.floor((F.unix_seconds("LoadedAt") - F.unix_date("DateOp").cast("long") * 86400)
+                    / 86400).cast("int")
+    late = dated.where(late_mark).withColumn("delay_days", delay)
     on_time = (dated.where(~late_mark).withWatermark("LoadedAt", "0 seconds")
                .withColumn("salt", F.abs(F.xxhash64(*LEDGER_COLUMNS, "LoadedAt")) % SALT_BUCKETS)
                .select("DateOp", F.col("salt").cast("int").alias("salt"), "LoadedAt"))
