@@ -31,14 +31,26 @@ def parse_decimal_comma(c: Column | str,
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(dtype))
 
 
-def parse_amount(c: Column | str) -> Column:
-    """Posting amount: 2 decimal places, at most 16 digits before the point."""
-    return parse_decimal_comma(c, AMOUNT_TYPE)
+EXACT = "decimal"
+FLOAT = "float"
 
 
-def parse_rate(c: Column | str) -> Column:
-    """Currency rate: up to 6 decimal places."""
-    return parse_decimal_comma(c, RATE_TYPE)
+def parse_float_comma(c: Column | str) -> Column:
+    """Decimal-comma text as a 32-bit float, the original job's money type;
+    NULL for text that is not a plain decimal number."""
+    text = decimal_text(c)
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(T.FloatType()))
+
+
+def parse_amount(c: Column | str, money: str = EXACT) -> Column:
+    """Posting amount: 2 decimal places, at most 16 digits before the point
+    (money="float": a 32-bit float, unrounded)."""
+    return parse_float_comma(c) if money == FLOAT else parse_decimal_comma(c, AMOUNT_TYPE)
+
+
+def parse_rate(c: Column | str, money: str = EXACT) -> Column:
+    """Currency rate: up to 6 decimal places (money="float": a 32-bit float)."""
+    return parse_float_comma(c) if money == FLOAT else parse_decimal_comma(c, RATE_TYPE)
 
 
 def round_money(c: Column | str) -> Column:

@@ -28,7 +28,7 @@ def latest_rate_date(rates: DataFrame) -> DataFrame:
     return rates.groupBy("Currency").agg(F.max("RateDate").alias("RateDate"))
 
 
-def latest_rate(rates: DataFrame) -> DataFrame:
+def latest_rate(rates: DataFrame, money: str = "decimal") -> DataFrame:
     """Rows on their currency's newest rate date, with Rate parsed (decimal).
 
     Ties and exact copies are all kept, so a currency with two current rows
@@ -37,7 +37,7 @@ def latest_rate(rates: DataFrame) -> DataFrame:
     return (rates.where(F.col("Currency").isNotNull())
             .select("Currency", "RateDate", "Rate", newest.alias("_newest"))
             .where(F.col("RateDate") == F.col("_newest"))
-            .select("Currency", "RateDate", parse_rate("Rate").alias("Rate")))
+            .select("Currency", "RateDate", parse_rate("Rate", money).alias("Rate")))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -52,11 +52,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_operations(operations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ledger columns with Amount parsed to an exact 2-place decimal."""
+def parse_operations(operations: DataFrame, keep: tuple[str, ...] = (),
+                     money: str = "decimal") -> DataFrame:
+    """The ledger columns with Amount parsed to an exact 2-place decimal
+    (or a 32-bit float with money="float")."""
     cols = [F.col(c) for c in LEDGER_COLUMNS if c != "Amount"]
     ops = spread(operations.select(*[F.col(c) for c in LEDGER_COLUMNS], *[F.col(c) for c in keep]))
-    return ops.select(*cols, parse_amount("Amount").alias("Amount"), *[F.col(c) for c in keep])
+    return ops.select(*cols, parse_amount("Amount", money).alias("Amount"),
+                      *[F.col(c) for c in keep])
 
 
 def _priced(ops: DataFrame, rate_rows: DataFrame, condition) -> DataFrame:
@@ -66,22 +69,23 @@ def _priced(ops: DataFrame, rate_rows: DataFrame, condition) -> DataFrame:
     return joined.withColumn("value", F.col("Amount") * F.col("Rate"))
 
 
-def current_rates(rates: DataFrame) -> DataFrame:
+def current_rates(rates: DataFrame, money: str = "decimal") -> DataFrame:
     """The current rate rows, broadcast when within their row bound."""
-    return broadcast_if_bounded(latest_rate(rates), MAX_CURRENT_RATE_ROWS)
+    return broadcast_if_bounded(latest_rate(rates, money), MAX_CURRENT_RATE_ROWS)
 
 
 def join_effective_rate(operations: DataFrame, rates: DataFrame,
-                        keep: tuple[str, ...] = (), current: DataFrame | None = None) -> DataFrame:
+                        keep: tuple[str, ...] = (), current: DataFrame | None = None,
+                        money: str = "decimal") -> DataFrame:
     """Priced postings: each posting with every current rate row of its
     currency dated on or before the posting. `value` = Amount x Rate, exact.
 
     The current rates are broadcast after a row-count check, so the ledger is
     never shuffled for this join. `current` may carry rows already prepared
     by `current_rates`, as a stream does once for all its batches."""
-    ops = parse_operations(operations, keep)
+    ops = parse_operations(operations, keep, money)
     if current is None:
-        current = current_rates(rates)
+        current = current_rates(rates, money)
 
     def condition(o: DataFrame, r: DataFrame) -> Column:
         return (o["Currency"] == r["_rate_currency"]) & (r["RateDate"] <= o["DateOp"])
@@ -89,7 +93,7 @@ def join_effective_rate(operations: DataFrame, rates: DataFrame,
     return _priced(ops, current, condition)
 
 
-def asof_rates(rates: DataFrame) -> DataFrame:
+def asof_rates(rates: DataFrame, money: str = "decimal") -> DataFrame:
     """Rate rows with the interval each applies to: from RateDate up to, not
     including, the currency's next distinct RateDate (open for the newest).
 
@@ -99,20 +103,20 @@ def asof_rates(rates: DataFrame) -> DataFrame:
     dates = valid.select("Currency", "RateDate").distinct()
     following = F.lead("RateDate").over(Window.partitionBy("Currency").orderBy("RateDate"))
     bounds = dates.select("Currency", "RateDate", following.alias("ValidUntil"))
-    return (valid.select("Currency", "RateDate", parse_rate("Rate").alias("Rate"))
+    return (valid.select("Currency", "RateDate", parse_rate("Rate", money).alias("Rate"))
             .join(bounds, ["Currency", "RateDate"], "inner"))
 
 
 def join_asof_rate(operations: DataFrame, rates: DataFrame,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), money: str = "decimal") -> DataFrame:
     """Each posting with the rate rows of its currency on the greatest RateDate
     on or before DateOp, ties and exact copies all kept; `value` as above.
 
     An interval join against the broadcast history: each posting matches only
     the rows whose validity interval holds its date, so the ledger is neither
     expanded nor shuffled."""
-    ops = parse_operations(operations, keep)
-    history = broadcast_if_bounded(asof_rates(rates), MAX_RATE_HISTORY_ROWS)
+    ops = parse_operations(operations, keep, money)
+    history = broadcast_if_bounded(asof_rates(rates, money), MAX_RATE_HISTORY_ROWS)
     r = history.select(F.col("Currency").alias("_rate_currency"),
                        "RateDate", "ValidUntil", "Rate")
     cond = ((ops["Currency"] == r["_rate_currency"]) & (r["RateDate"] <= ops["DateOp"])

@@ -30,15 +30,16 @@ def publish(df: DataFrame, schema) -> DataFrame:
 
 
 def priced_postings(tables: LedgerTables, asof: bool = False,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    join = join_asof_rate if asof else join_effective_rate
-    return join(tables.operations, tables.rates, keep)
+                    keep: tuple[str, ...] = (), money: str = "decimal") -> DataFrame:
+    if asof:
+        return join_asof_rate(tables.operations, tables.rates, keep, money)
+    return join_effective_rate(tables.operations, tables.rates, keep, money=money)
 
 
 def flagged_postings(tables: LedgerTables, params: MartParams = MartParams(),
                      measures=MEASURES, asof: bool = False) -> DataFrame:
-    return add_flags(priced_postings(tables, asof), tables.accounts, tables.clients,
-                     params, flags_for(measures))
+    return add_flags(priced_postings(tables, asof, money=params.money), tables.accounts,
+                     tables.clients, params, flags_for(measures))
 
 
 def corporate_payments(tables: LedgerTables, params: MartParams = MartParams(),

@@ -121,3 +121,15 @@ def test_quality_counts(spark, golden):
 def test_client_mart_equals_account_mart_per_day(spark, golden):
     diffs = jobs.reconcile_account_and_client_totals(spark, golden).collect()
     assert diffs and all(r.difference == 0 for r in diffs)
+
+
+def test_payments_mart_in_float_money(spark, golden):
+    from ledgermart import schemas
+    from ledgermart.operators.measures import MartParams
+    from ledgermart.plans import marts
+    from ledgermart.sources.tables import LedgerTables
+    t = LedgerTables.from_parquet(spark, golden)
+    df = marts.publish(marts.corporate_payments(t, MartParams(money="float")),
+                       schemas.CORPORATE_PAYMENTS)
+    got = sorted(((r[0], r[1], *r[2:9], r[9].isoformat()) for r in df.collect()), key=repr)
+    assert got == sorted(PAYMENTS, key=repr)
