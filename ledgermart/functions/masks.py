@@ -66,11 +66,13 @@ def mask_matches(comment: Column, mask: str) -> Column:
         return comment.like(mask)
     if len(parts) == 1:
         return comment.contains(parts[0])
+    # position just past the previous fragment; 0 once one is missing, and
+    # locate from position 0 finds nothing, so a miss carries through
     after = F.lit(1)
     for part in parts:
         pos = _locate_from(part, comment, after)
-        after = F.when((after > 0) & (pos > 0), pos + F.lit(len(part))).otherwise(F.lit(0))
-    return after > 0
+        after = F.when(pos > 0, pos + F.lit(len(part))).otherwise(F.lit(0))
+    return F.when(comment.isNotNull(), after > 0)
 
 
 def _locate_from(part: str, comment: Column, start: Column) -> Column:
