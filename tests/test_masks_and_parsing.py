@@ -57,3 +57,34 @@ def test_parse_rate_keeps_six_places(spark):
     rows = spark.createDataFrame([("63.9000",), ("8,937012",), ("н/д",)], "r string")
     got = [r[0] for r in rows.select(parse_rate("r")).collect()]
     assert got == [decimal.Decimal("63.900000"), decimal.Decimal("8.937012"), None]
+
+
+def test_mask_search_equals_like_on_random_comments(spark):
+    """Random comments assembled from mask fragments and noise: each mask's
+    substring search agrees with Spark's LIKE, NULL included."""
+    import random
+
+    from ledgermart.functions.masks import mask_matches
+
+    rng = random.Random(20200102)
+    fragments = [p for m in VEHICLE_MASKS + FOOD_MASKS for p in m.split("%") if p]
+    noise = list("абвгдеёжзийклмнопрстуфхцчшщъыьэюяАМСТaeopcxyiк/ \n.,-\\0123456789")
+    comments = [None]
+    for _ in range(3000):
+        parts = []
+        for _ in range(rng.randint(0, 6)):
+            if rng.random() < 0.5:
+                frag = rng.choice(fragments)
+                cut = rng.randint(0, len(frag))
+                parts.append(frag if rng.random() < 0.6 else frag[:cut])
+            else:
+                parts.append("".join(rng.choice(noise) for _ in range(rng.randint(0, 5))))
+        comments.append("".join(parts))
+    df = spark.createDataFrame([(c,) for c in comments], "Comment string")
+    c = F.col("Comment")
+    masks = VEHICLE_MASKS + FOOD_MASKS
+    checks = [(mask_matches(c, m).eqNullSafe(c.like(m))).alias(f"m{i}")
+              for i, m in enumerate(masks)]
+    row = df.select(*checks).agg(*[F.min(F.col(f"m{i}").cast("int")).alias(f"m{i}")
+                                   for i in range(len(masks))]).first()
+    assert all(v == 1 for v in row), [m for m, v in zip(masks, row) if v != 1]
