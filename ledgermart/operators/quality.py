@@ -93,18 +93,22 @@ def quality_report(clients: DataFrame, accounts: DataFrame, operations: DataFram
 def unknown_accounts(operations: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per side, postings whose account is NULL or absent from accounts.
 
-    Four rows: (debit|credit) x (null_account|unknown_account)."""
+    Four rows: (debit|credit) x (null_account|unknown_account). Legs are
+    counted per (side, account) map-side first, so the join with the known
+    accounts sees one row per distinct account, not one per posting."""
     known = accounts.where(F.col("AccountId").isNotNull()).select(
         F.col("AccountId").alias("_known")).distinct()
     known = broadcast_if_bounded(known.withColumn("_is_known", F.lit(True)), MAX_BROADCAST_KEYS)
     pair = F.array(F.struct(F.lit("debit").alias("side"), F.col("AccountDb").alias("account")),
                    F.struct(F.lit("credit").alias("side"), F.col("AccountCR").alias("account")))
-    sides = operations.select(F.explode(pair).alias("_leg")).select("_leg.side", "_leg.account")
-    flagged = sides.join(known, sides["account"] == known["_known"], "left")
+    per_account = (operations.select(F.explode(pair).alias("_leg"))
+                   .groupBy("_leg.side", "_leg.account").agg(F.count(F.lit(1)).alias("_n")))
+    flagged = per_account.join(known, per_account["account"] == known["_known"], "left")
     counts = flagged.groupBy("side").agg(
-        F.count_if(F.col("account").isNull()).cast("long").alias("null_account"),
-        F.count_if(F.col("account").isNotNull() & F.col("_is_known").isNull()).cast("long")
-        .alias("unknown_account"))
+        F.sum(F.when(F.col("account").isNull(), F.col("_n")).otherwise(0)).cast("long")
+        .alias("null_account"),
+        F.sum(F.when(F.col("account").isNotNull() & F.col("_is_known").isNull(), F.col("_n"))
+              .otherwise(0)).cast("long").alias("unknown_account"))
     long = counts.selectExpr(
         "side", "stack(2, 'null_account', null_account, 'unknown_account', unknown_account) "
         "AS (problem, postings)")

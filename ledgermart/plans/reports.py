@@ -90,11 +90,14 @@ def reconcile_ledger_to_marts(priced: DataFrame, accounts: DataFrame,
     known = accounts.where(F.col("AccountId").isNotNull()).select(
         F.col("AccountId").alias("_known")).distinct().withColumn("_is_known", F.lit(True))
     known = broadcast_if_bounded(known, MAX_BROADCAST_ACCOUNTS)
-    tagged = priced.join(known, priced["AccountDb"] == known["_known"], "left")
+    # one row per (day, payer) before the join with the known accounts
+    per_payer = priced.groupBy("DateOp", "AccountDb").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_value"))
+    tagged = per_payer.join(known, per_payer["AccountDb"] == known["_known"], "left")
     ledger = tagged.groupBy(F.col("DateOp").alias("CutoffDt")).agg(
-        F.count(F.lit(1)).alias("priced_postings"),
-        F.sum("value").alias("priced_value"),
-        F.coalesce(F.sum(F.when(F.col("_is_known").isNull(), F.col("value"))),
+        F.sum("_n").alias("priced_postings"),
+        F.sum("_value").alias("priced_value"),
+        F.coalesce(F.sum(F.when(F.col("_is_known").isNull(), F.col("_value"))),
                    F.lit(0)).alias("unbooked_value"))
     mart = (payments.select("AccountId", "CutoffDt", dim.money("PaymentAmt").alias("PaymentAmt"))
             .distinct().groupBy("CutoffDt").agg(F.sum("PaymentAmt").alias("mart_payment")))

@@ -96,7 +96,7 @@ def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
                     / 86400).cast("int")
     late = dated.where(late_mark).withColumn("delay_days", delay)
     on_time = (dated.where(~late_mark).withWatermark("LoadedAt", "0 seconds")
-               .withColumn("salt", F.abs(F.xxhash64(*LEDGER_COLUMNS, "LoadedAt")) % SALT_BUCKETS)
+               .withColumn("salt", F.pmod(F.xxhash64(*LEDGER_COLUMNS, "LoadedAt"), F.lit(SALT_BUCKETS)))
                .select("DateOp", F.col("salt").cast("int").alias("salt"), "LoadedAt"))
     counted = on_time.groupBy("DateOp", "salt").applyInPandasWithState(
         _count_on_time, _COUNT_SCHEMA, _STATE_SCHEMA, "update",
