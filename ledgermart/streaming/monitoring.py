@@ -84,8 +84,8 @@ def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
 
     A row is late when it arrives at or after 00:00 UTC of DateOp plus the
     limit. Late rows go to a side table with their delay. On-time rows are
-    counted in state per (day, salt); the salt spreads a busy day over many
-    tasks. The watermark follows LoadedAt, and a day's state is released
+    counted in state per (day, salt); the salt spreads a busy day, and any
+    group of copies, over many tasks. The watermark follows LoadedAt, and a day's state is released
     (and its count marked final) once the watermark passes the day's limit.
     Each batch appends the changed counts tagged with its batch id; the
     latest count per key wins when reading."""
@@ -96,7 +96,8 @@ def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
                     / 86400).cast("int")
     late = dated.where(late_mark).withColumn("delay_days", delay)
     on_time = (dated.where(~late_mark).withWatermark("LoadedAt", "0 seconds")
-               .withColumn("salt", F.pmod(F.xxhash64(*LEDGER_COLUMNS, "LoadedAt"), F.lit(SALT_BUCKETS)))
+               # seeded random salt: spreads even exact copies of one posting
+               .withColumn("salt", F.floor(F.rand(17) * F.lit(SALT_BUCKETS)))
                .select("DateOp", F.col("salt").cast("int").alias("salt"), "LoadedAt"))
     counted = on_time.groupBy("DateOp", "salt").applyInPandasWithState(
         _count_on_time, _COUNT_SCHEMA, _STATE_SCHEMA, "update",
