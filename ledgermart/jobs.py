@@ -48,10 +48,12 @@ def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_rate_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest rate date per currency text (NULL currency is a group of its own)."""
     return rt.latest_rate_date(_tables(spark, tables_dir).rates)
 
 
 def latest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rate rows: each currency's rows on its newest date, ties and copies kept."""
     return _double(rt.latest_rate(_tables(spark, tables_dir).rates), "Rate")
 
 
@@ -60,12 +62,14 @@ PRICED_COLUMNS = ("AccountDb", "AccountCR", "DateOp", "Amount", "Currency", "Com
 
 
 def join_effective_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced postings under the newest-rate rule, with the exact rouble value."""
     t = _tables(spark, tables_dir)
     priced = marts.priced_postings(t).select(*PRICED_COLUMNS)
     return _double(priced, "Amount", "Rate", "value")
 
 
 def convert_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced postings and their exact rouble value per currency and posting day."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     out = priced.groupBy("Currency", "DateOp").agg(
         F.count(F.lit(1)).alias("postings"), F.sum("value").alias("value_sum"))
@@ -73,12 +77,14 @@ def convert_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asof_rate_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting priced with the rate rows in effect on its own date."""
     priced = marts.priced_postings(_tables(spark, tables_dir), asof=True)
     cols = ("AccountDb", "AccountCR", "DateOp", "Currency", "Amount", "RateDate", "Rate", "value")
     return _double(priced.select(*cols), "Amount", "Rate", "value")
 
 
 def dropped_postings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings the newest-rate rule leaves out, by first reason, currency and day."""
     t = _tables(spark, tables_dir)
     return reports.dropped_postings(t.operations, t.rates)
 
@@ -92,34 +98,42 @@ def _measure(spark: SparkSession, tables_dir: str, m: ms.Measure) -> DataFrame:
 
 
 def payment_amt(spark, tables_dir):
+    """PaymentAmt: each payer account's daily outflow."""
     return _measure(spark, tables_dir, ms.PAYMENT)
 
 
 def enrollement_amt(spark, tables_dir):
+    """EnrollementAmt: each payee account's daily inflow."""
     return _measure(spark, tables_dir, ms.ENROLLEMENT)
 
 
 def tax_amt(spark, tables_dir):
+    """TaxAmt: each payer account's daily payments to the tax account id."""
     return _measure(spark, tables_dir, ms.TAX)
 
 
 def clear_amt(spark, tables_dir):
+    """ClearAmt: each payee account's daily receipts from the clearing account id."""
     return _measure(spark, tables_dir, ms.CLEAR)
 
 
 def cars_amt(spark, tables_dir):
+    """CarsAmt: each payer account's daily outflow whose comment matches no vehicle mask."""
     return _measure(spark, tables_dir, ms.CARS)
 
 
 def food_amt(spark, tables_dir):
+    """FoodAmt: each payee account's daily inflow whose comment matches a food mask."""
     return _measure(spark, tables_dir, ms.FOOD)
 
 
 def fl_amt(spark, tables_dir):
+    """FLAmt: each payer account's daily payments to accounts of private individuals."""
     return _measure(spark, tables_dir, ms.FL)
 
 
 def sum_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First rounding stage per side, account, day, currency and rate."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     out = ms.sum_by_currency(priced).select("side", "AccountId", "CutoffDt", "Currency", "Rate",
                                             "subtotal")
@@ -127,28 +141,33 @@ def sum_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sum_across_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second rounding stage per side, account and day."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     return _double(ms.sum_across_currencies(ms.sum_by_currency(priced)), "total")
 
 
 def project_mart_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each priced posting as its payer and payee legs: account, side, day, value."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     return _double(ms.legs(priced).select("AccountId", "side", "CutoffDt", "value"), "value")
 
 
 def merge_debit_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All payer-side measures of an account-day in one row."""
     out = marts.debit_measures(_tables(spark, tables_dir), PARAMS)
     return _double(out.select("AccountId", "CutoffDt", "PaymentAmt", "TaxAmt", "CarsAmt", "FLAmt"),
                    "PaymentAmt", "TaxAmt", "CarsAmt", "FLAmt")
 
 
 def merge_credit_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All payee-side measures of an account-day in one row."""
     out = marts.credit_measures(_tables(spark, tables_dir), PARAMS)
     return _double(out.select("AccountId", "CutoffDt", "EnrollementAmt", "ClearAmt", "FoodAmt"),
                    "EnrollementAmt", "ClearAmt", "FoodAmt")
 
 
 def attach_account_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payer-side measure rows of known accounts, one per distinct owner."""
     t = _tables(spark, tables_dir)
     out = dim.attach_account_owner(marts.debit_measures(t, PARAMS), t.accounts)
     return _double(out.select("AccountId", "ClientId", "CutoffDt", "PaymentAmt", "TaxAmt",
@@ -156,6 +175,7 @@ def attach_account_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_debit_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments mart's rows with payer-side measures first."""
     t = _tables(spark, tables_dir)
     cols = ("AccountId", "ClientId", "CutoffDt", "PaymentAmt", "TaxAmt", "CarsAmt", "FLAmt",
             "EnrollementAmt", "ClearAmt", "FoodAmt")
@@ -200,6 +220,7 @@ def corporate_payments_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_safe_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross turnover of each payments-mart row: outflow plus inflow, NULL as 0."""
     p = _payments(_tables(spark, tables_dir))
     return p.select("AccountId", "ClientId", "CutoffDt",
                     dim.null_safe_total("PaymentAmt", "EnrollementAmt").cast("double")
@@ -207,6 +228,7 @@ def null_safe_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_account_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments-mart rows of known clients with account number, opening date and name."""
     t = _tables(spark, tables_dir)
     out = dim.enrich_account_client(_payments(t), t.accounts, t.clients)
     return out.select("AccountId", "AccountNum", "DateOpen", "ClientId", "ClientName",
@@ -214,11 +236,13 @@ def enrich_account_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_day_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily gross turnover per known client over its account-days."""
     t = _tables(spark, tables_dir)
     return _double(dim.client_day_totals(_payments(t), t.clients), "TotalAmt")
 
 
 def enrich_client_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client-day turnover with each registered attribute variant (the client mart)."""
     t = _tables(spark, tables_dir)
     out = dim.enrich_client_attributes(dim.client_day_totals(_payments(t), t.clients), t.clients)
     return marts.publish(out, schemas.CORPORATE_INFO)
@@ -237,24 +261,29 @@ def sort_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- filters and joins ----------------------------------------------------------
 
 def filter_counter_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings paid to the tax account id, columns unchanged."""
     ops = _tables(spark, tables_dir).operations
     return ops.where(F.col("AccountCR") == F.lit(PARAMS.tax_account))
 
 
 def filter_masks_none(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments matching no vehicle mask, with their posting counts."""
     return text.vehicle_free_comments(_tables(spark, tables_dir).operations, VEHICLE_MASKS)
 
 
 def filter_masks_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments matching a food mask, with their posting counts."""
     return text.food_comments(_tables(spark, tables_dir).operations, FOOD_MASKS)
 
 
 def filter_client_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows of private individuals (type code compared exactly)."""
     clients = _tables(spark, tables_dir).clients
     return clients.where(F.col("Type") == F.lit(PARAMS.individual_type))
 
 
 def join_counterparty_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced postings with each distinct client and type behind the payee account."""
     t = _tables(spark, tables_dir)
     priced = marts.priced_postings(t).select("AccountDb", "AccountCR", "DateOp", "value")
     owners = (dim.account_owners(t.accounts).where(F.col("ClientId").isNotNull())
@@ -268,40 +297,49 @@ def join_counterparty_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------
 
 def dq_duplicate_clients(spark, tables_dir):
+    """Number of client ids on two or more registry rows."""
     return dq.duplicate_key_count(_tables(spark, tables_dir).clients, "ClientId")
 
 
 def dq_duplicate_accounts(spark, tables_dir):
+    """Number of account ids on two or more accounts rows."""
     return dq.duplicate_key_count(_tables(spark, tables_dir).accounts, "AccountId")
 
 
 def dq_incomplete_operations(spark, tables_dir):
+    """Number of postings with a NULL in a ledger column, Amount parsed."""
     return dq.incomplete_operations(_tables(spark, tables_dir).operations)
 
 
 def dq_zero_amounts(spark, tables_dir):
+    """Number of postings whose parsed amount is zero."""
     return dq.zero_amounts(_tables(spark, tables_dir).operations)
 
 
 def dq_incomplete_clients(spark, tables_dir):
+    """Number of registry rows with a NULL in any column."""
     return dq.incomplete_clients(_tables(spark, tables_dir).clients)
 
 
 def dq_incomplete_accounts(spark, tables_dir):
+    """Number of accounts rows with a NULL in any column."""
     return dq.incomplete_accounts(_tables(spark, tables_dir).accounts)
 
 
 def dq_report(spark, tables_dir):
+    """The five input checks as one table, each reported once."""
     t = _tables(spark, tables_dir)
     return dq.quality_report(t.clients, t.accounts, t.operations)
 
 
 def dq_unknown_accounts(spark, tables_dir):
+    """Postings with a NULL or unknown account, per side."""
     t = _tables(spark, tables_dir)
     return dq.unknown_accounts(t.operations, t.accounts)
 
 
 def dq_orphan_accounts(spark, tables_dir):
+    """Accounts rows whose owner is NULL or not in the registry."""
     t = _tables(spark, tables_dir)
     return dq.orphan_accounts(t.accounts, t.clients)
 
@@ -313,10 +351,12 @@ def unknown_account_postings(spark, tables_dir):
 
 
 def dq_rate_table(spark, tables_dir):
+    """Five quality counts for the rate history."""
     return dq.rate_table_checks(_tables(spark, tables_dir).rates)
 
 
 def dq_repeated_postings(spark, tables_dir):
+    """Groups of postings alike in all six ledger columns and their surplus rows."""
     return dq.repeated_postings(_tables(spark, tables_dir).operations)
 
 
@@ -333,39 +373,47 @@ def quarantine_bad_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------------
 
 def account_pair_flows(spark, tables_dir):
+    """Postings, amount and first and last day per payer-payee pair."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     return _double(reports.account_pair_flows(priced), "amount")
 
 
 def approx_amount_quantiles(spark, tables_dir):
+    """Per day: priced postings and approximate median and 99th percentile value."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     return reports.amount_quantiles(priced)
 
 
 def approx_distinct_counterparties(spark, tables_dir):
+    """Distinct payees per payer account."""
     return reports.distinct_counterparties(_tables(spark, tables_dir).operations)
 
 
 def heavy_comment_words(spark, tables_dir):
+    """Words found in more than 1% of comments, with their posting counts."""
     return text.heavy_words(_tables(spark, tables_dir).operations)
 
 
 def sample_postings_by_day(spark, tables_dir):
+    """A seeded 1% Bernoulli sample of postings for audit."""
     return reports.sample_by_day(_tables(spark, tables_dir).operations)
 
 
 def monthly_account_turnover(spark, tables_dir):
+    """Monthly outflow, inflow and active days per account and owner."""
     out = reports.monthly_account_turnover(_payments(_tables(spark, tables_dir)))
     return _double(out, "PaymentAmt", "EnrollementAmt")
 
 
 def top_clients_by_day(spark, tables_dir):
+    """The ten clients with the largest gross turnover each day."""
     t = _tables(spark, tables_dir)
     totals = dim.client_day_totals(_payments(t), t.clients)
     return _double(reports.top_clients_by_day(totals), "TotalAmt")
 
 
 def reconcile_account_and_client_totals(spark, tables_dir):
+    """Client-day totals of the account mart against the client mart."""
     folders = _stored_marts(spark, tables_dir)
     acc = read_mart(spark, folders["corporate_account"], schemas.CORPORATE_ACCOUNT)
     info = read_mart(spark, folders["corporate_info"], schemas.CORPORATE_INFO)
@@ -374,12 +422,14 @@ def reconcile_account_and_client_totals(spark, tables_dir):
 
 
 def reconcile_ledger_to_marts(spark, tables_dir):
+    """Per day: priced value, mart outflow and value of postings by unknown payers."""
     t = _tables(spark, tables_dir)
     out = reports.reconcile_ledger_to_marts(marts.priced_postings(t), t.accounts, _payments(t))
     return _double(out, "priced_value", "mart_payment", "unbooked_value")
 
 
 def tax_clear_by_account_prefix(spark, tables_dir):
+    """Tax and clearing measures keyed on counterparty account-number prefixes."""
     t = _tables(spark, tables_dir)
     out = reports.tax_clear_by_prefix(marts.priced_postings(t), t.accounts)
     return _double(out, "TaxAmt", "ClearAmt")
@@ -400,12 +450,14 @@ def client_payment_components(spark, tables_dir):
 
 
 def payment_cycles_short(spark, tables_dir):
+    """Pairs and triangles of accounts paying each other in a closed loop."""
     priced = marts.priced_postings(_tables(spark, tables_dir))
     edges = priced.select(F.col("AccountDb").alias("src"), F.col("AccountCR").alias("dst"))
     return short_cycles(edges)
 
 
 def classify_comments_normalized(spark, tables_dir):
+    """Vehicle and food flags per comment, raw and after normalisation."""
     return text.classify_comments_normalized(_tables(spark, tables_dir).operations)
 
 
