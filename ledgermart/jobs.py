@@ -199,11 +199,13 @@ def mart_corporate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_corporate_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds and stores the marts, then reads the account mart back."""
     folders = _stored_marts(spark, tables_dir)
     return read_mart(spark, folders["corporate_account"], schemas.CORPORATE_ACCOUNT)
 
 
 def mart_corporate_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds and stores the marts, then reads the client mart back."""
     folders = _stored_marts(spark, tables_dir)
     return read_mart(spark, folders["corporate_info"], schemas.CORPORATE_INFO)
 
@@ -214,6 +216,7 @@ def corporate_payments_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corporate_payments_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments mart priced with the rate in effect on each posting's date."""
     t = _tables(spark, tables_dir)
     return marts.publish(marts.corporate_payments(t, PARAMS, asof=True),
                          schemas.CORPORATE_PAYMENTS)
