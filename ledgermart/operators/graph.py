@@ -78,7 +78,7 @@ def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     oriented = ranked.select(
         F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("lo"),
         F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("hi"),
-        "x", "y", "xy", "yx")
+        "x", "y", "xy", "yx").checkpoint(eager=True)  # feeds three join inputs
     first = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("v"),
                             F.struct("x", "y", "xy", "yx").alias("e_uv"))
     second = oriented.select(F.col("lo").alias("v"), F.col("hi").alias("w"),
@@ -101,8 +101,11 @@ def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     q = F.col("u") + F.col("v") + F.col("w") - p - r
     tri = triangles.select(p.alias("p"), q.alias("q"), r.alias("r"), "e_uv", "e_vw", "e_uw")
     pp, qq, rr = F.col("p"), F.col("q"), F.col("r")
-    forward = tri.where(has(pp, qq) & has(qq, rr) & has(rr, pp)).select(
-        pp.alias("a1"), qq.alias("a2"), rr.alias("a3"), F.lit(3).alias("length"))
-    backward = tri.where(has(pp, rr) & has(rr, qq) & has(qq, pp)).select(
-        pp.alias("a1"), rr.alias("a2"), qq.alias("a3"), F.lit(3).alias("length"))
-    return two.unionByName(forward).unionByName(backward)
+    # both directions of a triangle from one pass over the triangle join
+    found = F.filter(F.array(
+        F.when(has(pp, qq) & has(qq, rr) & has(rr, pp), F.struct(qq.alias("a2"), rr.alias("a3"))),
+        F.when(has(pp, rr) & has(rr, qq) & has(qq, pp), F.struct(rr.alias("a2"), qq.alias("a3")))),
+        lambda c: c.isNotNull())
+    three = tri.select(pp.alias("a1"), F.explode(found).alias("_c")).select(
+        "a1", "_c.a2", "_c.a3", F.lit(3).alias("length"))
+    return two.unionByName(three)
