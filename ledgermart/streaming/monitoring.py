@@ -205,7 +205,8 @@ def redelivery_batch_writer(target: str):
                     .dropDuplicates(list(LEDGER_COLUMNS)))
         # Append-only: a replayed batch adds the same keys again under its own
         # batch id, which the `batch_id <` filter and min() above ignore.
-        new_keys.write.mode("append").partitionBy("DateOp").parquet(keys_path)
+        (new_keys.hint("rebalance", "DateOp").write.mode("append")
+         .partitionBy("DateOp").parquet(keys_path))
 
     return write
 

@@ -105,7 +105,9 @@ def payments_batch_writer(clients: DataFrame, accounts: DataFrame, rates: DataFr
         if batch.isEmpty():
             return
         contrib = batch_contributions(batch, current, individuals, params)
-        contrib = contrib.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # one file per touched day and batch, not one per day and task
+        contrib = (contrib.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                   .hint("rebalance", "CutoffDt"))
         (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("CutoffDt", "batch_id").parquet(targets.contributions))
         days = (spark.read.parquet(targets.contributions).where(F.col("batch_id") == batch_id)
