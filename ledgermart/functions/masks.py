@@ -2,7 +2,7 @@
 
 A mask is a SQL LIKE pattern matched case-sensitively against the raw
 comment as a substring test; '%' matches any text, line breaks included.
-The lists are the effective patterns of the original job, kept in its order,
+The lists are the established patterns, kept in their order,
 quirks included: several vehicle masks mix Latin and Cyrillic look-alike
 letters, the Kia and Mitsubishi masks are fused into one, two masks end in a
 space, and 'ам', 'сх' and 'см' are what remains of masks whose backslash was

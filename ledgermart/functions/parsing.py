@@ -36,7 +36,7 @@ FLOAT = "float"
 
 
 def parse_float_comma(c: Column | str) -> Column:
-    """Decimal-comma text as a 32-bit float, the original job's money type;
+    """Decimal-comma text as a 32-bit float, for the float money mode;
     NULL for text that is not a plain decimal number."""
     text = decimal_text(c)
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(T.FloatType()))

@@ -50,7 +50,7 @@ class MartParams:
     food_masks: tuple[str, ...] = FOOD_MASKS
     max_broadcast_accounts: int = 2_000_000
     # "decimal": exact money (default); "float": 32-bit float amounts and
-    # rates as the original job parsed them, sums in double precision.
+    # rates, sums in double precision.
     money: str = "decimal"
 
 

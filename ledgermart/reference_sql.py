@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each job returns, over views
 named bank_clients, accounts, operations and currency_rates.
 
-The SQL follows the original definitions literally: every measure is its own
+The SQL states every measure on its own: each is a separate
 query with its own rate join and two rounding stages, and measures are put
 together with outer joins. It is deliberately independent of the Spark plans
 in this package, which compute all measures in a single pass; the tests run

@@ -12,6 +12,7 @@ import pytest
 from ledgermart import jobs
 from tests.ledger_builder import d, write_ledger
 
+# The clients, accounts, rates and postings below are made up for the test.
 CLIENTS = [
     (1, "Альфа", "Ю", "ООО", d("2019-01-10")),
     (2, "Бета", "Ю", "АО", d("2019-02-11")),
