@@ -31,3 +31,15 @@ def test_one_payments_row_per_grain(spark, data_root):
     t = LedgerTables.from_parquet(spark, f"{data_root}/odd")
     df = marts.corporate_payments(t)
     assert df.count() == df.select("AccountId", "ClientId", "CutoffDt").distinct().count()
+
+
+def test_beyond_broadcast_bound_the_mart_is_unchanged(spark, data_root):
+    from ledgermart.operators.measures import MartParams
+    t = LedgerTables.from_parquet(spark, f"{data_root}/odd")
+    small = marts.publish(marts.corporate_payments(t), schemas.CORPORATE_PAYMENTS)
+    unbounded = marts.publish(marts.corporate_payments(t, MartParams(max_broadcast_accounts=0)),
+                              schemas.CORPORATE_PAYMENTS)
+    plan = unbounded._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [AccountCR" in plan or "ShuffledHashJoin [AccountCR" in plan
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(
+        map(tuple, unbounded.collect()), key=repr)
