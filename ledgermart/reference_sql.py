@@ -400,63 +400,6 @@ UNKNOWN_ACCOUNT_POSTINGS = (
     "AccountId IS NOT NULL AND AccountId NOT IN (SELECT AccountId FROM accounts WHERE AccountId "
     "IS NOT NULL) GROUP BY side, AccountId")
 
-BY_QUERY = {
-    "unknown_account_postings": UNKNOWN_ACCOUNT_POSTINGS,
-    "parse_decimal_comma": PARSE_DECIMAL_COMMA,
-    "latest_rate_date": LATEST_RATE_DATE,
-    "latest_rate": LATEST_RATE,
-    "join_effective_rate": JOIN_EFFECTIVE_RATE,
-    "convert_amount": CONVERT_AMOUNT,
-    "asof_rate_conversion": ASOF_RATE_CONVERSION,
-    "dropped_postings_report": DROPPED_POSTINGS_REPORT,
-    "payment_amt": PAYMENT_AMT,
-    "enrollement_amt": ENROLLEMENT_AMT,
-    "tax_amt": TAX_AMT,
-    "clear_amt": CLEAR_AMT,
-    "cars_amt": CARS_AMT,
-    "food_amt": FOOD_AMT,
-    "fl_amt": FL_AMT,
-    "sum_by_currency": SUM_BY_CURRENCY,
-    "sum_across_currencies": SUM_ACROSS_CURRENCIES,
-    "project_mart_columns": PROJECT_MART_COLUMNS,
-    "merge_debit_measures": MERGE_DEBIT_MEASURES,
-    "merge_credit_measures": MERGE_CREDIT_MEASURES,
-    "attach_account_owner": ATTACH_ACCOUNT_OWNER,
-    "merge_debit_credit": MERGE_DEBIT_CREDIT,
-    "mart_corporate_payments": MART_CORPORATE_PAYMENTS,
-    "mart_corporate_account": MART_CORPORATE_ACCOUNT,
-    "mart_corporate_info": MART_CORPORATE_INFO,
-    "corporate_payments_asof": CORPORATE_PAYMENTS_ASOF,
-    "null_safe_total": NULL_SAFE_TOTAL,
-    "enrich_account_client": ENRICH_ACCOUNT_CLIENT,
-    "client_day_rollup": CLIENT_DAY_ROLLUP,
-    "enrich_client_attributes": ENRICH_CLIENT_ATTRIBUTES,
-    "sort_mart": SORT_MART,
-    "top_clients_by_day": TOP_CLIENTS_BY_DAY,
-    "monthly_account_turnover": MONTHLY_ACCOUNT_TURNOVER,
-    "reconcile_account_and_client_totals": RECONCILE_ACCOUNT_AND_CLIENT_TOTALS,
-    "reconcile_ledger_to_marts": RECONCILE_LEDGER_TO_MARTS,
-    "filter_counter_account": FILTER_COUNTER_ACCOUNT,
-    "filter_masks_none": FILTER_MASKS_NONE,
-    "filter_masks_any": FILTER_MASKS_ANY,
-    "filter_client_type": FILTER_CLIENT_TYPE,
-    "join_counterparty_client": JOIN_COUNTERPARTY_CLIENT,
-    "account_pair_flows": ACCOUNT_PAIR_FLOWS,
-    "approx_distinct_counterparties": APPROX_DISTINCT_COUNTERPARTIES,
-    "tax_clear_by_account_prefix": TAX_CLEAR_BY_ACCOUNT_PREFIX,
-    "dq_duplicate_clients": DQ_DUPLICATE_CLIENTS,
-    "dq_duplicate_accounts": DQ_DUPLICATE_ACCOUNTS,
-    "dq_incomplete_operations": DQ_INCOMPLETE_OPERATIONS,
-    "dq_zero_amounts": DQ_ZERO_AMOUNTS,
-    "dq_incomplete_clients": DQ_INCOMPLETE_CLIENTS,
-    "dq_incomplete_accounts": DQ_INCOMPLETE_ACCOUNTS,
-    "dq_report": DQ_REPORT,
-    "dq_unknown_accounts": DQ_UNKNOWN_ACCOUNTS,
-    "dq_orphan_accounts": DQ_ORPHAN_ACCOUNTS,
-    "dq_rate_table": DQ_RATE_TABLE,
-    "dq_repeated_postings": DQ_REPEATED_POSTINGS,
-    "quarantine_bad_postings": QUARANTINE_BAD_POSTINGS,
-}
 
 # Input checks over the stream: the same counts as the batch checks.
 STREAM_QUALITY_COUNTS = (
@@ -516,3 +459,85 @@ RELOAD_CHANGED_DAYS = (
     f"SELECT m.*, m.CutoffDt IN (SELECT DateOp FROM operations WHERE epoch(LoadedAt) >= "
     f"epoch(DATE '2020-03-01') AND DateOp IS NOT NULL) AS rewritten FROM "
     f"({MART_MANIFEST}) m")
+
+# Directed 2- and 3-cycles among payer/payee accounts of priced postings.
+PAYMENT_CYCLES_SHORT = (
+    f"WITH {PRICED}, e AS (SELECT DISTINCT AccountDb AS s, AccountCR AS t FROM priced WHERE "
+    "AccountDb IS NOT NULL AND AccountCR IS NOT NULL AND AccountDb <> AccountCR) "
+    "SELECT a.s AS a1, a.t AS a2, CAST(NULL AS BIGINT) AS a3, 2 AS length FROM e a JOIN e b "
+    "ON a.s = b.t AND a.t = b.s WHERE a.s < a.t UNION ALL SELECT a.s, a.t, b.t, 3 FROM e a "
+    "JOIN e b ON a.t = b.s JOIN e c ON b.t = c.s AND c.t = a.s WHERE a.s < a.t AND a.s < b.t "
+    "AND a.t <> b.t")
+
+# Clients linked through payments: every client reachable from each client,
+# keeping the smallest id (a reachability closure; meant for small tables).
+CLIENT_PAYMENT_COMPONENTS = (
+    f"WITH RECURSIVE {PRICED}, owners AS (SELECT DISTINCT AccountId, ClientId FROM accounts "
+    "WHERE AccountId IS NOT NULL AND ClientId IS NOT NULL), links AS (SELECT DISTINCT "
+    "d.ClientId AS a, c.ClientId AS b FROM (SELECT DISTINCT AccountDb, AccountCR FROM priced) p "
+    "JOIN owners d ON p.AccountDb = d.AccountId JOIN owners c ON p.AccountCR = c.AccountId), "
+    "both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links), "
+    "reach(c, r) AS (SELECT a, a FROM both_ways UNION SELECT reach.c, w.b FROM reach JOIN "
+    "both_ways w ON reach.r = w.a) SELECT c AS ClientId, min(r) AS component FROM reach "
+    "GROUP BY c")
+
+# Jobs of ledgermart.jobs and the SQL stating their results.
+BY_QUERY = {
+    "unknown_account_postings": UNKNOWN_ACCOUNT_POSTINGS,
+    "parse_decimal_comma": PARSE_DECIMAL_COMMA,
+    "latest_rate_date": LATEST_RATE_DATE,
+    "latest_rate": LATEST_RATE,
+    "join_effective_rate": JOIN_EFFECTIVE_RATE,
+    "convert_amount": CONVERT_AMOUNT,
+    "asof_rate_conversion": ASOF_RATE_CONVERSION,
+    "dropped_postings_report": DROPPED_POSTINGS_REPORT,
+    "payment_amt": PAYMENT_AMT,
+    "enrollement_amt": ENROLLEMENT_AMT,
+    "tax_amt": TAX_AMT,
+    "clear_amt": CLEAR_AMT,
+    "cars_amt": CARS_AMT,
+    "food_amt": FOOD_AMT,
+    "fl_amt": FL_AMT,
+    "sum_by_currency": SUM_BY_CURRENCY,
+    "sum_across_currencies": SUM_ACROSS_CURRENCIES,
+    "project_mart_columns": PROJECT_MART_COLUMNS,
+    "merge_debit_measures": MERGE_DEBIT_MEASURES,
+    "merge_credit_measures": MERGE_CREDIT_MEASURES,
+    "attach_account_owner": ATTACH_ACCOUNT_OWNER,
+    "merge_debit_credit": MERGE_DEBIT_CREDIT,
+    "mart_corporate_payments": MART_CORPORATE_PAYMENTS,
+    "mart_corporate_account": MART_CORPORATE_ACCOUNT,
+    "mart_corporate_info": MART_CORPORATE_INFO,
+    "corporate_payments_asof": CORPORATE_PAYMENTS_ASOF,
+    "null_safe_total": NULL_SAFE_TOTAL,
+    "enrich_account_client": ENRICH_ACCOUNT_CLIENT,
+    "client_day_rollup": CLIENT_DAY_ROLLUP,
+    "enrich_client_attributes": ENRICH_CLIENT_ATTRIBUTES,
+    "sort_mart": SORT_MART,
+    "top_clients_by_day": TOP_CLIENTS_BY_DAY,
+    "monthly_account_turnover": MONTHLY_ACCOUNT_TURNOVER,
+    "reconcile_account_and_client_totals": RECONCILE_ACCOUNT_AND_CLIENT_TOTALS,
+    "reconcile_ledger_to_marts": RECONCILE_LEDGER_TO_MARTS,
+    "filter_counter_account": FILTER_COUNTER_ACCOUNT,
+    "filter_masks_none": FILTER_MASKS_NONE,
+    "filter_masks_any": FILTER_MASKS_ANY,
+    "filter_client_type": FILTER_CLIENT_TYPE,
+    "join_counterparty_client": JOIN_COUNTERPARTY_CLIENT,
+    "account_pair_flows": ACCOUNT_PAIR_FLOWS,
+    "approx_distinct_counterparties": APPROX_DISTINCT_COUNTERPARTIES,
+    "tax_clear_by_account_prefix": TAX_CLEAR_BY_ACCOUNT_PREFIX,
+    "dq_duplicate_clients": DQ_DUPLICATE_CLIENTS,
+    "dq_duplicate_accounts": DQ_DUPLICATE_ACCOUNTS,
+    "dq_incomplete_operations": DQ_INCOMPLETE_OPERATIONS,
+    "dq_zero_amounts": DQ_ZERO_AMOUNTS,
+    "dq_incomplete_clients": DQ_INCOMPLETE_CLIENTS,
+    "dq_incomplete_accounts": DQ_INCOMPLETE_ACCOUNTS,
+    "dq_report": DQ_REPORT,
+    "dq_unknown_accounts": DQ_UNKNOWN_ACCOUNTS,
+    "dq_orphan_accounts": DQ_ORPHAN_ACCOUNTS,
+    "dq_rate_table": DQ_RATE_TABLE,
+    "dq_repeated_postings": DQ_REPEATED_POSTINGS,
+    "quarantine_bad_postings": QUARANTINE_BAD_POSTINGS,
+    "payment_cycles_short": PAYMENT_CYCLES_SHORT,
+    "client_payment_components": CLIENT_PAYMENT_COMPONENTS,
+}
