@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart import schemas
@@ -54,6 +55,9 @@ class StreamTargets:
         return f"{self.root}/account_turnover"
 
 
+TURNOVER_SCHEMA = T.StructType([
+    T.StructField("AccountId", T.LongType()), T.StructField("ClientId", T.LongType()),
+    T.StructField("TotalAmt", T.DoubleType()), T.StructField("CutoffDt", T.DateType())])
 TURNOVER_SCHEMA_FIELDS = ("AccountId", "ClientId", "CutoffDt", "TotalAmt")
 
 
@@ -142,4 +146,5 @@ def read_stream_payments(spark: SparkSession, targets: StreamTargets) -> DataFra
 
 
 def read_stream_turnover(spark: SparkSession, targets: StreamTargets) -> DataFrame:
-    return spark.read.parquet(targets.turnover).select(*TURNOVER_SCHEMA_FIELDS)
+    return (spark.read.schema(TURNOVER_SCHEMA).parquet(targets.turnover)
+            .select(*TURNOVER_SCHEMA_FIELDS))
