@@ -15,6 +15,8 @@ from ledgermart.llm import (
     packing,
     page_text,
     quality_model,
+    quality_rules,
+    repeated_passages,
     token_store,
 )
 from ledgermart.session import scratch_path
@@ -79,3 +81,15 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without passages of 35 words that stand elsewhere too."""
+    return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality rules over all documents, with cut-offs proven on the labelled ones."""
+    return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"),
+                                             _table(spark, tables_dir, "labels"))
