@@ -12,6 +12,7 @@ from ledgermart.llm import (
     decontamination,
     language_id,
     license_scan,
+    near_duplicates,
     packing,
     page_text,
     quality_model,
@@ -63,7 +64,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract_pages(_table(spark, tables_dir, "pages"))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_json(name: str) -> str:
     """A tokenizer's JSON from the folder in TOKENIZER_DIR."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -73,14 +74,14 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to a token store, then read the store."""
     path = scratch_path(spark, "tokens")
     token_store.write_token_store(_table(spark, tables_dir, "documents"), path,
-                                  _tokenizer("word_bpe_49k.json"), end_id=1)
+                                  tokenizer_json("word_bpe_49k.json"), end_id=1)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +94,8 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality rules over all documents, with cut-offs proven on the labelled ones."""
     return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"),
                                              _table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), n=3, percent=90)

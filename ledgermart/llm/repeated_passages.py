@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.llm.hash_maps import PACKET_HASHES, bucket_bits, hash_map, noted
 from ledgermart.llm.words import (
     BLANKS,
     combine,
@@ -40,8 +41,6 @@ from ledgermart.session import ship_package
 
 # Perfect difference covers: period and positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
-MAP_BITS = 28
-PACKET_HASHES = 1 << 20
 
 
 def choose_cover(window: int) -> tuple[int, tuple[int, ...]]:
@@ -49,11 +48,6 @@ def choose_cover(window: int) -> tuple[int, tuple[int, ...]]:
     return max((p, c) for p, c in COVERS.items() if p == 1 or 5 * (window - p + 1) >= 2 * window)
 
 
-def _bucket_bits(docs: DataFrame) -> int:
-    """Buckets follow the session's shuffle partitions, and with them the data."""
-    return max(4, min(20, (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
-
-
 class _Texts:
     """Words of a slice of texts and its anchors."""
 
@@ -69,62 +63,17 @@ class _Texts:
         self.hashes = window_hashes(self.words.hashes, self.width)[self.anchors]
 
 
-def _repeated_anchor_map(docs: DataFrame, window: int, bits: int) -> np.ndarray:
-    """Bit map of anchor hashes that occur more than once in docs. The driver gets
-    2**MAP_BITS bits, whatever the size of docs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def packet() -> pa.RecordBatch:
-            hashes, times = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            edges = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-            edges = np.append(edges, len(hashes))
-            full = np.flatnonzero(np.diff(edges))
-            cut = [slice(edges[b], edges[b + 1]) for b in full]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), pa.array([hashes[c].tobytes() for c in cut], pa.binary()),
-                 pa.array([np.packbits(times[c] > 1).tobytes() for c in cut], pa.binary())],
-                ["bucket", "hashes", "repeated"])
-
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                held.append(_Texts(part, window).hashes)
-                if sum(map(len, held)) > PACKET_HASHES:
-                    yield packet()
-        if sum(map(len, held)):
-            yield packet()
-
-    def meet(key: tuple, group: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x.as_py(), np.uint64) for x in group["hashes"]]
-        known = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(h)).astype(bool)
-                 for x, h in zip(group["repeated"], hashes)]
-        merged = np.sort(np.concatenate(hashes))
-        again = np.concatenate([merged[1:][merged[1:] == merged[:-1]], np.concatenate(hashes)[np.concatenate(known)]])
-        piece = np.zeros(1 << (MAP_BITS - bits), dtype=bool)
-        piece[((again >> np.uint64(64 - MAP_BITS)) & np.uint64(len(piece) - 1)).astype(np.int64)] = True
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
-                         "bits": pa.array([np.packbits(piece).tobytes()], pa.binary())})
-
-    found = (docs.select("text").mapInArrow(count, "bucket int, hashes binary, repeated binary")
-             .groupBy("bucket").applyInArrow(meet, "bucket int, bits binary"))
-    size = 1 << (MAP_BITS - 3 - bits)
-    out = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
-    for row in found.collect():
-        out[row["bucket"] * size:(row["bucket"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def _repeated_places(docs: DataFrame, window: int, bits: int) -> DataFrame:
+def _repeated_places(docs: DataFrame, window: int) -> DataFrame:
     """(key, places): first words of windows that also start elsewhere."""
-    noted = docs.sparkSession.sparkContext.broadcast(_repeated_anchor_map(docs, window, bits))
+    bits = bucket_bits(docs)
+    anchors_seen = docs.sparkSession.sparkContext.broadcast(
+        hash_map(docs.select("text"), lambda part: _Texts(part, window).hashes))
 
     def candidates(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Hash, bucket, document key and place of each window with a noted anchor."""
         texts = _Texts(part, window)
-        words, slot = texts.words, texts.hashes >> np.uint64(64 - MAP_BITS)
-        bit = noted.value[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)
-        anchors = texts.anchors[(bit & 1).astype(bool)]
+        words = texts.words
+        anchors = texts.anchors[noted(anchors_seen.value, texts.hashes)]
         near = np.zeros(len(words.hashes) + 1, dtype=np.int32)
         np.add.at(near, np.maximum(anchors - (window - texts.width), 0), 1)
         np.add.at(near, anchors + 1, -1)
@@ -211,16 +160,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep: tuple[str,
     empty text; a text shorter than the window stays. Repeated rows count as separate
     documents, so their long texts go altogether."""
     ship_package(docs.sparkSession)
-    rows = docs.select(*keep, "text", F.xxhash64("doc_id", "text").alias("key"))
-    repeated = (_repeated_places(rows.select("key", "text"), window, _bucket_bits(docs))
-                .groupBy("key").agg(F.collect_list("places").alias("places")))
-    joined = rows.join(repeated, "key", "left").select(*keep, "text", "places")
+    columns = dict.fromkeys([*keep, "text"])
+    rows = docs.select(*columns, F.xxhash64("doc_id", "text").alias("_key"))
+    repeated = (_repeated_places(rows.select(F.col("_key").alias("key"), "text"), window)
+                .groupBy(F.col("key").alias("_key")).agg(F.collect_list("places").alias("_places")))
+    joined = rows.join(repeated, "_key", "left").select(*columns, "_places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts, counts, removed = [], [], []
-                for text, places in zip(part.column("text").to_pylist(), part.column("places").to_pylist()):
+                for text, places in zip(part.column("text").to_pylist(), part.column("_places").to_pylist()):
                     words = (text or "").encode().split()
                     gone = 0
                     counts.append(len(words))
