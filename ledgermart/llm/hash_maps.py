@@ -19,10 +19,11 @@ PACKET_HASHES = 1 << 20
 
 
 def bucket_bits(df: DataFrame) -> int:
-    """Hash space is dealt out in 2**bits buckets; their number follows the
-    session's shuffle partitions, and with them the size of the data."""
+    """Hash space is dealt out in 2**bits buckets. Their number follows the session's
+    shuffle partitions, and with them the size of the data; there are fewer buckets
+    than partitions, so that what one sends to a document comes in fewer messages."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4, min(20, (partitions - 1).bit_length()))
+    return max(4, min(20, (partitions - 1).bit_length() - 1))
 
 
 def hash_map(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], least: int = 2,
