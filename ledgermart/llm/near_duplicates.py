@@ -5,7 +5,7 @@ With its n-grams in one order for all documents, rarest first, a document can on
 be similar enough to another if both share an n-gram among their first few (prefix
 filter). Documents that do, meet there, and a pair goes on to be verified, once, only
 if the sizes (length filter), the places of the shared n-gram (positional filter) and
-how both sets spread over 16 parts of the hash space (suffix filter) allow it.
+how both sets spread over parts of the hash space (suffix filter) allow it.
 
 Many near copies of one text share all their n-grams, and would form all pairs. When
 more than GROUP documents meet, each is compared with one of them, the pivot. Two
@@ -45,10 +45,12 @@ from ledgermart.llm.words import (
 from ledgermart.operators.graph import connected_components
 from ledgermart.session import ship_package
 
-SLOTS = 1 << 20
+SLOT_BITS = 19
+SLOTS = 1 << SLOT_BITS
 COUNT_ROWS = 64
 GROUP = 64
 PARTS = 16
+FINE_PART = 24  # n-grams per part in the second, finer comparison of spreads
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +87,22 @@ def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles and the n-gram set's name."""
+    """doc_id, n_shingles, the n-gram set's name, and how the set spreads over parts of
+    the hash space of FINE_PART to 2 * FINE_PART n-grams on average."""
     def profile(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first = ngram_sets(part.column("text"), n)
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_names(hashes, first))],
-            ["doc_id", "n_shingles", "name"])
+            [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_names(hashes, first)),
+             pa.array([_fine_spread(x) for x in np.split(hashes, first[1:-1])], pa.binary())],
+            ["doc_id", "n_shingles", "name", "fine"])
 
-    return map_texts(docs, profile, "doc_id long, n_shingles long, name long")
+    return map_texts(docs, profile, "doc_id long, n_shingles long, name long, fine binary")
+
+
+def _fine_spread(ngrams: np.ndarray) -> bytes:
+    bits = max(0, (len(ngrams) // FINE_PART).bit_length() - 1)
+    part = (ngrams >> np.uint64(63 - bits)).astype(np.int64) >> 1
+    return np.bincount(part, minlength=1 << bits).astype("<u4").tobytes()
 
 
 def _counts(docs: DataFrame, n: int) -> np.ndarray:
@@ -101,7 +111,7 @@ def _counts(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                slots = (ngram_sets(part.column("text"), n)[0] >> np.uint64(44)).astype(np.int64)
+                slots = (ngram_sets(part.column("text"), n)[0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
                 total += np.bincount(slots, minlength=SLOTS).astype(np.uint32)
         if total.any():
             rows = total.reshape(COUNT_ROWS, -1)
@@ -128,7 +138,7 @@ def _prefixes(texts: pa.Array, n: int, percent: int, counts: np.ndarray) -> tupl
     hashes, first = ngram_sets(texts, n)
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, counts[(hashes >> np.uint64(44)).astype(np.int64)], owner))
+    order = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], owner))
     place = np.arange(len(hashes)) - first[:-1][owner]
     length = sizes + (-percent * sizes // 100) + 1  # size - ceil(percent of size) + 1
     chosen = place < length[owner]
@@ -136,11 +146,13 @@ def _prefixes(texts: pa.Array, n: int, percent: int, counts: np.ndarray) -> tupl
 
 
 def _spread(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How many of each text's n-grams fall in each of PARTS parts of the hash space."""
+    """How many of each text's n-grams fall in each of PARTS parts of the hash space;
+    65535 stands for that many or more."""
     texts = len(first) - 1
     part = (hashes & np.uint64(PARTS - 1)).astype(np.int64)
     owner = np.repeat(np.arange(texts), np.diff(first))
-    return np.bincount(owner * PARTS + part, minlength=texts * PARTS).reshape(texts, PARTS).astype(np.int32)
+    counts = np.bincount(owner * PARTS + part, minlength=texts * PARTS).reshape(texts, PARTS)
+    return np.minimum(counts, 65535).astype("<u2")
 
 
 def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -152,17 +164,21 @@ def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def enter(part: pa.RecordBatch) -> pa.RecordBatch:
         text, tokens, place, hashes, first = _prefixes(part.column("text"), n, percent, counts.value)
-        chosen = noted(shared.value, tokens)
+        names = _names(hashes, first)
+        once = np.zeros(len(names), dtype=bool)  # equal sets enter once
+        once[np.unique(names, return_index=True)[1]] = True
+        chosen = noted(shared.value, tokens) & once[text]
         text, tokens, place = text[chosen], tokens[chosen], place[chosen]
         parts = [x.tobytes() for x in _spread(hashes, first)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(tokens.view(np.int64)), pa.array(_names(hashes, first)[text]),
+            [pa.array(tokens.view(np.int64)), pa.array(names[text]),
              pa.array(np.diff(first)[text]), pa.array(place),
              pa.array(parts, pa.binary()).take(pa.array(text))],
             ["token", "doc", "size", "place", "parts"])
 
     rows = map_texts(docs, enter, "token long, doc long, size long, place long, parts binary")
-    return rows.dropDuplicates(["token", "doc"])  # documents with equal sets enter once
+    # one shuffle for this and for all that happens per token
+    return rows.repartition("token").dropDuplicates(["token", "doc"])
 
 
 def _pairs(groups: DataFrame, percent: int) -> DataFrame:
@@ -174,7 +190,7 @@ def _pairs(groups: DataFrame, percent: int) -> DataFrame:
             sizes, flat = pc.list_value_length(members).to_numpy(zero_copy_only=False), members.flatten()
             start = np.cumsum(sizes) - sizes
             doc, size, place = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-            parts = np.frombuffer(b"".join(flat.field(3).to_pylist()), np.int32).reshape(-1, PARTS)
+            parts = np.frombuffer(b"".join(flat.field(3).to_pylist()), "<u2").reshape(-1, PARTS)
             for many in np.unique(sizes):
                 i, j = np.triu_indices(many, 1)
                 heads = start[sizes == many]
@@ -185,7 +201,8 @@ def _pairs(groups: DataFrame, percent: int) -> DataFrame:
                     rest = np.minimum(size[a] - place[a], size[b] - place[b])
                     ok = (rest >= need) & (doc[a] != doc[b])
                     a, b, need = a[ok], b[ok], need[ok]
-                    ok = np.minimum(parts[a], parts[b]).sum(axis=1) >= need
+                    least = np.minimum(parts[a], parts[b])
+                    ok = (least.sum(axis=1, dtype=np.int64) >= need) | (least == 65535).any(axis=1)
                     a, b = doc[a[ok]], doc[b[ok]]
                     if len(a):
                         yield pa.RecordBatch.from_arrays(
@@ -194,6 +211,24 @@ def _pairs(groups: DataFrame, percent: int) -> DataFrame:
     return groups.mapInArrow(pair, "a long, b long").distinct()
 
 
+def _still_possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose fine spreads leave room for a large enough intersection."""
+    fine = profiles.select("name", "n_shingles", "fine").dropDuplicates(["name"])
+    for side in ("a", "b"):
+        pairs = pairs.join(fine.toDF(side, f"{side}_size", f"{side}_fine"), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = []
+            for n, m, x, y in zip(*(batch.column(k).to_pylist() for k in ("a_size", "b_size", "a_fine", "b_fine"))):
+                x, y = sorted((np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")), key=len)
+                y = y.reshape(len(x), -1).sum(axis=1)  # the longer one has halved parts
+                ok.append((100 + percent) * int(np.minimum(x, y).sum()) >= percent * (n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    return pairs.select("a", "b", "a_size", "b_size", "a_fine", "b_fine").mapInArrow(compare, "a long, b long")
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """doc, ngrams of the sets named in `wanted` (doc), and of a few more."""
     def names(part: pa.RecordBatch) -> np.ndarray:
@@ -297,14 +332,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
                       .where("many > 1"), "ngram-meetings")
     members = meetings.where(F.col("many") <= GROUP).groupBy("token").agg(
         F.collect_list(F.struct("doc", "size", "place", "parts")).alias("members"))
-    pairs = stored(_pairs(members.select("members"), percent), "ngram-pairs")
+    pairs = stored(_pairs(members.select("members"), percent), "ngram-meeting-pairs")
+    pairs = stored(_still_possible(pairs, profiles, percent), "ngram-pairs")
     crowd = stored(meetings.where((F.col("many") > GROUP) & (F.col("doc") != F.col("pivot")))
                    .select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), "ngram-crowds")
     both = pairs.union(crowd)
     sets = stored(_sets_of(docs, both.select(F.col("a").alias("doc")).union(both.select("b")), n), "ngram-sets")
     differences = stored(_differences(crowd, sets, percent), "pivot-differences")
-    beside = _pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti")
-    links = (_verified(pairs.union(beside), sets, percent)
+    beside = stored(_pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti"),
+                    "pivot-pairs")
+    links = (_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
              .union(differences.where("token is null and linked").select("doc", "pivot")))
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "name")
     grouped = stored(profiles.join(components, "name", "left").select(
