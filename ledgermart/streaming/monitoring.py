@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgermart.functions.parsing import parse_amount
 from ledgermart.operators.quality import LEDGER_COLUMNS, any_null, ledger_null_columns
-from ledgermart.operators.sizing import broadcast_if_bounded
-from ledgermart.session import ship_package
+from ledgermart.schemas import OPERATIONS_LOADED
+from ledgermart.session import ensure_checkpoint_dir
 from ledgermart.sources.marts import path_exists
 
 # --- running quality counts -------------------------------------------------------
@@ -43,96 +42,85 @@ def start_quality_counts(postings: DataFrame, output: str, checkpoint: str,
 # --- on-time and late postings ------------------------------------------------------
 
 LATE_AFTER_DAYS = 8
-SALT_BUCKETS = 32
 
-_COUNT_SCHEMA = T.StructType([
-    T.StructField("DateOp", T.DateType()), T.StructField("salt", T.IntegerType()),
-    T.StructField("on_time", T.LongType()), T.StructField("final", T.BooleanType())])
-_STATE_SCHEMA = T.StructType([T.StructField("on_time", T.LongType())])
+_OPEN_DAYS = "DateOp date, on_time long, seen timestamp, batch_id long"
+_CLOSED_DAYS = "DateOp date, on_time long"
+_LATE_ROWS = T.StructType([*OPERATIONS_LOADED.fields, T.StructField("delay_days", T.IntegerType())])
 
 
-def _seconds_past_limit(days: int):
-    """Seconds from 00:00 UTC of DateOp plus `days` to LoadedAt; epoch
-    arithmetic, so the session time zone plays no part."""
-    limit = (F.unix_date(F.col("DateOp")).cast("long") + F.lit(days)) * F.lit(86400)
-    return F.unix_seconds(F.col("LoadedAt")) - limit
+def late_postings_writer(target: str, late_after_days: int = LATE_AFTER_DAYS):
+    """foreachBatch function: count a batch's on-time postings per day, set late ones
+    aside with their delay.
 
+    `open` holds the running counts of days whose limit has not passed, written by
+    turns into two folders, so that a replayed batch finds what it started from. Once
+    the newest arrival passes a day's limit, its count moves to `closed`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        dated = batch.where(F.col("DateOp").isNotNull())
+        age = F.unix_seconds("LoadedAt") - F.unix_date("DateOp").cast("long") * 86400
+        is_late = age >= late_after_days * 86400
+        (dated.where(is_late).withColumn("delay_days", F.floor(age / 86400).cast("int"))
+         .write.mode("overwrite").parquet(f"{target}/late/batch={batch_id}"))
+        counts = (dated.where(~is_late).groupBy("DateOp").agg(F.count(F.lit(1)).alias("on_time"))
+                  .withColumn("seen", F.lit(None).cast("timestamp")))
+        # a row without a day carries the newest arrival so far
+        newest = dated.agg(F.lit(None).cast("date").alias("DateOp"), F.lit(0).cast("long").alias("on_time"),
+                           F.max("LoadedAt").alias("seen"))
+        before = _open_days(spark, target, batch_id).drop("batch_id")
+        days = before.unionByName(counts).unionByName(newest).groupBy("DateOp").agg(
+            F.sum("on_time").alias("on_time"), F.max("seen").alias("seen")).checkpoint(eager=True)
+        days = days.withColumn("newest", days.agg(F.max("seen")).scalar())
+        passed = F.coalesce(F.unix_seconds("newest") >= (
+            F.unix_date("DateOp").cast("long") + late_after_days) * 86400, F.lit(False))
+        (days.where(passed).select("DateOp", "on_time")
+         .write.mode("overwrite").parquet(f"{target}/closed/batch={batch_id}"))
+        (days.where(~passed).select("DateOp", "on_time", "seen", F.lit(batch_id).cast("long").alias("batch_id"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{target}/open/turn={batch_id % 2}"))
+
+    return write
 
-def _count_on_time(key, chunks, state: GroupState):
-    """State per (day, salt): rows counted so far; released at the day's limit."""
-    import pandas as pd
 
-    day, salt = key
-    if state.hasTimedOut:
-        (done,) = state.get
-        state.remove()
-        yield pd.DataFrame({"DateOp": [day], "salt": [salt], "on_time": [done], "final": [True]})
-        return
-    total = state.get[0] if state.exists else 0
-    for chunk in chunks:
-        total += len(chunk)
-    state.update((total,))
-    limit = pd.Timestamp(day) + pd.Timedelta(days=LATE_AFTER_DAYS)
-    state.setTimeoutTimestamp(int(limit.tz_localize("UTC").timestamp() * 1000))
-    yield pd.DataFrame({"DateOp": [day], "salt": [salt], "on_time": [total], "final": [False]})
+def _open_days(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The newest running counts, of batches before the given one if there is one."""
+    if not path_exists(spark, f"{target}/open"):
+        return spark.createDataFrame([], _OPEN_DAYS)
+    rows = spark.read.schema(_OPEN_DAYS).parquet(f"{target}/open")
+    if before is not None:  # the other turn's folder is about to be replaced
+        rows = rows.where(F.col("turn") == (before - 1) % 2).where(F.col("batch_id") < before)
+    newest = rows.agg(F.max("batch_id")).collect()[0][0]
+    return rows.where(F.col("batch_id") == F.lit(newest)).drop("turn")
 
 
 def start_late_postings(postings: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True, late_after_days: int = LATE_AFTER_DAYS
                         ) -> list[StreamingQuery]:
-    """Count on-time postings per day and set aside late ones.
-
-    A row is late when it arrives at or after 00:00 UTC of DateOp plus the
-    limit. Late rows go to a side table with their delay. On-time rows are
-    counted in state per (day, salt); the salt spreads a busy day, and any
-    group of copies, over many tasks. The watermark follows LoadedAt, and a day's state is released
-    (and its count marked final) once the watermark passes the day's limit.
-    Each batch appends the changed counts tagged with its batch id; the
-    latest count per key wins when reading."""
-    ship_package(postings.sparkSession)
-    dated = postings.where(F.col("DateOp").isNotNull())
-    late_mark = _seconds_past_limit(late_after_days) >= 0
-    delay = F.floor((F.unix_seconds("LoadedAt") - F.unix_date("DateOp").cast("long") * 86400)
-                    / 86400).cast("int")
-    late = dated.where(late_mark).withColumn("delay_days", delay)
-    on_time = (dated.where(~late_mark).withWatermark("LoadedAt", "0 seconds")
-               # seeded random salt: spreads even exact copies of one posting
-               .withColumn("salt", F.floor(F.rand(17) * F.lit(SALT_BUCKETS)))
-               .select("DateOp", F.col("salt").cast("int").alias("salt"), "LoadedAt"))
-    counted = on_time.groupBy("DateOp", "salt").applyInPandasWithState(
-        _count_on_time, _COUNT_SCHEMA, _STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def append_counts(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{target}/on_time"))
-
-    w1 = (counted.writeStream.outputMode("update").foreachBatch(append_counts)
-          .option("checkpointLocation", f"{checkpoint}/on_time"))
-    w2 = (late.writeStream.format("parquet").option("path", f"{target}/late")
-          .option("checkpointLocation", f"{checkpoint}/late"))
+    """Count on-time postings per day and set aside late ones. A row is late when it
+    arrives at or after 00:00 UTC of DateOp plus the limit."""
+    writer = (postings.writeStream.foreachBatch(late_postings_writer(target, late_after_days))
+              .option("checkpointLocation", checkpoint))
     if available_now:
-        w1, w2 = w1.trigger(availableNow=True), w2.trigger(availableNow=True)
-    return [w1.start(), w2.start()]
+        writer = writer.trigger(availableNow=True)
+    return [writer.start()]
 
 
 def read_late_postings(spark: SparkSession, target: str) -> DataFrame:
     """(DateOp, on_time, late) from the tables the late-postings stream keeps."""
-    counts = spark.read.parquet(f"{target}/on_time")
-    latest = (counts.groupBy("DateOp", "salt")
-              .agg(F.max_by("on_time", "batch_id").alias("on_time"))
-              .groupBy("DateOp").agg(F.sum("on_time").alias("on_time")))
-    late = spark.read.parquet(f"{target}/late").groupBy("DateOp").agg(
-        F.count(F.lit(1)).alias("late"))
-    return (latest.join(late, "DateOp", "full")
-            .select("DateOp", F.coalesce("on_time", F.lit(0)).cast("long").alias("on_time"),
-                    F.coalesce("late", F.lit(0)).cast("long").alias("late")))
+    closed = spark.read.schema(_CLOSED_DAYS).parquet(f"{target}/closed").select("DateOp", "on_time")
+    on_time = closed.union(_open_days(spark, target).where("DateOp is not null").select("DateOp", "on_time"))
+    late = spark.read.schema(_LATE_ROWS).parquet(f"{target}/late").select("DateOp")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    rows = on_time.select("DateOp", "on_time", zero.alias("late")).union(late.select("DateOp", zero, one))
+    return rows.groupBy("DateOp").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
 
 
 # --- re-delivered postings ------------------------------------------------------------
 
-MAX_BROADCAST_DAYS = 100_000
+_FIRST_LOADED = T.StructType([*OPERATIONS_LOADED.fields[:-1], T.StructField("first_loaded", T.TimestampType()),
+                              T.StructField("batch_id", T.LongType())])
+_REDELIVERED = T.StructType([*OPERATIONS_LOADED.fields, T.StructField("first_loaded", T.TimestampType())])
 
 
 def redelivered(postings: DataFrame) -> DataFrame:
@@ -160,6 +148,14 @@ def _same_posting(left: DataFrame, right: DataFrame, prefix: str):
     return [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in LEDGER_COLUMNS]
 
 
+def days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of stored, a table partitioned by DateOp, on days that batch has. The
+    calendar days go into the filter, so that other days' folders are not read."""
+    days = [row["DateOp"] for row in batch.select("DateOp").distinct().collect()]
+    known = F.col("DateOp").isin([d for d in days if d is not None])
+    return stored.where(known | F.col("DateOp").isNull() if None in days else known)
+
+
 def redelivery_batch_writer(target: str):
     """foreachBatch function: split a batch into kept rows and re-deliveries.
 
@@ -176,10 +172,8 @@ def redelivery_batch_writer(target: str):
         first = _keyed(batch.groupBy(*LEDGER_COLUMNS)
                        .agg(F.min("LoadedAt").alias("batch_first")), "_b_")
         if path_exists(spark, keys_path):
-            days = broadcast_if_bounded(batch.select(F.col("DateOp").alias("_day")).distinct(),
-                                        MAX_BROADCAST_DAYS)
-            stored = spark.read.parquet(keys_path).where(F.col("batch_id") < batch_id)
-            stored = stored.join(days, stored["DateOp"].eqNullSafe(days["_day"]), "left_semi")
+            stored = days_of(spark.read.schema(_FIRST_LOADED).parquet(keys_path), batch).where(
+                F.col("batch_id") < batch_id)
             stored = _keyed(stored.groupBy(*LEDGER_COLUMNS)
                             .agg(F.min("first_loaded").alias("stored_first")), "_s_")
             cond = [first[f"_b_{c}"].eqNullSafe(stored[f"_s_{c}"]) for c in LEDGER_COLUMNS]
@@ -223,8 +217,8 @@ def start_redelivery_filter(postings: DataFrame, target: str, checkpoint: str,
 
 def read_redelivered(spark: SparkSession, target: str) -> DataFrame:
     cols = (*LEDGER_COLUMNS, "LoadedAt", "first_loaded")
-    return spark.read.parquet(f"{target}/redelivered").select(*cols)
+    return spark.read.schema(_REDELIVERED).parquet(f"{target}/redelivered").select(*cols)
 
 
 def read_clean_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/clean").select(*LEDGER_COLUMNS, "LoadedAt")
+    return spark.read.schema(OPERATIONS_LOADED).parquet(f"{target}/clean").select(*LEDGER_COLUMNS, "LoadedAt")

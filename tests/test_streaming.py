@@ -104,3 +104,38 @@ def test_late_postings_and_redeliveries(spark, tmp_path):
     assert [(r.AccountDb, r.LoadedAt.isoformat(sep=" ")) for r in redelivered] == [
         (1, "2020-01-25 06:00:00")]
     assert monitoring.read_clean_ledger(spark, target).count() == len(rows) - 1
+
+
+def test_one_delivery_in_several_batches_counts_every_row(spark, tmp_path):
+    # made-up postings for the test: one delivery, so all rows arrive at one time
+    rows = [_posting(n, "2020-01-10", "2020-01-11 06:00:00") for n in range(12)]
+    source = tmp_path / "arrivals"
+    for part in range(4):
+        (spark.createDataFrame(rows[part * 3:part * 3 + 3], schemas.OPERATIONS_LOADED).coalesce(1)
+         .write.mode("append").parquet(str(source)))
+    for limit in (8, 30):
+        out = str(tmp_path / f"late-{limit}")
+        for q in monitoring.start_late_postings(posting_stream(spark, str(source), 1), out,
+                                                str(tmp_path / f"ckpt-{limit}"), late_after_days=limit):
+            q.awaitTermination()
+        assert [tuple(r)[1:] for r in monitoring.read_late_postings(spark, out).collect()] == [(12, 0)]
+
+
+def test_redelivery_filter_finds_nothing_in_its_own_output(spark, tmp_path):
+    # made-up postings for the test, one of them delivered twice
+    rows = [_posting(1, "2020-01-10", "2020-01-11 06:00:00"), _posting(1, "2020-01-10", "2020-01-12 06:00:00")]
+    source = str(tmp_path / "arrivals")
+    spark.createDataFrame(rows, schemas.OPERATIONS_LOADED).coalesce(1).write.parquet(source)
+    found = []
+    for turn in ("first", "second"):
+        target = str(tmp_path / turn)
+        monitoring.start_redelivery_filter(posting_stream(spark, source), target,
+                                           str(tmp_path / f"ckpt-{turn}")).awaitTermination()
+        found.append(monitoring.read_redelivered(spark, target).count())
+        source = str(tmp_path / f"clean-{turn}")
+        monitoring.read_clean_ledger(spark, target).write.parquet(source)
+    assert found == [1, 0]
+    stored = spark.read.parquet(str(tmp_path / "first" / "first_loaded"))
+    plan = monitoring.days_of(stored, spark.createDataFrame(rows, schemas.OPERATIONS_LOADED))
+    text = plan._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in text and "DateOp" in text.split("PartitionFilters: [")[1].split("]")[0]
