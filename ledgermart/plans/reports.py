@@ -47,9 +47,33 @@ def distinct_counterparties(operations: DataFrame) -> DataFrame:
 
 
 def sample_by_day(operations: DataFrame, fraction: float = 0.01, seed: int = 20200101) -> DataFrame:
-    """Bernoulli sample: each row kept with probability `fraction`, independently
-    of its content; the same seed and input layout give the same sample."""
-    return operations.where(F.rand(seed) < F.lit(fraction))
+    """A sample of the nearest whole number of rows to `fraction` of each DateOp's.
+
+    Every row gets a number from a seeded hash of its columns and of which copy it
+    is among equal rows; each day's smallest numbers are taken. So the sample does
+    not depend on how the table is stored. A count per day and 65,536 ranges of the
+    number finds the range in which a day's quota ends, and only that range's rows
+    are ranked."""
+    columns = operations.columns
+    copies = operations.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    # equal rows are numbered in two steps, so that no array gets long
+    copies = (copies.withColumn("_thousand", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / 1000))))
+              .withColumn("_copy", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.least(F.lit(999), F.col("_n") - 1 - 1000 * F.col("_thousand"))))))
+    numbered = copies.withColumn("_number", F.xxhash64(F.lit(seed), "_thousand", "_copy", *columns)).withColumn(
+        "_range", F.shiftright("_number", 48))
+    sizes = numbered.groupBy(F.col("DateOp").alias("_day"), "_range").agg(F.count(F.lit(1)).alias("_size"))
+    day = Window.partitionBy("_day")
+    sizes = (sizes.withColumn("_quota", F.round(F.sum("_size").over(day) * fraction).cast("long"))
+             .withColumn("_before", F.sum("_size").over(
+                 day.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
+             .where(F.col("_before") < F.col("_quota")).withColumnRenamed("_range", "_in"))
+    near = numbered.join(sizes, F.col("DateOp").eqNullSafe(F.col("_day")) & (F.col("_range") == F.col("_in")))
+    whole = near.where(F.col("_before") + F.col("_size") <= F.col("_quota"))
+    last = near.where(F.col("_before") + F.col("_size") > F.col("_quota"))
+    rank = F.row_number().over(Window.partitionBy("_day").orderBy("_number", *columns))
+    last = last.withColumn("_rank", rank).where(F.col("_before") + F.col("_rank") <= F.col("_quota"))
+    return whole.select(*columns).union(last.select(*columns))
 
 
 def monthly_account_turnover(payments: DataFrame) -> DataFrame:

@@ -50,3 +50,14 @@ def test_heavy_words_match_exact_counts(spark, folder):
     assert {w for w, c in counts.items() if c > 0.011 * n} <= set(got)
     assert all(counts.get(w, 0) >= 0.009 * n and abs(counts[w] - c) <= 0.001 * n
                for w, c in got.items())
+
+
+def test_daily_sample_keeps_its_size_and_ignores_layout(spark, data_root):
+    from ledgermart.plans.reports import sample_by_day
+
+    ops = spark.read.parquet(f"{data_root}/sf0.001/operations.parquet")
+    sizes = {r[0]: r[1] for r in ops.groupBy("DateOp").count().collect()}
+    sample = sorted(map(repr, sample_by_day(ops, 0.1).collect()))
+    got = {r[0]: r[1] for r in sample_by_day(ops, 0.1).groupBy("DateOp").count().collect()}
+    assert all(abs(got.get(day, 0) - n * 0.1) <= 0.5 for day, n in sizes.items())
+    assert sorted(map(repr, sample_by_day(ops.repartition(5), 0.1).collect())) == sample
