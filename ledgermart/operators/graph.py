@@ -27,9 +27,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     vertices = pairs.select(F.col("a").alias("v")).union(pairs.select(F.col("b").alias("v")))
     labels = vertices.distinct().select("v", F.col("v").alias("label")).checkpoint(eager=True)
     while True:
-        # every vertex adopts the smallest label among itself and its neighbours
-        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(
-            F.col("b").alias("v"), "label")
+        # an edge offers its smaller label to the other end and to that end's current
+        # root, so that whole groups merge at once
+        ends = (both.join(labels.toDF("a", "small"), "a").join(labels.toDF("b", "large"), "b")
+                .where(F.col("small") < F.col("large")))
+        offered = ends.select(F.explode(F.array("b", "large")).alias("v"), F.col("small").alias("label"))
         merged = labels.union(offered).groupBy("v").agg(F.min("label").alias("label"))
         # shortcut: take the label of your label, halving chain lengths
         hop = merged.select(F.col("v").alias("label"), F.col("label").alias("hop"))
@@ -79,13 +81,14 @@ def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("lo"),
         F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("hi"),
         "x", "y", "xy", "yx").checkpoint(eager=True)  # feeds three join inputs
+    # a triangle's lowest-ranked corner has both its edges going out
     first = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("v"),
                             F.struct("x", "y", "xy", "yx").alias("e_uv"))
-    second = oriented.select(F.col("lo").alias("v"), F.col("hi").alias("w"),
-                             F.struct("x", "y", "xy", "yx").alias("e_vw"))
-    closing = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("w"),
-                              F.struct("x", "y", "xy", "yx").alias("e_uw"))
-    triangles = first.join(second, "v").join(closing, ["u", "w"])
+    second = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("w"),
+                             F.struct("x", "y", "xy", "yx").alias("e_uw"))
+    closing = oriented.select(F.col("x").alias("v"), F.col("y").alias("w"),
+                              F.struct("x", "y", "xy", "yx").alias("e_vw"))
+    triangles = first.join(second, "u").where(F.col("v") < F.col("w")).join(closing, ["v", "w"])
 
     def has(a: Column, b: Column) -> Column:
         """Is there a directed edge a -> b, from the three edge records."""

@@ -52,3 +52,10 @@ def test_short_cycles_match_brute_force(spark):
     df = spark.createDataFrame(EDGES + [(None, 1), (1, None)], "src long, dst long")
     got = {tuple(r) for r in short_cycles(df).collect()}
     assert got == _cycles(EDGES)
+
+
+def test_long_chain_is_one_component(spark):
+    order = [1, *range(300, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == 300 and {r.component for r in found} == {1}
