@@ -40,24 +40,12 @@ def latest_rate(rates: DataFrame, money: str = "decimal") -> DataFrame:
             .select("Currency", "RateDate", parse_rate("Rate", money).alias("Rate")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session can run in
-    parallel (a small file with one row group) before the CPU-heavy pricing
-    and comment matching; a ledger stored as many files is left as it is."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def parse_operations(operations: DataFrame, keep: tuple[str, ...] = (),
                      money: str = "decimal") -> DataFrame:
     """The ledger columns with Amount parsed to an exact 2-place decimal
     (or a 32-bit float with money="float")."""
     cols = [F.col(c) for c in LEDGER_COLUMNS if c != "Amount"]
-    ops = spread(operations.select(*[F.col(c) for c in LEDGER_COLUMNS], *[F.col(c) for c in keep]))
+    ops = operations.select(*[F.col(c) for c in LEDGER_COLUMNS], *[F.col(c) for c in keep])
     return ops.select(*cols, parse_amount("Amount", money).alias("Amount"),
                       *[F.col(c) for c in keep])
 

@@ -17,7 +17,6 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """`broadcast(df)` when df has at most max_rows rows, else df unchanged.
 
-    The check reads at most max_rows + 1 rows, so it stays cheap however large
-    the table turns out to be."""
-    rows = df.limit(max_rows + 1).count()
+    The rows are counted where they are; no task gets more than its own."""
+    rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -47,14 +47,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when
-    none is configured (as on a single machine or in tests)."""
+    """Return the session's checkpoint folder. A local session without one gets a
+    private one; on a cluster, where executors need a shared folder, it is an error
+    not to set spark.checkpoint.dir."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ledgermart-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
