@@ -48,8 +48,10 @@ def normalized_comment(comment: Column) -> Column:
 
 
 def normalized_mask(mask: str) -> str:
-    """A mask brought to the same form as normalized comments."""
+    """A mask brought to the same form as normalized comments. Blanks at the ends of
+    its fragments go, as they do at the ends of a comment."""
     folded = unicodedata.normalize("NFKC", mask).casefold()
+    folded = "%".join(" ".join(part.split()) for part in folded.split("%"))
     return folded.translate(str.maketrans(LATIN_LOOKALIKES))
 
 

@@ -292,7 +292,8 @@ def join_counterparty_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners = (dim.account_owners(t.accounts).where(F.col("ClientId").isNotNull())
               .withColumnRenamed("AccountId", "AccountCR"))
     types = t.clients.where(F.col("ClientId").isNotNull()).select("ClientId", "Type").distinct()
-    out = priced.join(owners, "AccountCR").join(types, "ClientId")
+    # accounts meet clients first, so the ledger is joined once
+    out = priced.join(owners.join(types, "ClientId"), "AccountCR")
     return _double(out.select("AccountDb", "AccountCR", "DateOp", "value", "ClientId", "Type"),
                    "value")
 
@@ -486,19 +487,21 @@ def client_segments(spark, tables_dir):
 
 
 def comment_category_model(spark, tables_dir):
-    """Held-out quality of a payment-purpose classifier learned from comments."""
+    """Payment purpose of every comment, by the mask rules and by a classifier learned
+    from comment words; `held_out` marks comments it did not learn from."""
     from ledgermart.plans import analytics
-    metrics, _ = analytics.comment_category_model(_tables(spark, tables_dir).operations)
-    return metrics
+    _, predictions = analytics.comment_category_model(_tables(spark, tables_dir).operations)
+    return predictions
 
 
 # Caller-supplied SQL run by `sql_over_views`: daily turnover of individuals'
 # and companies' accounts from the named marts and inputs.
 TURNOVER_BY_CLIENT_TYPE_SQL = """
-SELECT i.CutoffDt, i.Type, count(DISTINCT i.ClientId) AS clients,
-       CAST(sum(i.TotalAmt) AS DOUBLE) AS TotalAmt
-FROM corporate_info i
-GROUP BY i.CutoffDt, i.Type
+SELECT CutoffDt, Type, count(*) AS clients, CAST(sum(TotalAmt) AS DOUBLE) AS TotalAmt
+FROM (  -- a client with several registry rows repeats its total on each
+    SELECT DISTINCT ClientId, CutoffDt, Type, TotalAmt FROM corporate_info
+)
+GROUP BY CutoffDt, Type
 """
 
 

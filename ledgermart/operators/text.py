@@ -42,11 +42,13 @@ def heavy_words(operations: DataFrame, share: float = 0.01) -> DataFrame:
     per word and task crosses the shuffle. The counts are exact, which is
     within any error an approximate sketch would be allowed."""
     ship_package(operations.sparkSession)
-    texts = operations.where(F.col("Comment").isNotNull()).select(
-        nfc_lower(F.col("Comment")).alias("_text"))
-    per_word = (texts.select(F.explode(words(F.col("_text"))).alias("word"))
-                .groupBy("word").agg(F.count(F.lit(1)).alias("rows")))
-    total = texts.select(F.count(F.lit(1))).scalar()
+    comments = operations.where(F.col("Comment").isNotNull())
+    # a comment is normalised once, however many postings carry it
+    texts = comments.groupBy("Comment").agg(F.count(F.lit(1)).alias("_rows")).select(
+        nfc_lower(F.col("Comment")).alias("_text"), "_rows")
+    per_word = (texts.select(F.explode(words(F.col("_text"))).alias("word"), "_rows")
+                .groupBy("word").agg(F.sum("_rows").alias("rows")))
+    total = comments.select(F.count(F.lit(1))).scalar()
     return per_word.where(F.col("rows") > total * F.lit(share)).select("word", "rows")
 
 
