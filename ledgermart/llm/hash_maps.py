@@ -71,8 +71,9 @@ def hash_map(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], l
              .groupBy("bucket").applyInArrow(meet, "bucket int, bits binary"))
     size = 1 << (MAP_BITS - 3 - bits)
     out = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
-    for row in found.collect():  # 2**MAP_BITS bits in all, whatever the size of df
-        out[row["bucket"] * size:(row["bucket"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    pieces = found.toArrow()  # 2**MAP_BITS bits in all, whatever the size of df
+    for bucket, piece in zip(pieces["bucket"].to_pylist(), pieces["bits"]):
+        out[bucket * size:(bucket + 1) * size] = np.frombuffer(piece.as_buffer(), np.uint8)
     return out
 
 

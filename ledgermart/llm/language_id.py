@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,28 @@ def label_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     return labelled.where(rank < share[F.col("lang")])
 
 
+class _Sample:
+    """Subword counts of labelled texts in a fixed order. They stay in the table's own
+    buffers; each text's (buckets, shares, label) are made when asked for."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._order = pc.sort_indices(
+            rows, [(name, "ascending") for name in ("lang", "buckets", "counts")]).to_numpy()
+        labels = rows["lang"].to_pylist()
+        self.languages = sorted(set(labels))
+        self._labels = [self.languages.index(lang) for lang in labels]
+        self._buckets, self._counts = rows["buckets"], rows["counts"]
+
+    def __len__(self) -> int:
+        return len(self._labels)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray, int]:
+        i = int(self._order[i])
+        buckets = np.frombuffer(self._buckets[i].as_buffer(), "<u2").astype(np.int64)
+        counts = np.frombuffer(self._counts[i].as_buffer(), "<u4").astype(np.float32)
+        return buckets, counts / counts.sum(), self._labels[i]
+
+
 def fit_language_model(docs: DataFrame, rows_per_language: int = 1500, dimensions: int = 16,
                        epochs: int = 6, max_rejected: float = 0.001,
                        seed: int = 7) -> LanguageModel:
@@ -105,23 +128,19 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 1500, dimension
 
     sample = map_texts(label_sample(docs, rows_per_language).select("doc_id", "text", "lang"),
                        counted, "lang string, buckets binary, counts binary")
-    rows = sorted((r["lang"], bytes(r["buckets"]), bytes(r["counts"]))
-                  for r in sample.collect() if r["buckets"])
-    languages = sorted({r[0] for r in rows})
+    texts = _Sample(sample.where("length(buckets) > 0").toArrow())
+    languages = texts.languages
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
-    texts = [(np.frombuffer(b, "<u2").astype(np.int64), np.frombuffer(c, "<u4").astype(np.float32),
-              languages.index(lang)) for lang, b, c in rows]
-    texts = [(b, c / c.sum(), y) for b, c, y in texts]
     order = np.random.default_rng(seed).permutation(len(texts))
     held, learned = order[:len(texts) // 5], order[len(texts) // 5:]
     model = _descend(texts, learned, languages, dimensions, epochs, seed)
     if len(held):
-        _calibrate(model, [texts[i] for i in held], max_rejected)
+        _calibrate(model, texts, held, max_rejected)
     return model
 
 
-def _descend(texts: list, order: np.ndarray, languages: list[str], dimensions: int, epochs: int,
+def _descend(texts: _Sample, order: np.ndarray, languages: list[str], dimensions: int, epochs: int,
              seed: int) -> LanguageModel:
     """Stochastic gradient descent, one text a step, with a falling rate."""
     rng = np.random.default_rng(seed)
@@ -151,9 +170,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _calibrate(model: LanguageModel, texts: list, max_rejected: float) -> None:
-    raw = np.array([share @ model.logits[buckets] for buckets, share, _ in texts]) + model.bias
-    labels = np.array([y for _, _, y in texts])
+def _calibrate(model: LanguageModel, texts: _Sample, held: np.ndarray, max_rejected: float) -> None:
+    raw = np.array([share @ model.logits[buckets] for buckets, share, _ in map(texts.__getitem__, held)])
+    raw += model.bias
+    labels = np.array([texts[i][2] for i in held])
 
     def loss(t: float) -> float:
         return -np.log(_softmax(raw / t)[np.arange(len(raw)), labels] + 1e-12).mean()
