@@ -20,7 +20,7 @@ from ledgermart.operators import rates as rt
 from ledgermart.operators import text
 from ledgermart.operators.graph import connected_components, short_cycles
 from ledgermart.operators.ordering import number_rows
-from ledgermart.plans import marts, reports
+from ledgermart.plans import account_activity, marts, reports
 from ledgermart.plans.build import build_marts
 from ledgermart.session import scratch_path
 from ledgermart.sources.marts import read_mart
@@ -465,6 +465,38 @@ def classify_comments_normalized(spark, tables_dir):
     return text.classify_comments_normalized(_tables(spark, tables_dir).operations)
 
 
+# --- account activity and repairs ---------------------------------------------------
+
+def account_statements(spark, tables_dir):
+    """Every posting of every known account, with its counterparty and running net."""
+    t = _tables(spark, tables_dir)
+    return _double(account_activity.account_statements(t.operations, t.accounts, t.clients), "Amount", "net")
+
+
+def account_dormancy(spark, tables_dir):
+    """Quiet spells of 30 days or more, per account and owner."""
+    t = _tables(spark, tables_dir)
+    return account_activity.account_dormancy(t.operations, t.accounts)
+
+
+def transit_accounts(spark, tables_dir):
+    """How much of the money each account receives leaves it within two days."""
+    return account_activity.transit_accounts(marts.priced_postings(_tables(spark, tables_dir), asof=True))
+
+
+def rate_gaps(spark, tables_dir):
+    """Business days without a rate, per currency, and the older date used instead."""
+    t = _tables(spark, tables_dir)
+    return account_activity.rate_gaps(t.rates, t.operations)
+
+
+def repair_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the whole ledger with repaired amounts and currencies, returns what changed."""
+    ops = _tables(spark, tables_dir).operations
+    account_activity.repaired_ledger(ops).write.parquet(scratch_path(spark, "repaired-ledger"))
+    return _double(account_activity.repaired_postings(ops), "new_amount")
+
+
 # --- analytics ------------------------------------------------------------------------
 
 def turnover_anomaly_scores(spark, tables_dir):

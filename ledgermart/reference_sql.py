@@ -482,7 +482,65 @@ CLIENT_PAYMENT_COMPONENTS = (
     "GROUP BY c")
 
 # Jobs of ledgermart.jobs and the SQL stating their results.
+RATE_GAPS = """
+WITH dated AS (SELECT DISTINCT Currency, RateDate FROM currency_rates
+               WHERE Currency IS NOT NULL AND RateDate IS NOT NULL),
+days AS (SELECT Currency, CAST(unnest(generate_series(CAST(min(RateDate) AS TIMESTAMP),
+           (SELECT CAST(max(DateOp) AS TIMESTAMP) FROM operations), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM dated GROUP BY Currency),
+missing AS (SELECT * FROM days ANTI JOIN dated ON days.Currency = dated.Currency AND day = RateDate
+            WHERE isodow(day) <= 5),
+used AS (SELECT m.Currency, m.day, max(d.RateDate) AS used_date FROM missing m
+         JOIN dated d ON d.Currency = m.Currency AND d.RateDate < m.day GROUP BY ALL)
+SELECT u.Currency, u.day, used_date, CAST(u.day - used_date AS INTEGER) AS days_old, count(o.DateOp) AS postings
+FROM used u LEFT JOIN operations o ON o.Currency = u.Currency AND o.DateOp = u.day GROUP BY ALL
+"""
+
+ACCOUNT_DORMANCY = f"""
+WITH booked AS (SELECT * FROM operations WHERE DateOp IS NOT NULL AND {_parse('Amount', 2)} <> 0),
+active AS (SELECT AccountDb AS AccountId, DateOp AS day FROM booked
+           UNION SELECT AccountCR, DateOp FROM booked),
+spells AS (SELECT a.AccountId, a.day AS last_active, min(b.day) AS resumed
+           FROM active a LEFT JOIN active b ON a.AccountId = b.AccountId AND b.day > a.day GROUP BY ALL),
+sized AS (SELECT *, CAST(COALESCE(resumed - 1, (SELECT max(DateOp) FROM operations)) - last_active AS INTEGER)
+            AS quiet_days FROM spells)
+SELECT s.AccountId, o.ClientId, last_active, resumed, quiet_days
+FROM sized s JOIN (SELECT DISTINCT AccountId, ClientId FROM accounts) o ON s.AccountId = o.AccountId
+WHERE quiet_days >= 30
+"""
+
+ACCOUNT_STATEMENTS = f"""
+WITH account_dim AS ({MERGE_ACCOUNT_DIMENSION}), client_dim AS ({MERGE_CLIENT_DIMENSION}),
+dated AS (SELECT * REPLACE ({_parse('Amount', 2)} AS Amount) FROM operations WHERE DateOp IS NOT NULL),
+legs AS (SELECT AccountDb AS AccountId, DateOp, 'debit' AS side, AccountCR AS other_account, Amount, Currency,
+           Comment, -COALESCE(Amount, 0) AS moved FROM dated
+         UNION ALL SELECT AccountCR, DateOp, 'credit', AccountDb, Amount, Currency, Comment, COALESCE(Amount, 0)
+         FROM dated)
+SELECT l.AccountId, a.ClientId, l.DateOp, l.side, l.other_account, o.AccountNum AS other_num,
+       c.ClientName AS other_name, CAST(l.Amount AS DOUBLE) AS Amount, l.Currency, l.Comment,
+       CAST(sum(l.moved) OVER (PARTITION BY l.AccountId, l.Currency ORDER BY l.DateOp) AS DOUBLE) AS net
+FROM legs l JOIN account_dim a ON l.AccountId = a.AccountId
+LEFT JOIN account_dim o ON l.other_account = o.AccountId LEFT JOIN client_dim c ON o.ClientId = c.ClientId
+"""
+
+# Thousands groups with one kind of separator: a blank, a no-break blank or a dot.
+_GROUPED = "|".join(f"-?[0-9]{{1,3}}({mark}[0-9]{{3}})+(,[0-9]+)?" for mark in (" ", "\u00a0", "[.]"))
+REPAIR_POSTINGS = f"""
+WITH plain AS (SELECT *, {_parse('Amount', 2)} AS parsed,
+    CASE WHEN regexp_full_match(trim(Amount), '{_GROUPED}')
+         THEN regexp_replace(trim(Amount), '[ \u00a0.]', '', 'g') END AS bare,
+    CASE upper(trim(Currency)) WHEN 'EUR' THEN 'EU' ELSE upper(trim(Currency)) END AS new_currency FROM operations),
+read AS (SELECT *, {_parse('bare', 2)} AS repaired FROM plain)
+SELECT AccountDb, AccountCR, DateOp, Amount, Currency, Comment, LoadedAt,
+       CAST(COALESCE(parsed, repaired) AS DOUBLE) AS new_amount, new_currency
+FROM read WHERE (parsed IS NULL AND repaired IS NOT NULL) OR new_currency <> Currency
+"""
+
 BY_QUERY = {
+    "account_statements": ACCOUNT_STATEMENTS,
+    "account_dormancy": ACCOUNT_DORMANCY,
+    "rate_gaps": RATE_GAPS,
+    "repair_postings": REPAIR_POSTINGS,
     "unknown_account_postings": UNKNOWN_ACCOUNT_POSTINGS,
     "parse_decimal_comma": PARSE_DECIMAL_COMMA,
     "latest_rate_date": LATEST_RATE_DATE,
