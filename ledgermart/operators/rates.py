@@ -100,14 +100,17 @@ def join_asof_rate(operations: DataFrame, rates: DataFrame,
     """Each posting with the rate rows of its currency on the greatest RateDate
     on or before DateOp, ties and exact copies all kept; `value` as above.
 
-    An interval join against the broadcast history: each posting matches only
-    the rows whose validity interval holds its date, so the ledger is neither
-    expanded nor shuffled."""
+    The history is expanded to one row per currency and day up to its last date, on
+    which later postings are looked up too. So each posting finds its rates by
+    equality in the broadcast history, and the ledger is neither expanded nor
+    shuffled."""
     ops = parse_operations(operations, keep, money)
-    history = broadcast_if_bounded(asof_rates(rates, money), MAX_RATE_HISTORY_ROWS)
-    r = history.select(F.col("Currency").alias("_rate_currency"),
-                       "RateDate", "ValidUntil", "Rate")
-    cond = ((ops["Currency"] == r["_rate_currency"]) & (r["RateDate"] <= ops["DateOp"])
-            & (r["ValidUntil"].isNull() | (ops["DateOp"] < r["ValidUntil"])))
-    matched = ops.join(r, cond, "inner").drop("_rate_currency", "ValidUntil")
-    return matched.withColumn("value", F.col("Amount") * F.col("Rate"))
+    last_day = F.lit(rates.agg(F.max("RateDate")).first()[0]).cast("date")
+    until = F.coalesce(F.date_sub("ValidUntil", 1), last_day)
+    history = asof_rates(rates, money).select(
+        F.col("Currency").alias("_rate_currency"), "RateDate", "Rate",
+        F.explode(F.sequence("RateDate", until)).alias("_rate_day"))
+    r = broadcast_if_bounded(history, MAX_RATE_HISTORY_ROWS)
+    day = F.when(ops["DateOp"].isNotNull(), F.least(ops["DateOp"], last_day))
+    matched = ops.join(r, (ops["Currency"] == r["_rate_currency"]) & (day == r["_rate_day"]), "inner")
+    return matched.drop("_rate_currency", "_rate_day").withColumn("value", F.col("Amount") * F.col("Rate"))
