@@ -399,7 +399,7 @@ def heavy_comment_words(spark, tables_dir):
 
 
 def sample_postings_by_day(spark, tables_dir):
-    """A seeded 1% Bernoulli sample of postings for audit."""
+    """A seeded sample of 1% of each day's postings for audit."""
     return reports.sample_by_day(_tables(spark, tables_dir).operations)
 
 

@@ -2,14 +2,14 @@
 postings arrive, late arrivals included.
 
 Each micro-batch is priced and flagged like the batch job, and its exact,
-unrounded per-(account, day, currency, rate) sums are written as that
-batch's contribution, partitioned by (CutoffDt, batch_id). Rewriting a
-batch's own partitions makes a replay after failure harmless, so the output
-holds each batch's effect exactly once. The days the batch touched are then
-recomputed from all contributions of those days (partition-pruned reads) and
-replaced in the mart and the turnover table by dynamic partition overwrite;
-untouched days keep their files. Rounding happens only when a day is
-recomputed, so the stream gives the batch job's exact figures.
+unrounded sums per (account, day, currency, rate) are added to the stored totals
+of the days it touches. A day has two slots for its totals: a batch reads the
+newest slot of an earlier batch and writes the other one. So storage does not
+grow with the number of batches, and a batch replayed after a failure starts
+from the same totals as the first time and counts once. The touched days are
+then replaced in the mart and the turnover table by dynamic partition
+overwrite; untouched days keep their files. Rounding happens only when a day's
+mart rows are made, so the stream gives the batch job's exact figures.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ledgermart.operators.rates import MAX_CURRENT_RATE_ROWS, join_effective_rat
 from ledgermart.session import ensure_checkpoint_dir
 from ledgermart.operators.sizing import broadcast_if_bounded
 from ledgermart.plans.marts import publish
-from ledgermart.sources.marts import read_mart, write_mart
+from ledgermart.sources.marts import path_exists, read_mart, write_mart
 
 MAX_DAYS_PER_BATCH = 100_000
 GROUP = ("AccountId", "CutoffDt", "Currency", "Rate")
@@ -43,8 +43,8 @@ class StreamTargets:
     root: str
 
     @property
-    def contributions(self) -> str:
-        return f"{self.root}/contributions"
+    def totals(self) -> str:
+        return f"{self.root}/day_totals"
 
     @property
     def payments(self) -> str:
@@ -71,12 +71,40 @@ def batch_contributions(postings: DataFrame, current: DataFrame, individuals: Da
                                       for m in MEASURES])
 
 
-def days_from_contributions(spark: SparkSession, targets: StreamTargets,
-                            days: DataFrame, owners: DataFrame) -> DataFrame:
-    """The payments mart of the given days from all stored contributions."""
-    stored = spark.read.parquet(targets.contributions).join(days, "CutoffDt", "left_semi")
-    stage1 = stored.groupBy(*GROUP).agg(*[round_money(F.sum(m.name)).alias(m.name)
-                                          for m in MEASURES])
+def stored_totals(spark: SparkSession, targets: StreamTargets, schema: T.StructType,
+                  days: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
+    """Totals of the given days as batches before number `before` left them, and the slot
+    (CutoffDt, slot) that holds each day's."""
+    kept = T.StructType([*schema, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
+    if path_exists(spark, targets.totals):
+        rows = spark.read.schema(kept).parquet(targets.totals)
+    else:
+        rows = spark.createDataFrame([], kept)
+    rows = rows.join(days, "CutoffDt", "left_semi").where(F.col("batch_id") < before)
+    newest = (rows.groupBy("CutoffDt").agg(F.max(F.struct("batch_id", "slot")).alias("_newest"))
+              .select("CutoffDt", "_newest.slot"))
+    newest = broadcast_if_bounded(newest, MAX_DAYS_PER_BATCH)
+    return rows.join(newest, ["CutoffDt", "slot"]).select(*schema.fieldNames()), newest
+
+
+def add_to_totals(spark: SparkSession, targets: StreamTargets, contributions: DataFrame,
+                  days: DataFrame, batch_id: int) -> None:
+    """Write the days' totals with this batch's contributions into their other slots."""
+    earlier, slots = stored_totals(spark, targets, contributions.schema, days, batch_id)
+    totals = (earlier.unionByName(contributions).groupBy(*GROUP)
+              .agg(*[F.sum(m.name).alias(m.name) for m in MEASURES])
+              .join(slots, "CutoffDt", "left")
+              .withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0)))
+              .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    # a few files per touched day, not one per day and task
+    (totals.hint("rebalance", "CutoffDt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("CutoffDt", "slot").parquet(targets.totals))
+
+
+def payments_from_totals(totals: DataFrame, owners: DataFrame) -> DataFrame:
+    """The payments mart of the days in totals."""
+    stage1 = totals.select(*GROUP, *[round_money(m.name).alias(m.name) for m in MEASURES])
     stage2 = stage1.groupBy("AccountId", "CutoffDt").agg(
         *[round_money(F.sum(m.name)).alias(m.name) for m in MEASURES])
     return publish(stage2.join(owners, "AccountId", "inner"), schemas.CORPORATE_PAYMENTS)
@@ -108,16 +136,12 @@ def payments_batch_writer(clients: DataFrame, accounts: DataFrame, rates: DataFr
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        contrib = batch_contributions(batch, current, individuals, params)
-        # one file per touched day and batch, not one per day and task
-        contrib = (contrib.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                   .hint("rebalance", "CutoffDt"))
-        (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("CutoffDt", "batch_id").parquet(targets.contributions))
-        days = (spark.read.parquet(targets.contributions).where(F.col("batch_id") == batch_id)
-                .select("CutoffDt").distinct())
+        days = batch.where("DateOp is not null").select(F.col("DateOp").alias("CutoffDt")).distinct()
         days = broadcast_if_bounded(days, MAX_DAYS_PER_BATCH)
-        payments = days_from_contributions(spark, targets, days, owners)
+        contributions = batch_contributions(batch, current, individuals, params)
+        add_to_totals(spark, targets, contributions, days, batch_id)
+        totals, _ = stored_totals(spark, targets, contributions.schema, days, batch_id + 1)
+        payments = payments_from_totals(totals, owners)
         write_mart(payments, targets.payments, only_present_days=True)
         write_mart(turnover_rows(read_mart(spark, targets.payments, schemas.CORPORATE_PAYMENTS)
                                  .join(days, "CutoffDt", "left_semi")),

@@ -45,8 +45,24 @@ def test_streamed_payments_mart_equals_batch_mart(spark, data_root, odd, tmp_pat
     ok, msg = same_rows(rows_of(got.toPandas(), cols),
                         rows_of(_batch_mart(spark, data_root).toPandas(), cols))
     assert ok, msg
-    turnover = payments.read_stream_turnover(spark, targets)
-    assert turnover.count() == turnover.select("AccountId", "ClientId", "CutoffDt").distinct().count()
+    keys = ["AccountId", "ClientId", "CutoffDt", "TotalAmt"]
+    ok, msg = same_rows(rows_of(payments.read_stream_turnover(spark, targets).toPandas(), keys),
+                        rows_of(jobs.null_safe_total(spark, f"{data_root}/odd").toPandas(), keys))
+    assert ok, msg
+
+
+def test_replayed_batches_count_once_and_storage_stays_bounded(spark, data_root, odd, tmp_path):
+    targets = payments.StreamTargets(str(tmp_path / "out"))
+    write = payments.payments_batch_writer(odd.clients, odd.accounts, odd.rates, targets)
+    part = F.pmod(F.xxhash64(*odd.operations.columns), F.lit(4))
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        write(odd.operations.where(part == batch_id), batch_id)
+    cols = schemas.CORPORATE_PAYMENTS.fieldNames()
+    ok, msg = same_rows(rows_of(payments.read_stream_payments(spark, targets).toPandas(), cols),
+                        rows_of(_batch_mart(spark, data_root).toPandas(), cols))
+    assert ok, msg
+    for day in (tmp_path / "out" / "day_totals").glob("CutoffDt=*"):
+        assert {slot.name for slot in day.iterdir()} <= {"slot=0", "slot=1"}
 
 
 def test_payments_stream_resumes_after_stop(spark, data_root, odd, tmp_path):
