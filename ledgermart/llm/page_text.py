@@ -21,6 +21,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold article text.
 DROPPED = frozenset("script style noscript template head title nav aside footer form button select "
                     "option textarea input iframe object svg canvas dialog menu".split())
+# Those of them that can still be wrapped around a whole page's content.
+WRAPPERS = frozenset("nav aside footer form dialog menu".split())
+# Any other element, or text, ends a head that was not closed.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements whose text runs on with the text around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -42,12 +46,13 @@ _SPLIT = re.compile(r"[^a-z]+")
 
 class Node:
     __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags",
-                 "density", "density_sum")
+                 "density", "density_sum", "plain", "hidden")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
+        self.hidden = False
         self.density = self.density_sum = 0.0
 
 
@@ -60,6 +65,8 @@ class _Reader(HTMLParser):
         self.nodes: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.here.tag == "head" and tag not in IN_HEAD:
+            self._close(("head",))
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
@@ -108,9 +115,45 @@ class _Reader(HTMLParser):
             node = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.here.tag == "head" and data.strip():
+            self._close(("head",))
         self.here.parts.append(data)
 
 
+def _shown(top: Node) -> int:
+    """Characters outside links below top, without dropped elements."""
+    total, stack = 0, [top]
+    while stack:
+        node = stack.pop()
+        total += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        stack.extend(p for p in node.parts if isinstance(p, Node) and not p.dropped and p.tag != "a")
+    return total
+
+
+def _keep_wrappers(root: Node, nodes: list[Node]) -> None:
+    """Keep elements that look like clutter but are wrapped around the page's main
+    element, around its longest article if no article is outside of clutter, or, on a
+    page without either, around nearly all text that is not in links."""
+    for node in reversed([root, *nodes]):
+        if node.tag != "a" and (node.tag not in DROPPED or node.tag in WRAPPERS):
+            node.plain = sum(len(p.strip()) if isinstance(p, str) else p.plain for p in node.parts)
+    for tag in ("main", "article"):
+        found = [n for n in nodes if n.tag == tag and n.plain]
+        if found and (tag == "main" or all(map(_under_dropped, found))):
+            node = max(found, key=lambda n: n.plain)
+            while node is not None and (node.tag not in DROPPED or node.tag in WRAPPERS):
+                node.dropped, node = False, node.parent
+        if found:
+            return
+    shown = _shown(root)
+    for node in nodes:  # in page order, so parents come first
+        if (node.dropped and not node.parent.hidden and (node.tag == "form" or node.tag not in DROPPED)
+                and 2 * node.plain > root.plain and node.plain >= 9 * shown):
+            node.dropped = False
+            shown += _shown(node)
+        node.hidden = node.dropped or node.parent.hidden
+
+
 def _measure(root: Node, nodes: list[Node]) -> None:
     """Fill in densities; nodes are in page order, so children come after parents."""
     for node in reversed([root, *nodes]):
@@ -188,6 +231,8 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    if any(n.dropped for n in reader.nodes):
+        _keep_wrappers(reader.root, reader.nodes)
     _measure(reader.root, reader.nodes)
     top = _main_subtree(reader.root, reader.nodes)
     node = top

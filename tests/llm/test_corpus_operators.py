@@ -236,3 +236,17 @@ def test_page_text():
                                          "Second paragraph, also long enough.")
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<nav>x</nav>") == ""
     assert page_text.main_text("<p>only") == "only"
+
+
+def test_page_text_inside_elements_that_look_like_clutter():
+    story = "<p>A first long paragraph of the story.</p><p>And a second one, as long as that.</p>"
+    want = "A first long paragraph of the story. And a second one, as long as that."
+    comments = f"<div class='comments'><article><p>{'I disagree. ' * 40}</p></article></div>"
+    for page in (f"<div class='content-sidebar-wrap'><main>{story}</main></div>",
+                 f"<div class='has-sidebar'><nav>Menu</nav><article>{story}</article></div><aside>More</aside>",
+                 f"<form action='/'><div class='nav'><a href='/'>Home</a></div><div>{story}</div></form>",
+                 f"<html><head><title>Title</title><body><div>{story}</div></body></html>",
+                 f"<html><head><title>Title</title><div>{story}</div></html>",
+                 f"<article>{story}</article>{comments}",
+                 f"<main>{story}{comments}</main>"):
+        assert page_text.main_text(page) == want, page
