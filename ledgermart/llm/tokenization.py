@@ -2,7 +2,8 @@
 
 A tokenizer's merges never cross the blank before a word, nor the change from
 letters to punctuation, so a text's ids are its pieces' ids in a row. Pieces repeat
-far more than texts do; each is encoded once and remembered.
+far more than texts do; each is encoded once and remembered. Strings of added tokens,
+such as the end of a text, are found first, as the tokenizer does.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ _encoders: dict[int, TextEncoder] = {}
 
 
 class TextEncoder:
-    """Encodes like `Tokenizer.encode(text, add_special_tokens=False)`, with the
-    strings of special tokens read as ordinary text."""
+    """Encodes like `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {t.content: array("I", [i]).tobytes() for i, t in added.items()}
+        # the longest first, where one begins like another
+        self.added_token = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
+        # tokens that take blanks along, or depend on what is around them
+        self.in_context = any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
         self.known: dict[str, bytes] = {}
         # how the merges' input spells each Latin letter, and a blank before a word
         self.spelling = {ord(c): self._spell(c) for c in _LATIN}
@@ -49,6 +54,14 @@ class TextEncoder:
         return [self._encode(text) if text else b"" for text in texts]
 
     def _encode(self, text: str) -> bytes:
+        if self.in_context:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if not any(token in text for token in self.added):
+            return self._encode_words(text)
+        return b"".join(self.added[part] if at % 2 else self._encode_words(part)
+                        for at, part in enumerate(self.added_token.split(text)) if part)
+
+    def _encode_words(self, text: str) -> bytes:
         """Cut before each blank that a word follows, then look the pieces up."""
         parts = _BLANK.split(text) if "  " in text else text.split(" ")
         pieces = [parts[0], *[" " + part for part in parts[1:]]]

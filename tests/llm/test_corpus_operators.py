@@ -64,10 +64,14 @@ def test_encoder_equals_the_tokenizer():
     rng = random.Random(2)
     letters = " \n\t'sab12,.!é½_́　\x1c<|>="
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    # made-up texts that spell out the tokenizers' own markers
+    marks = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", " ", "end", "\n", "'s", "é"]
+    texts += ["".join(rng.choice(marks) for _ in range(rng.randint(1, 8))) for _ in range(1000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = TextEncoder(_tokenizer(name))
         got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts)]
-        assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        plain = Tokenizer.from_str(_tokenizer(name))
+        assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_store_round_trip(spark, docs, nothing, tmp_path):
