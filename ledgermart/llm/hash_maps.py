@@ -16,6 +16,7 @@ from ledgermart.llm.words import text_slices
 
 MAP_BITS = 28  # 32 MB
 PACKET_HASHES = 1 << 20
+COUNT_ROWS = 64  # rows in which slot counts travel
 
 
 def bucket_bits(df: DataFrame) -> int:
@@ -77,6 +78,38 @@ def hash_map(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], l
     return out
 
 
+def slot_counts(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], slot_bits: int,
+                text: str = "text") -> np.ndarray:
+    """How many of the hashes that `hashes_of` finds in df fall in each of 2**slot_bits
+    slots of the hash space. Each task adds up its own; the driver gets one array."""
+    slots = 1 << slot_bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, dtype=np.uint32)
+        for batch in batches:
+            for part in text_slices(batch, text):
+                at = (hashes_of(part) >> np.uint64(64 - slot_bits)).astype(np.int64)
+                total += np.bincount(at, minlength=slots).astype(np.uint32)
+        if total.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(COUNT_ROWS), pa.int32()),
+                 pa.array([r.tobytes() for r in total.reshape(COUNT_ROWS, -1)], pa.binary())], ["part", "counts"])
+
+    def add(key: tuple, group: pa.Table) -> pa.Table:
+        total = np.zeros(slots // COUNT_ROWS, dtype=np.uint64)
+        for x in group["counts"]:
+            total += np.frombuffer(x.as_buffer(), np.uint32)
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
+                         "counts": pa.array([total.tobytes()], pa.binary())})
+
+    out = np.zeros((COUNT_ROWS, slots // COUNT_ROWS), dtype=np.uint64)
+    added = (df.select(text).mapInArrow(count, "part int, counts binary")
+             .groupBy("part").applyInArrow(add, "part int, counts binary").toArrow())
+    for part, counts in zip(added["part"].to_pylist(), added["counts"]):
+        out[part] = np.frombuffer(counts.as_buffer(), np.uint64)
+    return out.ravel()
+
+
 def noted(bit_map: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes the map notes."""
     slot = hashes >> np.uint64(64 - MAP_BITS)
