@@ -7,16 +7,9 @@ filter). Documents that do, meet there, and a pair goes on to be verified, once,
 if the sizes (length filter), the places of the shared n-gram (positional filter) and
 how both sets spread over parts of the hash space (suffix filter) allow it.
 
-Many near copies of one text share all their n-grams, and would form all pairs. When
-more than GROUP documents meet, each is compared with one of them, the pivot. Two
-documents that are both similar to the pivot belong together already. Of any other
-similar pair, both members differ from the pivot in some same n-gram, so those
-differences, of which near copies have few in common, take the place of n-grams in a
-second prefix join.
-
-Documents with equal sets count as one, named by a hash of the set, until the end. The order of n-grams comes from
-a table of counts with SLOTS entries over all documents; it need not be exact, only
-the same everywhere.
+When more than GROUP documents meet, they are a crowd: each is compared with one of them
+only, as `ngram_links` describes. The order of n-grams comes from a table of counts of fixed
+size over all documents; it need not be exact, only the same everywhere.
 """
 
 from __future__ import annotations
@@ -29,108 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.llm.hash_maps import hash_map, noted
+from ledgermart.llm.hash_maps import hash_map, noted, slot_counts
+from ledgermart.llm.ngram_links import linked_groups, ngram_profiles, ngram_sets, set_names, still_possible
 from ledgermart.llm.tasks import map_texts, stored
-from ledgermart.llm.words import (
-    BLANKS,
-    LOWER,
-    combine,
-    find_words,
-    mix,
-    text_buffer,
-    text_slices,
-    window_hashes,
-    windows_inside,
-)
-from ledgermart.operators.graph import connected_components
 from ledgermart.session import ship_package
 
 SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
-COUNT_ROWS = 64
 GROUP = 64
 PARTS = 16
-FINE_PART = 24  # n-grams per part in the second, finer comparison of spreads
-
-
-def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram hashes of each text, ascending, and where each text's begin. A
-    text of fewer than n words has its whole word sequence as one n-gram, a text
-    without words none."""
-    data, offsets = text_buffer(texts)
-    words = find_words(LOWER[data], offsets, BLANKS)
-    at = windows_inside(words.first, n)
-    hashes = window_hashes(words.hashes, n)[at] if len(at) else np.zeros(0, np.uint64)
-    owner = np.searchsorted(words.first, at, side="right") - 1
-    sizes = np.diff(words.first)
-    short = np.flatnonzero((sizes > 0) & (sizes < n))
-    whole = [window_hashes(words.hashes[words.first[i]:words.first[i + 1]], sizes[i])[0] for i in short]
-    hashes = np.concatenate([hashes, np.array(whole, np.uint64)])
-    owner = np.concatenate([owner, short])
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
-    return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
-
-
-def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sum of each text's values, modulo 2**64."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    return total[first[1:]] - total[first[:-1]]
-
-
-def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of each whole set."""
-    return _sums(mix(hashes), first).view(np.int64)
-
-
-def _profiles(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles, the n-gram set's name, and how the set spreads over parts of
-    the hash space of FINE_PART to 2 * FINE_PART n-grams on average."""
-    def profile(part: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, first = ngram_sets(part.column("text"), n)
-        return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_names(hashes, first)),
-             pa.array([_fine_spread(x) for x in np.split(hashes, first[1:-1])], pa.binary())],
-            ["doc_id", "n_shingles", "name", "fine"])
-
-    return map_texts(docs, profile, "doc_id long, n_shingles long, name long, fine binary")
-
-
-def _fine_spread(ngrams: np.ndarray) -> bytes:
-    bits = max(0, (len(ngrams) // FINE_PART).bit_length() - 1)
-    part = (ngrams >> np.uint64(63 - bits)).astype(np.int64) >> 1
-    return np.bincount(part, minlength=1 << bits).astype("<u4").tobytes()
-
-
-def _counts(docs: DataFrame, n: int) -> np.ndarray:
-    """How often n-grams of each slot of the hash space occur, over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.uint32)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                slots = (ngram_sets(part.column("text"), n)[0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                total += np.bincount(slots, minlength=SLOTS).astype(np.uint32)
-        if total.any():
-            rows = total.reshape(COUNT_ROWS, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(COUNT_ROWS), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
-                ["part", "counts"])
-
-    def add(key: tuple, group: pa.Table) -> pa.Table:
-        total = np.zeros(SLOTS // COUNT_ROWS, dtype=np.uint64)
-        for x in group["counts"]:
-            total += np.frombuffer(x.as_py(), np.uint32)
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
-                         "counts": pa.array([total.tobytes()], pa.binary())})
-
-    out = np.zeros((COUNT_ROWS, SLOTS // COUNT_ROWS), dtype=np.uint64)
-    for row in (docs.select("text").mapInArrow(count, "part int, counts binary")
-                .groupBy("part").applyInArrow(add, "part int, counts binary").collect()):
-        out[row["part"]] = np.frombuffer(row["counts"], np.uint64)
-    return out.ravel()
 
 
 def _prefixes(texts: pa.Array, n: int, percent: int, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -158,13 +57,14 @@ def _spread(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Prefix n-grams that more than one document has: token, doc, size, place, parts."""
     context = docs.sparkSession.sparkContext
-    counts = context.broadcast(_counts(docs, n))
+    counts = context.broadcast(slot_counts(
+        docs, lambda part: ngram_sets(part.column("text"), n)[0], SLOT_BITS))
     shared = context.broadcast(hash_map(
         docs.select("text"), lambda part: _prefixes(part.column("text"), n, percent, counts.value)[1]))
 
     def enter(part: pa.RecordBatch) -> pa.RecordBatch:
         text, tokens, place, hashes, first = _prefixes(part.column("text"), n, percent, counts.value)
-        names = _names(hashes, first)
+        names = set_names(hashes, first)
         once = np.zeros(len(names), dtype=bool)  # equal sets enter once
         once[np.unique(names, return_index=True)[1]] = True
         chosen = noted(shared.value, tokens) & once[text]
@@ -211,106 +111,6 @@ def _pairs(groups: DataFrame, percent: int) -> DataFrame:
     return groups.mapInArrow(pair, "a long, b long").distinct()
 
 
-def _still_possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose fine spreads leave room for a large enough intersection."""
-    fine = profiles.select("name", "n_shingles", "fine").dropDuplicates(["name"])
-    for side in ("a", "b"):
-        pairs = pairs.join(fine.toDF(side, f"{side}_size", f"{side}_fine"), side)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = []
-            for n, m, x, y in zip(*(batch.column(k).to_pylist() for k in ("a_size", "b_size", "a_fine", "b_fine"))):
-                x, y = sorted((np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")), key=len)
-                y = y.reshape(len(x), -1).sum(axis=1)  # the longer one has halved parts
-                ok.append((100 + percent) * int(np.minimum(x, y).sum()) >= percent * (n + m))
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
-    return pairs.select("a", "b", "a_size", "b_size", "a_fine", "b_fine").mapInArrow(compare, "a long, b long")
-
-
-def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """doc, ngrams of the sets named in `wanted` (doc), and of a few more."""
-    def names(part: pa.RecordBatch) -> np.ndarray:
-        return mix(part.column("doc").to_numpy().view(np.uint64))
-
-    some = docs.sparkSession.sparkContext.broadcast(hash_map(wanted, names, least=1, text=None))
-
-    def select(part: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, first = ngram_sets(part.column("text"), n)
-        found = _names(hashes, first)
-        chosen = np.flatnonzero(noted(some.value, mix(found.view(np.uint64))) & (np.diff(first) > 0))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found[chosen]),
-             pa.array([hashes[first[i]:first[i + 1]].tobytes() for i in chosen], pa.binary())],
-            ["doc", "ngrams"])
-
-    return map_texts(docs, select, "doc long, ngrams binary").dropDuplicates(["doc"])
-
-
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("ngrams").alias(f"{side}_set")), side)
-    return pairs
-
-
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = [_similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                  for x, y in zip(batch.column("a_set"), batch.column("b_set"))]
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
-    return _with_sets(pairs, sets).select("a", "b", "a_set", "b_set").mapInArrow(verify, "a long, b long")
-
-
-def _differences(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each (a, pivot b): linked, and the n-grams that only one of both has, each
-    as a row with its place and their number. A row without a token carries `linked`."""
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                a, b = (batch.column(k)[at].as_py() for k in ("a", "b"))
-                x, y = (np.frombuffer(batch.column(k)[at].as_buffer(), np.uint64) for k in ("a_set", "b_set"))
-                apart = np.setxor1d(x, y, assume_unique=True)
-                # n-grams that the pivot lacks come first: they are rarer in its crowd
-                apart = apart[np.lexsort((apart, np.isin(apart, y, assume_unique=True)))]
-                most = (100 - percent) * len(x) // percent  # n-grams by which a similar set may differ
-                few = apart[:most + 1]
-                tokens = combine(few, np.full(len(few), b, np.int64).view(np.uint64)).view(np.int64)
-                size = len(few) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None, *tokens.tolist()], pa.int64()), pa.array([a] * size, pa.int64()),
-                     pa.array([b] * size, pa.int64()), pa.array([len(x)] * size, pa.int64()),
-                     pa.array(range(-1, size - 1), pa.int64()), pa.array([len(apart)] * size, pa.int64()),
-                     pa.array([_similar(x, y, percent)] * size)],
-                    ["token", "doc", "pivot", "size", "place", "apart", "linked"])
-
-    return _with_sets(crowd, sets).select("a", "b", "a_set", "b_set").mapInArrow(
-        differ, "token long, doc long, pivot long, size long, place long, apart long, linked boolean")
-
-
-def _pairs_beside_pivots(differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar though not both are similar to their pivot."""
-    rows = differences.where("token is not null").select("token", "doc", "size", "place", "apart", "linked")
-    left = rows.where("not linked").toDF("token", "a", "a_size", "a_place", "a_apart", "a_linked")
-    right = rows.toDF("token", "b", "b_size", "b_place", "b_apart", "b_linked")
-    # sets of these sizes may differ by this many n-grams; more differences from the
-    # pivot than that must be shared
-    most = F.floor((100 - percent) * (F.col("a_size") + F.col("b_size")) / (100 + percent))
-    shared = F.least(F.col("a_apart") - F.col("a_place"), F.col("b_apart") - F.col("b_place"))
-    return (left.join(right, "token")
-            .where((F.col("a") != F.col("b")) & (2 * shared >= F.col("a_apart") + F.col("b_apart") - most)
-                   & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles (size of the n-gram set) and component_id for every row of docs
     (doc_id, text): the smallest id that links lead to, its own included.
@@ -323,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = stored(_profiles(docs, n), "ngram-profiles")
+    profiles = stored(ngram_profiles(docs, n), "ngram-profiles")
 
     same = Window.partitionBy("token")
     meetings = stored(_meetings(docs, n, percent)
@@ -333,20 +133,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     members = meetings.where(F.col("many") <= GROUP).groupBy("token").agg(
         F.collect_list(F.struct("doc", "size", "place", "parts")).alias("members"))
     pairs = stored(_pairs(members.select("members"), percent), "ngram-meeting-pairs")
-    pairs = stored(_still_possible(pairs, profiles, percent), "ngram-pairs")
+    pairs = stored(still_possible(pairs, profiles, percent), "ngram-pairs")
     crowd = stored(meetings.where((F.col("many") > GROUP) & (F.col("doc") != F.col("pivot")))
                    .select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), "ngram-crowds")
-    both = pairs.union(crowd)
-    sets = stored(_sets_of(docs, both.select(F.col("a").alias("doc")).union(both.select("b")), n), "ngram-sets")
-    differences = stored(_differences(crowd, sets, percent), "pivot-differences")
-    beside = stored(_pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti"),
-                    "pivot-pairs")
-    links = (_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
-             .union(differences.where("token is null and linked").select("doc", "pivot")))
-    components = connected_components(links, "a", "b").withColumnRenamed("vertex", "name")
-    grouped = stored(profiles.join(components, "name", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "name").alias("component")), "ngram-components")
-    smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = grouped.where("n_shingles > 0").join(smallest, "component")
-    return linked.select("doc_id", "n_shingles", "component_id").union(
-        grouped.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
+    return linked_groups(docs, profiles, pairs, crowd, n, percent)

@@ -12,11 +12,13 @@ from ledgermart.llm import (
     decontamination,
     language_id,
     license_scan,
+    minhash_duplicates,
     near_duplicates,
     packing,
     page_text,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_passages,
     token_store,
 )
@@ -99,3 +101,14 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 5-word shingles, and which one to keep."""
+    return minhash_duplicates.sketch_duplicates(_table(spark, tables_dir, "documents"), n=5, percent=85)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, tables_dir, "documents"),
+                                          _table(spark, tables_dir, "benchmark"))
