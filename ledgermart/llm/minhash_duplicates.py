@@ -93,6 +93,16 @@ def _pairs(groups: DataFrame) -> DataFrame:
     return groups.mapInArrow(pair, "a long, b long").distinct()
 
 
+def _crowds(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member a of the groups with the pivot b of its group. The pivot is the member with
+    most company over all bands, which tends to be the same one, close to all others."""
+    members = stored(bands.join(groups, "band"), "sketch-crowd-members")
+    company = members.groupBy("doc").agg(F.sum("many").alias("company"))
+    pivots = members.join(company, "doc").groupBy("band").agg(F.max(F.struct("company", "doc")).alias("pivot"))
+    return (members.join(pivots, "band").where(F.col("doc") != F.col("pivot.doc"))
+            .select(F.col("doc").alias("a"), F.col("pivot.doc").alias("b")).distinct())
+
+
 def sketch_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles (size of the n-gram set), component_id and kept for every row of
     docs (doc_id, text). Component: the smallest id that links lead to, its own included;
@@ -107,12 +117,10 @@ def sketch_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(ngram_profiles(docs, n), "sketch-profiles")
     bands = stored(_bands(docs, n), "sketch-bands")
-    groups = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("doc").alias("pivot"))
-                    .where("many > 1"), "sketch-groups")
+    groups = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("many")).where("many > 1"), "sketch-groups")
     members = (bands.join(groups.where(F.col("many") <= GROUP).select("band"), "band")
                .groupBy("band").agg(F.collect_list("doc").alias("members")))
     pairs = stored(still_possible(_pairs(members.select("members")), profiles, percent), "sketch-pairs")
-    crowd = stored(bands.join(groups.where(F.col("many") > GROUP), "band").where("doc <> pivot")
-                   .select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), "sketch-crowds")
+    crowd = stored(_crowds(bands, groups.where(F.col("many") > GROUP)), "sketch-crowds")
     found = linked_groups(docs, profiles, pairs, crowd, n, percent)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

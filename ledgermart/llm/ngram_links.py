@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.hash_maps import hash_map, noted
+from ledgermart.llm.hash_maps import hash_map, noted, slot_counts
 from ledgermart.llm.tasks import map_texts, stored
 from ledgermart.llm.words import BLANKS, LOWER, combine, find_words, mix, text_buffer, window_hashes, windows_inside
 from ledgermart.operators.graph import connected_components
 
+DIFFERENCE_BITS = 20
 FINE_PART = 24  # n-grams per part when the spreads of two sets are compared
 
 
@@ -139,41 +140,58 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _differences(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each (a, pivot b): linked, and the n-grams that only one of both has, each
-    as a row with its place and their number. A row without a token carries `linked`."""
+    """For each (a, pivot b): a's set size, whether both are linked, and the n-grams that only
+    one of both has, combined with the pivot's name."""
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                a, b = (batch.column(k)[at].as_py() for k in ("a", "b"))
-                x, y = (np.frombuffer(batch.column(k)[at].as_buffer(), np.uint64) for k in ("a_set", "b_set"))
+            rows = []
+            for b, x, y in zip(batch.column("b").to_numpy(), batch.column("a_set"), batch.column("b_set")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 apart = np.setxor1d(x, y, assume_unique=True)
-                # n-grams that the pivot lacks come first: they are rarer in its crowd
-                apart = apart[np.lexsort((apart, np.isin(apart, y, assume_unique=True)))]
-                most = (100 - percent) * len(x) // percent  # n-grams by which a similar set may differ
-                few = apart[:most + 1]
-                tokens = combine(few, np.full(len(few), b, np.int64).view(np.uint64)).view(np.int64)
-                size = len(few) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None, *tokens.tolist()], pa.int64()), pa.array([a] * size, pa.int64()),
-                     pa.array([b] * size, pa.int64()), pa.array([len(x)] * size, pa.int64()),
-                     pa.array(range(-1, size - 1), pa.int64()), pa.array([len(apart)] * size, pa.int64()),
-                     pa.array([_similar(x, y, percent)] * size)],
-                    ["token", "doc", "pivot", "size", "place", "apart", "linked"])
+                rows.append((len(x), _similar(x, y, percent),
+                             combine(apart, np.full(1, b, np.int64).view(np.uint64)).tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), *map(pa.array, zip(*rows))],
+                ["doc", "pivot", "size", "linked", "apart"])
 
     return _with_sets(crowd, sets).select("a", "b", "a_set", "b_set").mapInArrow(
-        differ, "token long, doc long, pivot long, size long, place long, apart long, linked boolean")
+        differ, "doc long, pivot long, size long, linked boolean, apart binary")
 
 
 def _pairs_beside_pivots(differences: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar though not both are similar to their pivot."""
-    rows = differences.where("token is not null").select("token", "doc", "size", "place", "apart", "linked")
-    left = rows.where("not linked").toDF("token", "a", "a_size", "a_place", "a_apart", "a_linked")
-    right = rows.toDF("token", "b", "b_size", "b_place", "b_apart", "b_linked")
+    def hashes_of(part: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(part.column("apart").to_pylist()), np.uint64)
+
+    alone = differences.where("not linked")
+    often = differences.sparkSession.sparkContext.broadcast(
+        slot_counts(alone, hashes_of, DIFFERENCE_BITS, text="apart").astype(np.uint32))
+
+    def first_ones(part: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each of the rarest differences that a similar set must share one of."""
+        out = []
+        for doc, size, apart in zip(*(part.column(k).to_pylist() for k in ("doc", "size", "apart"))):
+            apart = np.frombuffer(apart, np.uint64)
+            known = often.value[(apart >> np.uint64(64 - DIFFERENCE_BITS)).astype(np.int64)]
+            most = (100 - percent) * size // percent  # n-grams by which a similar set may differ
+            order = np.lexsort((apart, known))[:most + 1]
+            place = np.flatnonzero(known[order])  # what no unlinked document has, finds none
+            out.append((apart[order[place]], np.full(len(place), doc), np.full(len(place), size), place,
+                        np.full(len(place), len(apart))))
+        token, *rest = (np.concatenate(x) for x in zip(*out))
+        return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), *(pa.array(x, pa.int64()) for x in rest)],
+                                          ["token", "doc", "size", "place", "apart"])
+
+    def rows_of(some: DataFrame, name: str) -> DataFrame:
+        return map_texts(some.select("doc", "size", "apart"), first_ones,
+                         "token long, doc long, size long, place long, apart long", text="apart").toDF(
+            "token", name, f"{name}_size", f"{name}_place", f"{name}_apart")
+
     # sets of these sizes may differ by this many n-grams; more differences from the
     # pivot than that must be shared
     most = F.floor((100 - percent) * (F.col("a_size") + F.col("b_size")) / (100 + percent))
     shared = F.least(F.col("a_apart") - F.col("a_place"), F.col("b_apart") - F.col("b_place"))
-    return (left.join(right, "token")
+    return (rows_of(alone, "a").join(rows_of(differences, "b"), "token")
             .where((F.col("a") != F.col("b")) & (2 * shared >= F.col("a_apart") + F.col("b_apart") - most)
                    & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -190,7 +208,7 @@ def linked_groups(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, crowd:
     beside = stored(_pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti"),
                     "pivot-pairs")
     links = (_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
-             .union(differences.where("token is null and linked").select("doc", "pivot")))
+             .union(differences.where("linked").select("doc", "pivot")))
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "name")
     grouped = stored(profiles.join(components, "name", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "name").alias("component")), "ngram-components")

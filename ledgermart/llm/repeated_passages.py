@@ -20,6 +20,7 @@ in step 2, and the result stays the same.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,10 +151,27 @@ def _repeated_places(docs: DataFrame, window: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(meet, "key long, places binary"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def _without_words(text: bytes, kept: np.ndarray) -> bytes:
+    """The text without its words where `kept` is false, and the blanks after each run of
+    them. All else stays as it is, line breaks included."""
+    starts = [m.start() for m in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(kept, prepend=True, append=True))  # where runs of cut words begin and end
+    at, out = 0, []
+    for begin, end in zip(edges[::2], edges[1::2]):
+        out.append(text[at:starts[begin]])
+        at = starts[end] if end < len(starts) else len(text)
+    return b"".join([*out, text[at:]])
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 35, keep: tuple[str, ...] = ("doc_id",),
+                             layout: bool = False) -> DataFrame:
     """Every row of docs (doc_id, text) without the words of any run of `window`
     words that also starts elsewhere in docs, the same text included: the columns
-    in `keep`, n_words, n_removed and kept_text, the other words joined by a blank.
+    in `keep`, n_words, n_removed and kept_text, the other words joined by a blank. With
+    `layout`, kept_text has them with the blanks and line breaks that stood between them.
 
     All places of a repeated passage go, the first one too. Words are separated by
     blanks, tabs and line breaks. A null or empty text has no words and gives an
@@ -171,8 +189,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep: tuple[str,
             for part in text_slices(batch, "text"):
                 texts, counts, removed = [], [], []
                 for text, places in zip(part.column("text").to_pylist(), part.column("_places").to_pylist()):
-                    words = (text or "").encode().split()
-                    gone = 0
+                    whole = (text or "").encode()
+                    words = whole.split()
+                    gone, left = 0, None
                     counts.append(len(words))
                     if places:
                         starts = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
@@ -181,9 +200,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep: tuple[str,
                         np.add.at(cover, starts + window, -1)
                         kept = np.cumsum(cover[:-1]) == 0
                         gone = len(words) - int(kept.sum())
+                        if layout:
+                            left = _without_words(whole, kept)
                         words = [words[i] for i in np.flatnonzero(kept)]
                     removed.append(gone)
-                    texts.append(b" ".join(words).decode())
+                    if left is None:
+                        left = whole if layout else b" ".join(words)
+                    texts.append(left.decode())
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(name) for name in keep), pa.array(counts, pa.int64()),
                      pa.array(removed, pa.int64()), pa.array(texts, pa.string())],

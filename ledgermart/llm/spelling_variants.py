@@ -15,12 +15,12 @@ at most, then in full.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ from ledgermart.llm.tasks import map_texts, stored
 from ledgermart.llm.words import combine, mix, text_slices
 from ledgermart.session import ship_package
 
-LETTERS = regex.compile("[A-Za-zÀ-ÿ]+")
+LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 SHORTEST = 7  # letters; grams of shorter words would be too common
 COUNTED_WORDS = 200_000  # distinct words that a task holds before it passes them on
 SLOT_BITS = 22
