@@ -28,9 +28,9 @@ def bucket_bits(df: DataFrame) -> int:
 
 
 def hash_map(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], least: int = 2,
-             text: str | None = "text") -> np.ndarray:
-    """Bit map of the hashes that `hashes_of` finds `least` times (1 or 2) or more in
-    df. Batches come in slices by the size of the `text` column, if there is one."""
+             text: str | None = "text", map_bits: int = MAP_BITS) -> np.ndarray:
+    """Bit map, of 2**map_bits bits, of the hashes that `hashes_of` finds `least` times (1 or
+    2) or more in df. Batches come in slices by the size of the `text` column, if there is one."""
     bits = bucket_bits(df)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,16 +63,16 @@ def hash_map(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], l
         merged = np.concatenate(hashes)
         ordered = np.sort(merged)
         noted = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], merged[enough]])
-        piece = np.zeros(1 << (MAP_BITS - bits), dtype=bool)
-        piece[((noted >> np.uint64(64 - MAP_BITS)) & np.uint64(len(piece) - 1)).astype(np.int64)] = True
+        piece = np.zeros(1 << (map_bits - bits), dtype=bool)
+        piece[((noted >> np.uint64(64 - map_bits)) & np.uint64(len(piece) - 1)).astype(np.int64)] = True
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
                          "bits": pa.array([np.packbits(piece).tobytes()], pa.binary())})
 
     found = (df.mapInArrow(count, "bucket int, hashes binary, enough binary")
              .groupBy("bucket").applyInArrow(meet, "bucket int, bits binary"))
-    size = 1 << (MAP_BITS - 3 - bits)
-    out = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
-    pieces = found.toArrow()  # 2**MAP_BITS bits in all, whatever the size of df
+    size = 1 << (map_bits - 3 - bits)
+    out = np.zeros(1 << (map_bits - 3), dtype=np.uint8)
+    pieces = found.toArrow()  # 2**map_bits bits in all, whatever the size of df
     for bucket, piece in zip(pieces["bucket"].to_pylist(), pieces["bits"]):
         out[bucket * size:(bucket + 1) * size] = np.frombuffer(piece.as_buffer(), np.uint8)
     return out
@@ -112,6 +112,6 @@ def slot_counts(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]
 
 def noted(bit_map: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes the map notes."""
-    slot = hashes >> np.uint64(64 - MAP_BITS)
+    slot = hashes >> np.uint64(65 - (8 * len(bit_map)).bit_length())
     byte = bit_map[(slot >> np.uint64(3)).astype(np.int64)]
     return ((byte >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1).astype(bool)

@@ -28,6 +28,7 @@ from ledgermart.llm.tasks import map_texts, stored
 from ledgermart.session import ship_package
 
 SLOT_BITS = 19
+MEETING_BITS = 27
 GROUP = 64
 PARTS = 16
 
@@ -55,12 +56,14 @@ def _spread(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Prefix n-grams that more than one document has: token, doc, size, place, parts."""
+    """Prefix n-grams that more than one document has: token, doc, size, place, parts, how
+    many documents, and one of them as pivot."""
     context = docs.sparkSession.sparkContext
     counts = context.broadcast(slot_counts(
         docs, lambda part: ngram_sets(part.column("text"), n)[0], SLOT_BITS))
     shared = context.broadcast(hash_map(
-        docs.select("text"), lambda part: _prefixes(part.column("text"), n, percent, counts.value)[1]))
+        docs.select("text"), lambda part: _prefixes(part.column("text"), n, percent, counts.value)[1],
+        map_bits=MEETING_BITS))
 
     def enter(part: pa.RecordBatch) -> pa.RecordBatch:
         text, tokens, place, hashes, first = _prefixes(part.column("text"), n, percent, counts.value)
@@ -78,7 +81,11 @@ def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     rows = map_texts(docs, enter, "token long, doc long, size long, place long, parts binary")
     # one shuffle for this and for all that happens per token
-    return rows.repartition("token").dropDuplicates(["token", "doc"])
+    rows = rows.repartition("token").dropDuplicates(["token", "doc"])
+    same = Window.partitionBy("token")
+    return stored(rows.withColumn("many", F.count(F.lit(1)).over(same))
+                  .withColumn("pivot", F.min(F.struct("place", "size", "doc")).over(same)["doc"])
+                  .where("many > 1"), "ngram-meetings", counts, shared)
 
 
 def _pairs(groups: DataFrame, percent: int) -> DataFrame:
@@ -125,11 +132,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(ngram_profiles(docs, n), "ngram-profiles")
 
-    same = Window.partitionBy("token")
-    meetings = stored(_meetings(docs, n, percent)
-                      .withColumn("many", F.count(F.lit(1)).over(same))
-                      .withColumn("pivot", F.min(F.struct("place", "size", "doc")).over(same)["doc"])
-                      .where("many > 1"), "ngram-meetings")
+    meetings = _meetings(docs, n, percent)
     members = meetings.where(F.col("many") <= GROUP).groupBy("token").agg(
         F.collect_list(F.struct("doc", "size", "place", "parts")).alias("members"))
     pairs = stored(_pairs(members.select("members"), percent), "ngram-meeting-pairs")

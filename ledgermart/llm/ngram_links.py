@@ -25,6 +25,7 @@ from ledgermart.llm.words import BLANKS, LOWER, combine, find_words, mix, text_b
 from ledgermart.operators.graph import connected_components
 
 DIFFERENCE_BITS = 20
+NAME_BITS = 25
 FINE_PART = 24  # n-grams per part when the spreads of two sets are compared
 
 
@@ -103,7 +104,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     def names(part: pa.RecordBatch) -> np.ndarray:
         return mix(part.column("doc").to_numpy().view(np.uint64))
 
-    some = docs.sparkSession.sparkContext.broadcast(hash_map(wanted, names, least=1, text=None))
+    some = docs.sparkSession.sparkContext.broadcast(hash_map(
+        wanted, names, least=1, text=None, map_bits=NAME_BITS))
 
     def select(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first = ngram_sets(part.column("text"), n)
@@ -114,7 +116,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
              pa.array([hashes[first[i]:first[i + 1]].tobytes() for i in chosen], pa.binary())],
             ["doc", "ngrams"])
 
-    return map_texts(docs, select, "doc long, ngrams binary").dropDuplicates(["doc"])
+    return stored(map_texts(docs, select, "doc long, ngrams binary").dropDuplicates(["doc"]), "ngram-sets", some)
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -191,10 +193,11 @@ def _pairs_beside_pivots(differences: DataFrame, percent: int) -> DataFrame:
     # pivot than that must be shared
     most = F.floor((100 - percent) * (F.col("a_size") + F.col("b_size")) / (100 + percent))
     shared = F.least(F.col("a_apart") - F.col("a_place"), F.col("b_apart") - F.col("b_place"))
-    return (rows_of(alone, "a").join(rows_of(differences, "b"), "token")
-            .where((F.col("a") != F.col("b")) & (2 * shared >= F.col("a_apart") + F.col("b_apart") - most)
-                   & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return stored(
+        rows_of(alone, "a").join(rows_of(differences, "b"), "token")
+        .where((F.col("a") != F.col("b")) & (2 * shared >= F.col("a_apart") + F.col("b_apart") - most)
+               & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pivot-pairs", often)
 
 
 def linked_groups(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, crowd: DataFrame, n: int,
@@ -203,10 +206,9 @@ def linked_groups(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, crowd:
     smallest id that links lead to. Candidates are `pairs` (a, b) of set names, and for each
     member a of a crowd its pivot b."""
     both = pairs.union(crowd)
-    sets = stored(_sets_of(docs, both.select(F.col("a").alias("doc")).union(both.select("b")), n), "ngram-sets")
+    sets = _sets_of(docs, both.select(F.col("a").alias("doc")).union(both.select("b")), n)
     differences = stored(_differences(crowd, sets, percent), "pivot-differences")
-    beside = stored(_pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti"),
-                    "pivot-pairs")
+    beside = _pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti")
     links = (_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
              .union(differences.where("linked").select("doc", "pivot")))
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "name")

@@ -97,7 +97,7 @@ def _vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
              pa.array([x.astype("<u4").tobytes() for x in np.split(times, edges)], pa.binary())],
             ["doc_id", "n", "places", "times"])
 
-    return map_texts(docs, count, "doc_id long, n long, places binary, times binary").where("n > 0")
+    return stored(map_texts(docs, count, "doc_id long, n long, places binary, times binary").where("n > 0"), "impact-vectors", wanted)
 
 
 def _document_counts(vectors: DataFrame, terms: int) -> np.ndarray:
@@ -213,7 +213,7 @@ class _Searcher:
 def _search_block(docs: DataFrame, queries: _Queries, keep: int) -> DataFrame:
     """item_id, rank, doc_id and score of each query's best documents."""
     spark = docs.sparkSession
-    vectors = stored(_vectors(docs, queries.terms), "impact-vectors")
+    vectors = _vectors(docs, queries.terms)
     documents, all_terms = vectors.agg(F.count(F.lit(1)), F.sum("n")).first()
     df = _document_counts(vectors, len(queries.terms))
     weights = np.floor(1000 * np.log((2 * documents + 2) / (2 * df + 1))).astype(np.int64)
@@ -231,9 +231,11 @@ def _search_block(docs: DataFrame, queries: _Queries, keep: int) -> DataFrame:
                 .select("query", "score").toLocalIterator()):
         least[row["query"]] = row["score"]
     items = spark.createDataFrame(list(enumerate(queries.ids)), "query long, item_id long")
-    return (search(vectors, least).withColumn("rank", place).where(F.col("rank") <= keep)
-            .join(F.broadcast(items), "query")
-            .select("item_id", "rank", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "score"))
+    return stored(
+        search(vectors, least).withColumn("rank", place).where(F.col("rank") <= keep)
+        .join(F.broadcast(items), "query")
+        .select("item_id", "rank", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "score"),
+        "search-results", searcher)
 
 
 def search_documents(docs: DataFrame, items: DataFrame, keep: int = 50) -> DataFrame:
@@ -246,6 +248,6 @@ def search_documents(docs: DataFrame, items: DataFrame, keep: int = 50) -> DataF
     without an id comes last and has a null id. Repeated rows each count, of items too.
     Items or documents without terms match nothing."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = [stored(_search_block(docs, queries, keep), "search-results") for queries in _query_blocks(items)]
+    found = [_search_block(docs, queries, keep) for queries in _query_blocks(items)]
     empty = docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     return reduce(DataFrame.union, found, empty)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.hash_maps import PACKET_HASHES, bucket_bits, hash_map, noted
+from ledgermart.llm.tasks import stored
 from ledgermart.llm.words import (
     BLANKS,
     combine,
@@ -146,9 +147,9 @@ def _repeated_places(docs: DataFrame, window: int) -> DataFrame:
                          "places": pa.array([x.tobytes() for x in np.split(places, first[1:])]
                                             if len(keys) else [], pa.binary())})
 
-    return (docs.select("key", "text")
-            .mapInArrow(send, "bucket int, hashes binary, flags binary, keys binary, places binary")
-            .groupBy("bucket").applyInArrow(meet, "key long, places binary"))
+    return stored(docs.select("key", "text")
+                  .mapInArrow(send, "bucket int, hashes binary, flags binary, keys binary, places binary")
+                  .groupBy("bucket").applyInArrow(meet, "key long, places binary"), "repeated-places", anchors_seen)
 
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")

@@ -143,8 +143,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
     later = (F.length("b") < F.length("a")) | (F.col("b") < F.col("a"))
     few = F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2
-    return (rows_of(ask, "a").join(rows_of(listed, "b"), "list")
-            .where(few & later & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct())
+    return stored(rows_of(ask, "a").join(rows_of(listed, "b"), "list")
+                  .where(few & later & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct(),
+                  "near-words", sizes)
 
 
 def group_spellings(counts: DataFrame, ratio: int = 10) -> DataFrame:
@@ -156,7 +157,7 @@ def group_spellings(counts: DataFrame, ratio: int = 10) -> DataFrame:
     Near words differ by one letter inserted, deleted or replaced. Words without text are
     left out; of repeated ones, occurrences add up. An empty table gives an empty one."""
     counts = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    near = stored(near_words(counts), "near-words")
+    near = near_words(counts)
     both = near.union(near.select("b", "a")).toDF("word", "near")
     best = (both.join(counts.toDF("near", "near_n"), "near").groupBy("word")
             .agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best")))

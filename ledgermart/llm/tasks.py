@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,12 +28,15 @@ def map_texts(df: DataFrame, handle: Callable[[pa.RecordBatch], pa.RecordBatch |
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *used: Broadcast) -> DataFrame:
     """df written to the shared checkpoint folder and read again: computed once,
-    kept if an executor is lost."""
+    kept if an executor is lost. Broadcast values that served df alone, `used`, are
+    released, so that the driver doesn't hold on to them."""
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
+    for value in used:
+        value.destroy()
     return spark.read.schema(_nullable(df.schema)).parquet(path)
 
 
