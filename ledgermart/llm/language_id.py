@@ -7,13 +7,19 @@ Embeddings and weights are learned together by stochastic gradient descent on a
 bounded sample of labelled texts. Scoring needs only the product of both, one
 row of logits per bucket, so a text costs one table lookup per subword.
 
-A held-out part of the sample sets a temperature, which makes the probability
-match how often the prediction is right, and the cut-off below which a text is
-rejected: at most `max_rejected` of texts like the sample's fall below it.
+A held-out part of the sample sets a temperature, which makes the probability match how
+often the prediction is right. The probability can't tell a text in none of the known
+languages, since it only compares them. So the model also keeps how familiar each subword
+is. A text is rejected if its subwords are less familiar, for their number, than those of
+nearly all texts in the known languages. That cut-off comes from labelled texts that nothing
+was learned from, scored on Spark; where they are too few to show the share that may be
+rejected, the tail of their distribution is carried on.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +35,7 @@ from ledgermart.llm.words import text_buffer
 BUCKET_BITS = 16
 PIECE_BYTES = (2, 3, 4)
 UNKNOWN = "und"
+NO_TEXTS_CUTOFF = -10.0  # standard deviations, where no labelled text is left to measure by
 
 _LETTER = regex.compile(r"\p{L}")
 # lower-case letters; everything else in ASCII becomes the word boundary 0
@@ -43,8 +50,11 @@ class LanguageModel:
     languages: list[str]
     logits: np.ndarray  # (buckets, languages); bucket 0 holds zeros
     bias: np.ndarray
+    familiar: np.ndarray  # log frequency of each bucket in the language that has it most
+    typical: np.ndarray  # for each language: mean of `familiar` over a text's subwords, its
+    # variance for one subword, and its variance between long texts
     temperature: float = 1.0
-    cutoff: float = 0.0
+    cutoff: float = -np.inf
 
 
 def subword_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +86,9 @@ def subword_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out.ravel(), starts * len(PIECE_BYTES)
 
 
-def label_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
+def label_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """About rows_per_language rows of each language, drawn evenly by a hash of
     the id over the whole table."""
-    labelled = docs.where(F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return labelled.limit(0)
@@ -114,9 +123,10 @@ class _Sample:
 def fit_language_model(docs: DataFrame, rows_per_language: int = 1500, dimensions: int = 16,
                        epochs: int = 6, max_rejected: float = 0.001,
                        seed: int = 7) -> LanguageModel:
-    """Learn from the text and lang columns of about rows_per_language rows of
-    each language. The driver receives their subword counts, whose size the
-    number of buckets bounds whatever the length of the texts."""
+    """Learn from the text and lang columns of about rows_per_language rows of each language
+    in docs (doc_id, text, lang). One task learns from their subword counts, whose size the
+    number of buckets bounds whatever the length of the texts; the driver gets the model.
+    As many other rows of each language, a fifth of the table's at most, set the cut-off."""
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         buckets, starts = subword_buckets(batch.column("text"))
         rows = [np.unique(b, return_counts=True) for b in np.split(buckets, starts[1:])]
@@ -126,20 +136,65 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 1500, dimension
              pa.array([c[b > 0].astype("<u4").tobytes() for b, c in rows], pa.binary())],
             ["lang", "buckets", "counts"])
 
-    sample = map_texts(label_sample(docs, rows_per_language).select("doc_id", "text", "lang"),
+    def learn(sample: pa.Table) -> pa.Table:
+        model = _learned(_Sample(sample), dimensions, epochs, seed)
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
+    sample = map_texts(label_sample(labelled.where(~held_out), rows_per_language),
                        counted, "lang string, buckets binary, counts binary")
-    texts = _Sample(sample.where("length(buckets) > 0").toArrow())
-    languages = texts.languages
-    if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
+    found = (sample.where("length(buckets) > 0").withColumn("all", F.lit(True))
+             .groupBy("all").applyInArrow(learn, "model binary").first())
+    if found is None:
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0),
+                             np.zeros(1 << BUCKET_BITS, np.float32), np.zeros((3, 0)))
+    model = pickle.loads(found["model"])
+    model.cutoff = _cutoff(predict_language(label_sample(labelled.where(held_out), rows_per_language), model)
+                           .where("lang_pred <> 'und'"), max_rejected)
+    return model
+
+
+def _cutoff(scored: DataFrame, max_rejected: float) -> float:
+    """The familiarity that all but a share of max_rejected reach. The least familiar
+    twentieth shows how the tail falls off, at least as a normal distribution's does."""
+    start, spread = scored.agg(F.percentile("familiarity", 0.05), F.stddev("familiarity")).first()
+    if start is None:
+        return NO_TEXTS_CUTOFF
+    excess = scored.where(F.col("familiarity") < start).agg(F.avg(start - F.col("familiarity"))).first()[0]
+    return start - max(excess or 0, 0.42 * (spread or 1)) * math.log(0.05 / max_rejected)
+
+
+def _learned(texts: _Sample, dimensions: int, epochs: int, seed: int) -> LanguageModel:
     order = np.random.default_rng(seed).permutation(len(texts))
     held, learned = order[:len(texts) // 5], order[len(texts) // 5:]
-    model = _descend(texts, learned, languages, dimensions, epochs, seed)
+    model = _descend(texts, learned, texts.languages, dimensions, epochs, seed)
     if len(held):
-        _calibrate(model, texts, held, max_rejected)
+        _calibrate(model, texts, held)
     return model
 
 
+def _familiarity(texts: _Sample, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`familiar` and `typical` of a model; each text counts alike, however long."""
+    often = np.full((1 << BUCKET_BITS, len(texts.languages)), 0.01)
+    for i in order:
+        buckets, share, label = texts[i]
+        often[buckets, label] += share
+    familiar = np.log((often / often.sum(axis=0)).max(axis=1)).astype(np.float32)
+    familiar[0] = 0
+    seen: list[list] = [[] for _ in texts.languages]
+    for i in order:
+        buckets, share, label = texts[i]
+        mean = share @ familiar[buckets]
+        seen[label].append((mean, share @ (familiar[buckets] - mean) ** 2, 1 / share.min()))
+    typical = np.zeros((3, len(seen)))
+    for label, rows in enumerate(seen):
+        if rows:
+            mean, one, size = np.array(rows, np.float64).T  # size: subwords, if one occurs once
+            typical[:, label] = mean.mean(), one.mean(), max(0, ((mean - mean.mean()) ** 2 - one / size).mean())
+    return familiar, typical
+
+
 def _descend(texts: _Sample, order: np.ndarray, languages: list[str], dimensions: int, epochs: int,
              seed: int) -> LanguageModel:
     """Stochastic gradient descent, one text a step, with a falling rate."""
@@ -162,7 +217,7 @@ def _descend(texts: _Sample, order: np.ndarray, languages: list[str], dimensions
             done += 1
     logits = embeddings @ weights
     logits[0] = 0
-    return LanguageModel(languages, logits.astype(np.float32), bias.astype(np.float64))
+    return LanguageModel(languages, logits.astype(np.float32), bias.astype(np.float64), *_familiarity(texts, order))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -170,7 +225,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _calibrate(model: LanguageModel, texts: _Sample, held: np.ndarray, max_rejected: float) -> None:
+def _calibrate(model: LanguageModel, texts: _Sample, held: np.ndarray) -> None:
     raw = np.array([share @ model.logits[buckets] for buckets, share, _ in map(texts.__getitem__, held)])
     raw += model.bias
     labels = np.array([texts[i][2] for i in held])
@@ -179,14 +234,11 @@ def _calibrate(model: LanguageModel, texts: _Sample, held: np.ndarray, max_rejec
         return -np.log(_softmax(raw / t)[np.arange(len(raw)), labels] + 1e-12).mean()
 
     model.temperature = float(min(np.geomspace(0.1, 10, 81), key=loss))
-    best = np.sort(_softmax(raw / model.temperature).max(axis=1))
-    allowed = int(max_rejected * (len(best) + 1))
-    # with too few texts to promise the share, only an even guess is rejected
-    model.cutoff = float(best[allowed - 1]) if allowed else 1 / len(model.languages)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred, score (calibrated probability of lang_pred) and accepted
+    """doc_id, lang_pred, score (calibrated probability of lang_pred), familiarity (of its
+    subwords: how far it is from the language's usual, in standard deviations) and accepted
     for every row, from its whole text alone.
 
     A text that is null or has no letter gets `und`, score 0, and is rejected, as
@@ -197,18 +249,23 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = np.array([bool(model.languages) and t is not None and bool(_LETTER.search(t))
                           for t in texts.to_pylist()])
         names, scores = np.full(len(known), UNKNOWN, dtype=object), np.zeros(len(known))
+        familiarity = np.zeros(len(known))
         if known.any():
             buckets, starts = subword_buckets(texts)
             sums = np.stack([np.add.reduceat(column[buckets], starts, dtype=np.float64)
                              for column in np.ascontiguousarray(model.logits.T)], axis=1)
             used = np.add.reduceat(buckets != 0, starts, dtype=np.int64)
             chance = _softmax((sums / np.maximum(used, 1)[:, None] + model.bias) / model.temperature)
-            names[known] = np.array(model.languages, dtype=object)[chance.argmax(axis=1)][known]
+            best = chance.argmax(axis=1)
+            names[known] = np.array(model.languages, dtype=object)[best][known]
+            mean, one, between = model.typical[:, best]
+            apart = np.add.reduceat(model.familiar[buckets], starts, dtype=np.float64) / np.maximum(used, 1) - mean
+            familiarity[known] = (apart / np.sqrt(one / np.maximum(used, 1) + between + 1e-6))[known]
             scores[known] = chance.max(axis=1)[known]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores),
-             pa.array(known & (scores >= model.cutoff))],
-            ["doc_id", "lang_pred", "score", "accepted"])
+             pa.array(familiarity), pa.array(known & (familiarity >= model.cutoff))],
+            ["doc_id", "lang_pred", "score", "familiarity", "accepted"])
 
     return map_texts(docs.select("doc_id", "text"), predict,
-                     "doc_id long, lang_pred string, score double, accepted boolean")
+                     "doc_id long, lang_pred string, score double, familiarity double, accepted boolean")
