@@ -20,7 +20,7 @@ from ledgermart.operators import rates as rt
 from ledgermart.operators import text
 from ledgermart.operators.graph import connected_components, short_cycles
 from ledgermart.operators.ordering import number_rows
-from ledgermart.plans import account_activity, marts, reports
+from ledgermart.plans import account_activity, client_review, mart_history, marts, payment_network, reports
 from ledgermart.plans.build import build_marts
 from ledgermart.session import scratch_path
 from ledgermart.sources.marts import read_mart
@@ -497,6 +497,37 @@ def repair_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _double(account_activity.repaired_postings(ops), "new_amount")
 
 
+# --- payment network, history and client review -------------------------------------
+
+def trace_money_onward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that money paid out by the clearing account can have reached, and when."""
+    return payment_network.trace_money(_tables(spark, tables_dir).operations)
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payers and payees between whom payments recur weekly or monthly."""
+    return payment_network.recurring_payments(_tables(spark, tables_dir).operations)
+
+
+def client_payment_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients ranked by the money that flows to them from clients that matter."""
+    t = _tables(spark, tables_dir)
+    return payment_network.payment_rank(payment_network.client_payments(marts.priced_postings(t), t.accounts))
+
+
+def turnover_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's daily outflow and inflow as known on every date postings arrived."""
+    t = _tables(spark, tables_dir)
+    priced = marts.priced_postings(t, keep=("LoadedAt",))
+    return _double(mart_history.turnover_as_known(priced, t.accounts), "PaymentAmt", "EnrollementAmt")
+
+
+def turnover_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of weeks in which each client's turnover kept its level."""
+    t = _tables(spark, tables_dir)
+    return client_review.turnover_change_points(dim.client_day_totals(_payments(t), t.clients))
+
+
 # --- analytics ------------------------------------------------------------------------
 
 def turnover_anomaly_scores(spark, tables_dir):

@@ -101,13 +101,15 @@ def join_asof_rate(operations: DataFrame, rates: DataFrame,
     on or before DateOp, ties and exact copies all kept; `value` as above.
 
     The history is expanded to one row per currency and day up to its last date, on
-    which later postings are looked up too. So each posting finds its rates by
+    which later postings are looked up too, or up to the ledger's last day if rates go
+    beyond it. So each posting finds its rates by
     equality in the broadcast history, and the ledger is neither expanded nor
     shuffled."""
     ops = parse_operations(operations, keep, money)
-    last_day = F.lit(rates.agg(F.max("RateDate")).first()[0]).cast("date")
-    until = F.coalesce(F.date_sub("ValidUntil", 1), last_day)
-    history = asof_rates(rates, money).select(
+    ends = [df.agg(F.max(day)).first()[0] for df, day in ((rates, "RateDate"), (operations, "DateOp"))]
+    last_day = F.lit(min((d for d in ends if d), default=None)).cast("date")
+    until = F.least(F.date_sub("ValidUntil", 1), last_day)
+    history = asof_rates(rates, money).where(F.col("RateDate") <= last_day).select(
         F.col("Currency").alias("_rate_currency"), "RateDate", "Rate",
         F.explode(F.sequence("RateDate", until)).alias("_rate_day"))
     r = broadcast_if_bounded(history, MAX_RATE_HISTORY_ROWS)
