@@ -157,25 +157,29 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 1500, dimension
 
 def _cutoff(scored: DataFrame, max_rejected: float) -> float:
     """The familiarity that all but a share of max_rejected reach. The least familiar
-    twentieth shows how the tail falls off, at least as a normal distribution's does."""
-    start, spread = scored.agg(F.percentile("familiarity", 0.05), F.stddev("familiarity")).first()
+    twentieth shows how the tail falls off, at least as a normal distribution's does. The
+    fewer texts there are, the less sure that is, and the further down the cut-off lies."""
+    start, spread, texts = scored.agg(
+        F.percentile("familiarity", 0.05), F.stddev("familiarity"), F.count(F.lit(1))).first()
     if start is None:
         return NO_TEXTS_CUTOFF
     excess = scored.where(F.col("familiarity") < start).agg(F.avg(start - F.col("familiarity"))).first()[0]
-    return start - max(excess or 0, 0.42 * (spread or 1)) * math.log(0.05 / max_rejected)
+    falls_off = max(excess or 0, 0.42 * max(spread or 1, 1)) * (1 + 20 / texts)
+    return start - falls_off * math.log(0.05 / max_rejected)
 
 
 def _learned(texts: _Sample, dimensions: int, epochs: int, seed: int) -> LanguageModel:
     order = np.random.default_rng(seed).permutation(len(texts))
     held, learned = order[:len(texts) // 5], order[len(texts) // 5:]
-    model = _descend(texts, learned, texts.languages, dimensions, epochs, seed)
+    model = _descend(texts, learned, held, texts.languages, dimensions, epochs, seed)
     if len(held):
         _calibrate(model, texts, held)
     return model
 
 
-def _familiarity(texts: _Sample, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`familiar` and `typical` of a model; each text counts alike, however long."""
+def _familiarity(texts: _Sample, order: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`familiar` of a model, from the texts in `order`, each of which counts alike, however
+    long, and `typical`, from the held-out ones where a language has any."""
     often = np.full((1 << BUCKET_BITS, len(texts.languages)), 0.01)
     for i in order:
         buckets, share, label = texts[i]
@@ -183,7 +187,8 @@ def _familiarity(texts: _Sample, order: np.ndarray) -> tuple[np.ndarray, np.ndar
     familiar = np.log((often / often.sum(axis=0)).max(axis=1)).astype(np.float32)
     familiar[0] = 0
     seen: list[list] = [[] for _ in texts.languages]
-    for i in order:
+    with_held = {texts[i][2] for i in held}
+    for i in [*held, *(i for i in order if texts[i][2] not in with_held)]:
         buckets, share, label = texts[i]
         mean = share @ familiar[buckets]
         seen[label].append((mean, share @ (familiar[buckets] - mean) ** 2, 1 / share.min()))
@@ -195,7 +200,7 @@ def _familiarity(texts: _Sample, order: np.ndarray) -> tuple[np.ndarray, np.ndar
     return familiar, typical
 
 
-def _descend(texts: _Sample, order: np.ndarray, languages: list[str], dimensions: int, epochs: int,
+def _descend(texts: _Sample, order: np.ndarray, held: np.ndarray, languages: list[str], dimensions: int, epochs: int,
              seed: int) -> LanguageModel:
     """Stochastic gradient descent, one text a step, with a falling rate."""
     rng = np.random.default_rng(seed)
@@ -217,7 +222,7 @@ def _descend(texts: _Sample, order: np.ndarray, languages: list[str], dimensions
             done += 1
     logits = embeddings @ weights
     logits[0] = 0
-    return LanguageModel(languages, logits.astype(np.float32), bias.astype(np.float64), *_familiarity(texts, order))
+    return LanguageModel(languages, logits.astype(np.float32), bias.astype(np.float64), *_familiarity(texts, order, held))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

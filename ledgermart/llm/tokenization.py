@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 
 # Places inside a blank-free piece where a tokenizer always splits: letters or
 # digits before ASCII punctuation or a line break, and a line break before the rest.
-_CUT = re.compile(r"(?<=[^\W_])(?=[\n!-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
+# A tokenizer that lower-cases makes two characters of İ; punctuation joins the second.
+_CUT = re.compile(r"(?<=[^\W_İ])(?=[\n!-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
 _BLANK = re.compile(r" (?=\S)")
+_BLANK_IN_RUN = re.compile(r" (?:\s|$)")
 _LATIN = [c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº"]
 _LATIN_WORD = re.compile(f" ?[{''.join(_LATIN)}]+")
 REMEMBERED_PIECES = 400_000  # about 80 MB; then the memory starts anew
@@ -63,7 +65,7 @@ class TextEncoder:
 
     def _encode_words(self, text: str) -> bytes:
         """Cut before each blank that a word follows, then look the pieces up."""
-        parts = _BLANK.split(text) if "  " in text else text.split(" ")
+        parts = _BLANK.split(text) if _BLANK_IN_RUN.search(text) else text.split(" ")
         pieces = [parts[0], *[" " + part for part in parts[1:]]]
         found = list(map(self.known.get, pieces))
         if None in found:

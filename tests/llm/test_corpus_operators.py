@@ -62,7 +62,7 @@ def nothing(spark):
 
 def test_encoder_equals_the_tokenizer():
     rng = random.Random(2)
-    letters = " \n\t'sab12,.!é½_́　\x1c<|>="
+    letters = " \n\t'sab12,.!é½_́　\x1c<|>=İ\xa0"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
     # made-up texts that spell out the tokenizers' own markers
     marks = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", " ", "end", "\n", "'s", "é"]
