@@ -31,12 +31,16 @@ def map_texts(df: DataFrame, handle: Callable[[pa.RecordBatch], pa.RecordBatch |
 def stored(df: DataFrame, label: str, *used: Broadcast) -> DataFrame:
     """df written to the shared checkpoint folder and read again: computed once,
     kept if an executor is lost. Broadcast values that served df alone, `used`, are
-    released, so that the driver doesn't hold on to them."""
+    released, so that the driver doesn't hold on to them.
+
+    Spark deletes the shuffle files of finished steps only after a garbage collection on the
+    driver, which may otherwise be long in coming while disks fill up."""
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
     for value in used:
         value.destroy()
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(_nullable(df.schema)).parquet(path)
 
 
