@@ -5,7 +5,8 @@ documents. Each document is then compressed on its own with it, so that even a
 short one compresses well and can be read without its neighbours.
 
 On disk a store is two Parquet tables: `dictionary`, one row, and `segments`, whose
-rows hold about SEGMENT_BYTES of consecutive documents' frames, with an index of
+rows hold at most about SEGMENT_BYTES of consecutive documents' frames, and IDS_BYTES
+of ids before compression (copies shrink to almost nothing), with an index of
 document ids, token counts and byte offsets, and the dictionary's hash. Segments
 are in ascending order of document id over the whole store.
 """
@@ -27,7 +28,7 @@ from ledgermart.llm.tokenization import encode_column
 from ledgermart.llm.words import text_slices
 from ledgermart.session import ship_package
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES, IDS_BYTES = 1 << 20, 4 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 2000, 4096
 
@@ -73,7 +74,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         shard, segment, start, before = TaskContext.get().partitionId(), 0, 0, 0
-        ids, counts, frames, size = [], [], [], 0
+        ids, counts, frames, size, held = [], [], [], 0, 0
 
         def row() -> pa.RecordBatch:
             offsets = np.cumsum([0, *map(len, frames)]).tolist()
@@ -89,14 +90,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                     if id_bytes == 2:
                         raw = np.frombuffer(raw, "<u4").astype("<u2").tobytes()
                     frame = compressor.compress(raw)
-                    if frames and size + len(frame) > SEGMENT_BYTES:
+                    if frames and (size + len(frame) > SEGMENT_BYTES or held + len(raw) > IDS_BYTES):
                         yield row()
                         segment, before = segment + 1, start
-                        ids, counts, frames, size = [], [], [], 0
+                        ids, counts, frames, size, held = [], [], [], 0, 0
                     ids.append(doc)
                     counts.append(len(raw) // id_bytes)
                     frames.append(frame)
                     size += len(frame)
+                    held += len(raw)
                     start += counts[-1]
         if frames:
             yield row()
