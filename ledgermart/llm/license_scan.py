@@ -50,10 +50,15 @@ FAMILIES = {
     "cc-by-sa": "cc-by-sa", "cc-by-": "cc-by",
 }
 
+# Identifiers without a version or a hyphen; other plain words name no licence.
+PLAIN_IDENTIFIERS = frozenset("mit isc zlib unlicense wtfpl beerware curl ncsa postgresql ruby vim x11 "
+                              "openssl icu ftl json libpng ijg hpnd php python artistic".split())
+_VERSIONED = re.compile(r"[a-z][a-z0-9.]*(-[a-z0-9.]+)*-v?[0-9][a-z0-9.]*(-[a-z0-9.]+)*")
+
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256))
-_TAG_LINE = re.compile(r"SPDX[-\s]*License[-\s]*Identifier\s*:?[ \t]*([^\n]*)", re.IGNORECASE)
+_TAG_LINE = re.compile(r"SPDX[-\s]*License[-\s]*Identifier\s*:[ \t]*([^\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
@@ -63,6 +68,14 @@ def licence_family(identifier: str) -> str:
     return next((label for start, label in FAMILIES.items() if name.startswith(start)), name)
 
 
+def is_identifier(token: str) -> bool:
+    """Whether a word behind a tag names a licence: one of a known family, a versioned
+    name such as EPL-2.0, a licence of the project's own, or a listed plain name."""
+    name = token.lower().rstrip("+.")
+    return (licence_family(name) in REUSE or name in PLAIN_IDENTIFIERS
+            or name.startswith("licenseref-") or _VERSIONED.fullmatch(name) is not None)
+
+
 def to_postfix(expression: str) -> list[str]:
     """The longest well-formed start of a licence expression in postfix order:
     `with` binds tightest, then `and`, then `or`. Text after it is not part of
@@ -145,7 +158,8 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             base.add(label)
     if tagged:
         for match in _TAG_LINE.finditer(text):
-            if postfix := to_postfix(match[1]):
+            postfix = to_postfix(match[1])
+            if postfix and is_identifier(postfix[0]):
                 names, free = evaluate(postfix)
                 labels |= names
                 reuse.append(free)

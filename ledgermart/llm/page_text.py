@@ -34,6 +34,10 @@ CLUTTER = frozenset("ad ads advert adverts advertisement advertising banner brea
                     "navbar navigation newsletter notice overlay pagination popup promo promotion "
                     "recommended related reply replies respond share sharing sidebar signup "
                     "social sponsor sponsored subscribe toolbar widget".split())
+# Words that say how an element is laid out, not what it holds.
+LAYOUT = frozenset("area bar block body bottom box btn button buttons col column container content "
+                   "group holder icons inner item items left link links list main outer panel right "
+                   "row section slot top unit wrap wrapper articles posts stories thread form".split())
 # An opening tag ends these elements if they are still open.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -46,10 +50,11 @@ _SPLIT = re.compile(r"[^a-z]+")
 
 class Node:
     __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags",
-                 "density", "density_sum", "plain", "hidden")
+                 "density", "density_sum", "plain", "hidden", "doubtful")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.doubtful = False  # inside an article, and only part of its name speaks against it
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.hidden = False
@@ -78,6 +83,8 @@ class _Reader(HTMLParser):
                 self.here.parts.append(Node(tag, self.here))
             return
         node = Node(tag, self.here, tag in DROPPED or self._is_clutter(tag, attrs))
+        node.doubtful = (node.dropped and tag not in DROPPED and tag != "header"
+                         and self._in_article() and not _named_clutter(attrs))
         self.here.parts.append(node)
         self.nodes.append(node)
         self.here = node
@@ -86,10 +93,7 @@ class _Reader(HTMLParser):
         if tag in ("article", "main"):
             return False
         if tag == "header":  # a page's header, not the headline of an article
-            node = self.here
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            return node is None
+            return not self._in_article()
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 if not CLUTTER.isdisjoint(_SPLIT.split(value.lower())):
@@ -98,6 +102,12 @@ class _Reader(HTMLParser):
                 return True
         return False
 
+    def _in_article(self) -> bool:
+        node = self.here
+        while node is not None and node.tag not in ("article", "main"):
+            node = node.parent
+        return node is not None
+
     def _close(self, tags: tuple[str, ...]) -> None:
         node = self.here
         while node is not self.root and node.tag not in SCOPES.difference(tags):
@@ -120,6 +130,32 @@ class _Reader(HTMLParser):
         self.here.parts.append(data)
 
 
+def _named_clutter(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether the element is hidden, or one of its names has no word but those of clutter
+    and of layout: `related-posts`, not `related-work`."""
+    for name, value in attrs:
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            return True
+        if name in ("class", "id", "role") and value:
+            for one in value.lower().split():
+                words = set(_SPLIT.split(one)) - {""}
+                if words & CLUTTER and words <= CLUTTER | LAYOUT:
+                    return True
+    return False
+
+
+def _keep_doubtful(nodes: list[Node]) -> None:
+    """Keep doubtful elements unless links make up half of their text or more."""
+    text: dict[Node, tuple[int, int]] = {}  # characters in all, and in links
+    for node in reversed(nodes):  # children come after parents
+        parts = [(len(p.strip()), 0) if isinstance(p, str) else text.get(p, (0, 0)) for p in node.parts]
+        total = 0 if node.tag in DROPPED else sum(p[0] for p in parts)
+        linked = total if node.tag == "a" else min(total, sum(p[1] for p in parts))
+        text[node] = total, linked
+        if node.doubtful and 2 * linked < total:
+            node.dropped = False
+
+
 def _shown(top: Node) -> int:
     """Characters outside links below top, without dropped elements."""
     total, stack = 0, [top]
@@ -231,6 +267,8 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    if any(n.doubtful for n in reader.nodes):
+        _keep_doubtful(reader.nodes)
     if any(n.dropped for n in reader.nodes):
         _keep_wrappers(reader.root, reader.nodes)
     _measure(reader.root, reader.nodes)

@@ -182,6 +182,11 @@ def test_licences(spark):
     assert tuple(got[1])[1:7] == (8, 2, 0, 4, "mit", "mit")
     assert tuple(got[2])[1:] == (0, 0, None, None, "", "", 0.0)
     assert (got[3].base_labels, got[3].labels) == ("cc-by-nc", "apache-2,cc-by-nc,gpl,mit")
+    for line, labels in (("See the SPDX License Identifier list", ""), ("SPDX-License-Identifier: see below", ""),
+                         ("SPDX-License-Identifier: EPL-2.0 */", "epl-2.0"), ("spdx-license-identifier:Zlib", "zlib"),
+                         ("// SPDX-License-Identifier: LicenseRef-Own OR MIT", "licenseref-own,mit")):
+        found = license_scan.scan_text(line, license_scan._automaton(license_scan.BASE_PHRASES))
+        assert found[5] == labels, line
     assert license_scan.to_postfix("a OR b AND c WITH d") == ["a", "b", "c", "d", "with", "and", "or"]
     assert license_scan.evaluate(license_scan.to_postfix("(MIT AND")) == ({"mit"}, 1.0)
 
@@ -254,3 +259,29 @@ def test_page_text_inside_elements_that_look_like_clutter():
                  f"<article>{story}</article>{comments}",
                  f"<main>{story}{comments}</main>"):
         assert page_text.main_text(page) == want, page
+
+
+@pytest.mark.parametrize("names, stays", [
+    ("id='related-work'", True), ("class='section social-history'", True), ("class='notice-of-appeal'", True),
+    ("class='related-posts'", False), ("class='share-bar'", False), ("id='comments'", False),
+    ("class='box ad-slot'", False), ("class='social-history' hidden", False)])
+def test_sections_of_articles_go_only_if_their_whole_name_is_clutter(names, stays):
+    story = "<p>A first long paragraph of the story, with a few more words in it.</p>"
+    part = "Others have looked at this before, and came to the same end."
+    text = page_text.main_text(f"<body><article>{story}<section {names}><p>{part}</p></section>{story}</article></body>")
+    assert (part in text) == stays and text.count("first long paragraph") == 2
+    links = "<a href='/1'>Another story</a> <a href='/2'>And one more</a>"
+    text = page_text.main_text(f"<article>{story}<div {names}>{links}</div>{story}</article>")
+    assert "Another" not in text
+
+
+def test_token_store_splits_crowds_of_copies(spark, tmp_path, monkeypatch):
+    """Copies compress to almost nothing; what one segment unpacks to is bounded all the same."""
+    monkeypatch.setattr(token_store, "IDS_BYTES", 4000)
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('one line for all ', 50) as text").coalesce(1)
+    path = str(tmp_path / "copies")
+    token_store.write_token_store(docs, path, _tokenizer("word_bpe_49k.json"), end_id=1)
+    segments = spark.read.parquet(f"{path}/segments").collect()
+    assert all(2 * sum(s.n_tokens) <= 4000 for s in segments)
+    rows = token_store.read_token_store(spark, path).orderBy("doc_id").collect()
+    assert [r.start for r in rows] == [r.doc_id * 201 for r in rows] and len(rows) == 300
