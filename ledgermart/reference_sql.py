@@ -412,6 +412,18 @@ LATE_POSTINGS = (
     "FROM operations WHERE DateOp IS NOT NULL GROUP BY DateOp")
 
 
+PAYMENT_BURSTS = """
+SELECT AccountDb, min(LoadedAt) AS started, max(LoadedAt) AS ended, count(*) AS postings,
+       count(DISTINCT AccountCR) AS payees
+FROM (SELECT *, sum(begins) OVER (PARTITION BY AccountDb ORDER BY LoadedAt) AS series
+      FROM (SELECT AccountDb, AccountCR, LoadedAt,
+                   CASE WHEN LoadedAt - lag(LoadedAt) OVER (PARTITION BY AccountDb ORDER BY LoadedAt)
+                             < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS begins
+            FROM operations WHERE AccountDb IS NOT NULL))
+GROUP BY AccountDb, series HAVING count(*) >= 5
+"""
+
+
 def _dimension(table: str, key: str, columns: str) -> str:
     return (f"SELECT {columns} FROM (SELECT DISTINCT {columns} FROM {table} WHERE {key} IS NOT "
             f"NULL) d WHERE {key} IN (SELECT {key} FROM (SELECT DISTINCT {columns} FROM {table} "
