@@ -21,7 +21,7 @@ from ledgermart.operators import text
 from ledgermart.operators.graph import connected_components, short_cycles
 from ledgermart.operators.ordering import number_rows
 from ledgermart.plans import account_activity, client_review, mart_history, marts, payment_network, reports
-from ledgermart.plans.build import build_marts
+from ledgermart.plans.build import build_mart, build_marts
 from ledgermart.session import scratch_path
 from ledgermart.sources.marts import read_mart
 from ledgermart.sources.tables import LedgerTables
@@ -192,22 +192,24 @@ def _stored_marts(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return build_marts(spark, _tables(spark, tables_dir), scratch_path(spark, "marts"), PARAMS)
 
 
+def _stored_mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    folder = build_mart(spark, _tables(spark, tables_dir), name, scratch_path(spark, "mart"), PARAMS)
+    return read_mart(spark, folder, schemas.MARTS[name])
+
+
 def mart_corporate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds and stores the marts, then reads the payments mart back."""
-    folders = _stored_marts(spark, tables_dir)
-    return read_mart(spark, folders["corporate_payments"], schemas.CORPORATE_PAYMENTS)
+    """Builds and stores the payments mart, then reads it back."""
+    return _stored_mart(spark, tables_dir, "corporate_payments")
 
 
 def mart_corporate_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds and stores the marts, then reads the account mart back."""
-    folders = _stored_marts(spark, tables_dir)
-    return read_mart(spark, folders["corporate_account"], schemas.CORPORATE_ACCOUNT)
+    """Builds and stores the account mart, then reads it back."""
+    return _stored_mart(spark, tables_dir, "corporate_account")
 
 
 def mart_corporate_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds and stores the marts, then reads the client mart back."""
-    folders = _stored_marts(spark, tables_dir)
-    return read_mart(spark, folders["corporate_info"], schemas.CORPORATE_INFO)
+    """Builds and stores the client mart, then reads it back."""
+    return _stored_mart(spark, tables_dir, "corporate_info")
 
 
 def corporate_payments_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,8 +255,7 @@ def enrich_client_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client mart in published order, numbered without a single-task sort."""
-    folders = _stored_marts(spark, tables_dir)
-    info = read_mart(spark, folders["corporate_info"], schemas.CORPORATE_INFO)
+    info = _stored_mart(spark, tables_dir, "corporate_info")
     order = [F.col(c).asc_nulls_first() for c in
              ("ClientId", "CutoffDt", "ClientName", "Type", "Form", "RegisterDate")]
     numbered = number_rows(info, order)

@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermart import schemas
@@ -84,3 +85,15 @@ def test_dimension_merge_sets_conflicts_aside_and_is_idempotent(spark, tmp_path)
     assert {tuple(r) for r in second.collect()} == want
     conflicts = spark.read.parquet(f"{base}/conflicts")
     assert conflicts.where(F.col("AccountId") == 2).count() == 2
+
+
+def test_an_unfinished_mart_is_refused(spark, tmp_path):
+    """A folder with days but without the commit's marker is what a stopped build leaves."""
+    target = str(tmp_path / "unfinished")
+    day = datetime.date(2020, 1, 1)
+    rows = spark.createDataFrame([(1, "a", "b", "c", None, 1.0, day)], schemas.CORPORATE_INFO)
+    (rows.write.partitionBy("CutoffDt")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target))
+    with pytest.raises(RuntimeError):
+        read_mart(spark, target, schemas.CORPORATE_INFO)
+    assert read_mart(spark, target, schemas.CORPORATE_INFO, require_complete=False).count() == 1
