@@ -143,7 +143,7 @@ def payments_batch_writer(clients: DataFrame, accounts: DataFrame, rates: DataFr
         totals, _ = stored_totals(spark, targets, contributions.schema, days, batch_id + 1)
         payments = payments_from_totals(totals, owners)
         write_mart(payments, targets.payments, only_present_days=True)
-        write_mart(turnover_rows(read_mart(spark, targets.payments, schemas.CORPORATE_PAYMENTS)
+        write_mart(turnover_rows(_payments_mart(spark, targets)
                                  .join(days, "CutoffDt", "left_semi")),
                    targets.turnover, only_present_days=True)
 
@@ -165,8 +165,13 @@ def start_payments_stream(postings: DataFrame, clients: DataFrame, accounts: Dat
     return writer.start()
 
 
+def _payments_mart(spark: SparkSession, targets: StreamTargets) -> DataFrame:
+    """A stream replaces single days, which leaves no marker for the mart as a whole."""
+    return read_mart(spark, targets.payments, schemas.CORPORATE_PAYMENTS, require_complete=False)
+
+
 def read_stream_payments(spark: SparkSession, targets: StreamTargets) -> DataFrame:
-    return read_mart(spark, targets.payments, schemas.CORPORATE_PAYMENTS)
+    return _payments_mart(spark, targets)
 
 
 def read_stream_turnover(spark: SparkSession, targets: StreamTargets) -> DataFrame:
