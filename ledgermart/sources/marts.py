@@ -61,7 +61,8 @@ def read_mart(spark: SparkSession, path: str, schema: T.StructType,
               require_complete: bool = True) -> DataFrame:
     """Read a mart with its declared schema; CutoffDt comes from directory
     names and is placed last. A mart without days reads as zero rows. One whose last
-    write was stopped before its commit is refused, unless require_complete is false."""
+    full write was stopped before its commit is refused, unless require_complete is false.
+    Writes of single days neither set nor clear the marker this relies on."""
     if require_complete and not is_complete(spark, path):
         raise RuntimeError(f"mart at {path} has no committed write")
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
