@@ -20,7 +20,8 @@ from ledgermart.operators import rates as rt
 from ledgermart.operators import text
 from ledgermart.operators.graph import connected_components, short_cycles
 from ledgermart.operators.ordering import number_rows
-from ledgermart.plans import account_activity, client_review, mart_history, marts, payment_network, reports
+from ledgermart.plans import (
+    account_activity, bookkeeping, client_review, mart_history, marts, payment_network, reports)
 from ledgermart.plans.build import build_mart, build_marts
 from ledgermart.session import scratch_path
 from ledgermart.sources.marts import read_mart
@@ -498,6 +499,25 @@ def repair_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _double(account_activity.repaired_postings(ops), "new_amount")
 
 
+# --- bookkeeping ----------------------------------------------------------------------
+
+def monthly_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening balance, debits, credits and closing balance per month, currency and balance account."""
+    t = _tables(spark, tables_dir)
+    return _double(bookkeeping.monthly_trial_balance(t.operations, t.accounts), "opening", "debit", "credit", "closing")
+
+
+def revalue_currency_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's foreign-currency positions at the closing rate, with gain or loss."""
+    t = _tables(spark, tables_dir)
+    return _double(bookkeeping.currency_positions(t.operations, t.rates), "position", "booked", "revalued", "gain")
+
+
+def payments_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per invoice named in the comment."""
+    return _double(bookkeeping.payments_by_invoice(_tables(spark, tables_dir).operations), "paid")
+
+
 # --- payment network, history and client review -------------------------------------
 
 def trace_money_onward(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -548,7 +548,60 @@ SELECT AccountDb, AccountCR, DateOp, Amount, Currency, Comment, LoadedAt,
 FROM read WHERE (parsed IS NULL AND repaired IS NOT NULL) OR new_currency <> Currency
 """
 
+_BLANKS = r"[\s\x0B\x85\p{Z}]"
+MONTHLY_TRIAL_BALANCE = f"""
+WITH account_dim AS ({MERGE_ACCOUNT_DIMENSION}),
+numbers AS (SELECT AccountId, NULLIF(left(regexp_replace(AccountNum, '{_BLANKS}', '', 'g'), 5), '') AS balance_account
+            FROM account_dim),
+counted AS (SELECT *, {_parse('Amount', 2)} AS parsed, CAST(date_trunc('month', DateOp) AS DATE) AS month
+            FROM operations WHERE DateOp IS NOT NULL),
+sides AS (SELECT month, Currency, AccountDb AS AccountId, parsed AS debit, 0 AS credit FROM counted WHERE parsed IS NOT NULL
+          UNION ALL SELECT month, Currency, AccountCR, 0, parsed FROM counted WHERE parsed IS NOT NULL),
+months AS (SELECT month, Currency, balance_account, sum(debit) AS debit, sum(credit) AS credit
+           FROM sides LEFT JOIN numbers USING (AccountId) GROUP BY ALL)
+SELECT m.month, m.Currency, m.balance_account, CAST(COALESCE(sum(e.credit - e.debit), 0) AS DOUBLE) AS opening,
+       CAST(m.debit AS DOUBLE) AS debit, CAST(m.credit AS DOUBLE) AS credit,
+       CAST(COALESCE(sum(e.credit - e.debit), 0) + m.credit - m.debit AS DOUBLE) AS closing
+FROM months m LEFT JOIN months e ON e.month < m.month AND e.Currency IS NOT DISTINCT FROM m.Currency
+     AND e.balance_account IS NOT DISTINCT FROM m.balance_account
+GROUP BY m.month, m.Currency, m.balance_account, m.debit, m.credit
+"""
+
+REVALUE_CURRENCY_POSITIONS = f"""
+WITH daily AS (SELECT Currency, RateDate, max(rate) AS rate FROM (SELECT *, {_parse('Rate', 6)} AS rate FROM
+               (SELECT Currency, RateDate, Rate FROM currency_rates)) t(Currency, RateDate, text, rate)
+               WHERE rate IS NOT NULL AND RateDate IS NOT NULL GROUP BY ALL),
+due AS (SELECT *, {_parse('Amount', 2)} AS parsed FROM operations WHERE DateOp <= DATE '2020-03-31' AND Currency <> 'RUB'),
+priced AS (SELECT d.AccountDb, d.AccountCR, d.Currency, d.parsed, d.parsed * r.rate AS value
+           FROM due d ASOF JOIN daily r ON d.Currency = r.Currency AND d.DateOp >= r.RateDate WHERE d.parsed IS NOT NULL),
+moves AS (SELECT AccountCR AS AccountId, Currency, parsed, value FROM priced
+          UNION ALL SELECT AccountDb, Currency, -parsed, -value FROM priced),
+positions AS (SELECT AccountId, Currency, sum(parsed) AS position, sum(value) AS booked FROM moves
+              WHERE AccountId IS NOT NULL GROUP BY ALL),
+closing AS (SELECT Currency, arg_max(rate, RateDate) AS rate FROM daily WHERE RateDate <= DATE '2020-03-31' GROUP BY Currency)
+SELECT AccountId, Currency, CAST(position AS DOUBLE) AS position, CAST(booked AS DOUBLE) AS booked,
+       CAST(CAST(position AS DECIMAL(20,2)) * rate AS DOUBLE) AS revalued,
+       CAST(CAST(position AS DECIMAL(20,2)) * rate - booked AS DOUBLE) AS gain
+FROM positions JOIN closing USING (Currency)
+"""
+
+_INVOICE = (r"(?i)(?:^|[^\p{L}\p{M}])[сc]ч(?:[еe]\x{308}?|[ёë])[тt][уy]_№_([0-9]+)_[оo][тt]_"
+            r"([0-9]{2}\.[0-9]{2}\.[0-9]{4})").replace("_", f"{_BLANKS}*")
+PAYMENTS_BY_INVOICE = f"""
+WITH kept AS (SELECT *, {_parse('Amount', 2)} AS parsed FROM operations WHERE AccountDb IS NOT NULL AND AccountCR IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY AccountDb, AccountCR, DateOp, Amount, Currency, Comment ORDER BY LoadedAt) = 1),
+places AS (SELECT *, regexp_extract_all(Comment, '{_INVOICE}', 1) AS numbers,
+                  regexp_extract_all(Comment, '{_INVOICE}', 2) AS days FROM kept),
+valid AS (SELECT *, list_position([try_strptime(d, '%d.%m.%Y') IS NOT NULL for d in days], true) AS first FROM places)
+SELECT AccountDb, AccountCR, numbers[first] AS invoice, CAST(strptime(days[first], '%d.%m.%Y') AS DATE) AS invoice_date, Currency,
+       count(*) AS payments, min(DateOp) AS first_paid, max(DateOp) AS last_paid, CAST(sum(parsed) AS DOUBLE) AS paid
+FROM valid WHERE first > 0 GROUP BY ALL
+"""
+
 BY_QUERY = {
+    "monthly_trial_balance": MONTHLY_TRIAL_BALANCE,
+    "revalue_currency_positions": REVALUE_CURRENCY_POSITIONS,
+    "payments_by_invoice": PAYMENTS_BY_INVOICE,
     "account_statements": ACCOUNT_STATEMENTS,
     "account_dormancy": ACCOUNT_DORMANCY,
     "rate_gaps": RATE_GAPS,
