@@ -13,10 +13,11 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.tasks import map_texts
+from ledgermart.llm.tasks import map_texts, stored
 from ledgermart.llm.words import LOWER, NOT_ALPHANUMERIC, find_words, text_buffer, window_hashes
 
 SEED_WORDS = 4
@@ -80,20 +81,30 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, size: int, run: int) -> tuple
     return size - int(item_free.sum()), tiles
 
 
-def _blocks(benchmark: DataFrame, block_words: int):
-    """The benchmark's items as word hashes, in blocks of bounded size. Items are
-    read one at a time."""
+def _hashed(benchmark: DataFrame) -> DataFrame:
+    """item_id and words, the hashes of its words, of each distinct item with words."""
+    def hash_items(part: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = text_buffer(part.column("text"))
+        words = find_words(LOWER[data], offsets, NOT_ALPHANUMERIC)
+        return pa.RecordBatch.from_arrays(
+            [part.column("item_id"),
+             pa.array([x.tobytes() for x in np.split(words.hashes, words.first[1:-1])], pa.binary())],
+            ["item_id", "words"])
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    return map_texts(items, hash_items, "item_id long, words binary").where(F.length("words") > 0)
+
+
+def _blocks(items: DataFrame, block_words: int):
+    """Items as word hashes, in blocks of bounded size; only one is in memory at a time."""
     block, words = [], 0
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    for item, text in rows.orderBy("item_id", "text").toLocalIterator():
-        data, offsets = text_buffer(pa.array([text]))
-        hashes = find_words(LOWER[data], offsets, NOT_ALPHANUMERIC).hashes
-        if block and words + len(hashes) > block_words:
+    for item, hashes in items.toLocalIterator():
+        many = len(hashes) // 8
+        if block and words + many > block_words:
             yield block
             block, words = [], 0
-        if len(hashes):
-            block.append((item, hashes))
-            words += len(hashes)
+        block.append((item, np.frombuffer(bytes(hashes), np.uint64)))
+        words += many
     yield block
 
 
@@ -104,20 +115,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_coverage:
     tiles of seed_words or more: doc_id, item_id, covered_words, n_tiles, coverage.
 
     Words are compared without case and punctuation. Every whole text is compared
-    with every item; the benchmark goes to the tasks in blocks of block_words, with
-    one pass over docs for each, so its size is not limited. Items shorter than
+    with every item; the benchmark is hashed in tasks and goes to all of them in blocks of
+    block_words, with one pass over docs for each, whose result is stored before the next
+    begins. So neither the benchmark's size nor the number of blocks adds to what the
+    driver holds. Items shorter than
     seed_words match only as a whole. Null or empty texts and items match nothing;
     repeated docs each get their rows, repeated items count once."""
-    found = [_pass(docs, Benchmark(block, seed_words), min_coverage, seed_words)
-             for block in _blocks(benchmark, block_words)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
+    items = stored(_hashed(benchmark), "benchmark-words")
+    out = None
+    for block in _blocks(items, block_words):
+        sent = docs.sparkSession.sparkContext.broadcast(Benchmark(block, seed_words))
+        found = stored(_pass(docs, sent, min_coverage, seed_words), "benchmark-passages", sent)
+        out = found if out is None else out.unionByName(found)
     return out
 
 
-def _pass(docs: DataFrame, items: Benchmark, min_coverage: float, seed_words: int) -> DataFrame:
+def _pass(docs: DataFrame, sent: Broadcast, min_coverage: float, seed_words: int) -> DataFrame:
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        items = sent.value
         data, offsets = text_buffer(batch.column("text"))
         words = find_words(LOWER[data], offsets, NOT_ALPHANUMERIC)
         rows = []

@@ -204,6 +204,43 @@ def test_benchmark_passages(spark):
         assert sorted((r.doc_id, r.item_id, r.n_tiles) for r in got) == [(1, 7, 1), (2, 7, 2), (5, 10, 1)]
 
 
+def _tiled(text, item, run):
+    """(covered words, tiles) by looking for the longest free match again and again."""
+    text_free, item_free, tiles = [True] * len(text), [True] * len(item), 0
+    while True:
+        best = (run - 1, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while (a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n]
+                       and text_free[a + n] and item_free[b + n]):
+                    n += 1
+                if n > best[0]:
+                    best = (n, a, b)
+        n, a, b = best
+        if n < run:
+            return item_free.count(False), tiles
+        text_free[a:a + n], item_free[b:b + n], tiles = [False] * n, [False] * n, tiles + 1
+
+
+def test_tiles_equal_a_search_for_the_longest_match(spark):
+    rng = random.Random(11)
+    made = lambda longest: [rng.choice("abc") for _ in range(rng.randint(4, longest))]
+    texts, items = {i: made(50) for i in range(12)}, {i: made(25) for i in range(8)}
+    got = {(r.doc_id, r.item_id): (r.covered_words, r.n_tiles) for r in decontamination.find_benchmark_passages(
+        spark.createDataFrame([(i, " ".join(w), None, "") for i, w in texts.items()], SCHEMA),
+        spark.createDataFrame([(i, ", ".join(w)) for i, w in items.items()] * 2, "item_id long, text string"),
+        min_coverage=0.01, block_words=60).collect()}
+    want = {(i, j): _tiled(t, w, 4) for i, t in texts.items() for j, w in items.items()}
+    assert got == {pair: found for pair, found in want.items() if found[1]}
+
+
+def test_no_benchmark_items_match_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", None, ""), (2, None, None, "")], SCHEMA)
+    none = spark.createDataFrame([(1, None), (2, " ")], "item_id long, text string")
+    assert decontamination.find_benchmark_passages(docs, none).count() == 0
+
+
 def test_quality_model_learns(spark):
     rng = random.Random(4)
     rows, labels = [], []
