@@ -3,13 +3,14 @@ and late postings per day, and removal of re-delivered postings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart.functions.parsing import parse_amount
 from ledgermart.operators.quality import LEDGER_COLUMNS, any_null, ledger_null_columns
+from ledgermart.operators.sizing import broadcast_if_bounded
 from ledgermart.schemas import OPERATIONS_LOADED
 from ledgermart.session import ensure_checkpoint_dir
 from ledgermart.sources.marts import path_exists
@@ -156,47 +157,75 @@ def days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(known | F.col("DateOp").isNull() if None in days else known)
 
 
+def _digest() -> Column:
+    return F.xxhash64(*LEDGER_COLUMNS, *[F.col(c).isNull() for c in LEDGER_COLUMNS])
+
+
+def _first_loaded(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The batch's rows with the first LoadedAt of their alike group, stored ones included,
+    and whether the group is new (_new)."""
+    first = _keyed(batch.groupBy(*LEDGER_COLUMNS).agg(F.min("LoadedAt").alias("first_loaded")), "_b_")
+    if stored is None:
+        first = first.withColumn("_new", F.lit(True))
+    else:
+        stored = _keyed(stored.groupBy(*LEDGER_COLUMNS).agg(F.min("first_loaded").alias("stored_first")), "_s_")
+        cond = [first[f"_b_{c}"].eqNullSafe(stored[f"_s_{c}"]) for c in LEDGER_COLUMNS]
+        first = first.join(stored, cond, "left").select(
+            *[f"_b_{c}" for c in LEDGER_COLUMNS], F.least("stored_first", "first_loaded").alias("first_loaded"),
+            F.col("stored_first").isNull().alias("_new"))
+    return batch.join(first, _same_posting(batch, first, "_b_"), "inner").select(
+        *LEDGER_COLUMNS, "LoadedAt", "first_loaded", "_new")
+
+
+def doubtful_digests(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Digests (_digest) that batch has with more than one LoadedAt, or that are stored
+    too. Only rows with one of these can be re-deliveries."""
+    spans = batch.groupBy("_digest").agg((F.min("LoadedAt") < F.max("LoadedAt")).alias("_doubtful"))
+    found = spans.where("_doubtful").select("_digest")
+    if stored is not None:
+        found = found.union(spans.select("_digest").join(stored.select("_digest"), "_digest", "left_semi"))
+    return found.distinct()
+
+
 def redelivery_batch_writer(target: str):
     """foreachBatch function: split a batch into kept rows and re-deliveries.
 
     The first LoadedAt of every alike group seen so far is kept in a key
     table partitioned by DateOp (alike rows share DateOp), so a batch reads
     only the days it touches. Outputs are written per batch id, so a replay
-    rewrites the same files."""
+    rewrites the same files.
+
+    Few rows can be re-deliveries: those whose digest has an earlier LoadedAt too, or is
+    stored. Digests alone are shuffled to find them, and only these rows are then compared
+    by their columns; all others are kept as they come."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
         if batch.isEmpty():
             return
         keys_path = f"{target}/first_loaded"
-        first = _keyed(batch.groupBy(*LEDGER_COLUMNS)
-                       .agg(F.min("LoadedAt").alias("batch_first")), "_b_")
+        batch = batch.withColumn("_digest", _digest())
+        stored = None
         if path_exists(spark, keys_path):
             stored = days_of(spark.read.schema(_FIRST_LOADED).parquet(keys_path), batch).where(
-                F.col("batch_id") < batch_id)
-            stored = _keyed(stored.groupBy(*LEDGER_COLUMNS)
-                            .agg(F.min("first_loaded").alias("stored_first")), "_s_")
-            cond = [first[f"_b_{c}"].eqNullSafe(stored[f"_s_{c}"]) for c in LEDGER_COLUMNS]
-            first = (first.join(stored, cond, "left")
-                     .withColumn("first_loaded", F.least("stored_first", "batch_first"))
-                     .withColumn("_new", F.col("stored_first").isNull())
-                     .select(*[f"_b_{c}" for c in LEDGER_COLUMNS], "first_loaded", "_new"))
-        else:
-            first = first.withColumn("first_loaded", F.col("batch_first")).withColumn(
-                "_new", F.lit(True)).drop("batch_first")
-        tagged = batch.join(first, _same_posting(batch, first, "_b_"), "inner").select(
-            *LEDGER_COLUMNS, "LoadedAt", "first_loaded", "_new")
-        tagged = tagged.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-        def put(df: DataFrame, name: str, *partitions: str) -> None:
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", *partitions).parquet(f"{target}/{name}"))
+                F.col("batch_id") < batch_id).withColumn("_digest", _digest())
+        doubtful = broadcast_if_bounded(doubtful_digests(batch, stored).checkpoint(eager=True))
+        if stored is not None:
+            stored = stored.join(doubtful, "_digest", "left_semi")
+        tagged = _first_loaded(batch.join(doubtful, "_digest", "left_semi"), stored).checkpoint(eager=True)
+        plain = batch.join(doubtful, "_digest", "left_anti").select(*LEDGER_COLUMNS, "LoadedAt")
+
+        def put(df: DataFrame, name: str) -> None:
+            (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{target}/{name}"))
 
         put(tagged.where(F.col("LoadedAt") > F.col("first_loaded")).drop("_new"), "redelivered")
-        put(tagged.where(F.col("LoadedAt") == F.col("first_loaded"))
-            .drop("first_loaded", "_new"), "clean")
-        new_keys = (tagged.where(F.col("_new")).select(*LEDGER_COLUMNS, "first_loaded", "batch_id")
-                    .dropDuplicates(list(LEDGER_COLUMNS)))
+        put(plain.unionByName(tagged.where(F.col("LoadedAt") == F.col("first_loaded"))
+                              .drop("first_loaded", "_new")), "clean")
+        new_keys = (plain.withColumnRenamed("LoadedAt", "first_loaded")
+                    .unionByName(tagged.where("_new").select(*LEDGER_COLUMNS, "first_loaded").distinct())
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
         # Append-only: a replayed batch adds the same keys again under its own
         # batch id, which the `batch_id <` filter and min() above ignore.
         (new_keys.hint("rebalance", "DateOp").write.mode("append")

@@ -155,3 +155,13 @@ def test_redelivery_filter_finds_nothing_in_its_own_output(spark, tmp_path):
     plan = monitoring.days_of(stored, spark.createDataFrame(rows, schemas.OPERATIONS_LOADED))
     text = plan._jdf.queryExecution().toString()
     assert "PartitionFilters: [" in text and "DateOp" in text.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_only_postings_that_may_be_redeliveries_are_compared(spark):
+    # made-up digests for the test: 1 twice in one file, 2 in two files, 3 delivered before
+    at = [datetime.datetime(2020, 1, day, 6) for day in (11, 12)]
+    batch = spark.createDataFrame([(1, at[0]), (1, at[0]), (2, at[0]), (2, at[1]), (3, at[0]), (4, at[1])],
+                                  "_digest long, LoadedAt timestamp")
+    stored = spark.createDataFrame([(3,), (9,)], "_digest long")
+    assert {r[0] for r in monitoring.doubtful_digests(batch, stored).collect()} == {2, 3}
+    assert {r[0] for r in monitoring.doubtful_digests(batch, None).collect()} == {2}
