@@ -45,6 +45,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 
+def open_pairs(oriented: DataFrame) -> DataFrame:
+    """Pairs of edges from one vertex u to v < w through which money could go round as
+    u, v, w (by_v) or as u, w, v (by_w), were it paid between v and w.
+
+    `oriented` has an edge's ends lo and hi, and whether lo pays hi (out) and hi pays lo (back)."""
+    first = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("v"), F.col("out").alias("uv"),
+                            F.col("back").alias("vu"))
+    second = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("w"), F.col("out").alias("uw"),
+                             F.col("back").alias("wu"))
+    by_v, by_w = F.col("uv") & F.col("wu"), F.col("uw") & F.col("vu")
+    return (first.join(second, "u").where((F.col("v") < F.col("w")) & (by_v | by_w))
+            .select("u", "v", "w", by_v.alias("by_v"), by_w.alias("by_w")))
+
+
 def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Directed cycles of length 2 and 3 as (a1, a2, a3, length): a1 is the
     cycle's smallest vertex, a2 and a3 follow the edges from a1; a3 is NULL
@@ -75,40 +89,26 @@ def short_cycles(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
            .groupBy("v").agg(F.count(F.lit(1)).alias("d")))
     ranked = (und.join(deg.select(F.col("v").alias("x"), F.col("d").alias("dx")), "x")
               .join(deg.select(F.col("v").alias("y"), F.col("d").alias("dy")), "y"))
-    # orient each pair from lower (degree, id) to higher
+    # orient each pair from lower (degree, id) to higher: a triangle's lowest-ranked corner
+    # has both its edges going out
     x_first = (F.col("dx") < F.col("dy")) | ((F.col("dx") == F.col("dy")) & (F.col("x") < F.col("y")))
     oriented = ranked.select(
         F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("lo"),
         F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("hi"),
+        F.when(x_first, F.col("xy")).otherwise(F.col("yx")).alias("out"),
+        F.when(x_first, F.col("yx")).otherwise(F.col("xy")).alias("back"),
         "x", "y", "xy", "yx").checkpoint(eager=True)  # feeds three join inputs
-    # a triangle's lowest-ranked corner has both its edges going out
-    first = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("v"),
-                            F.struct("x", "y", "xy", "yx").alias("e_uv"))
-    second = oriented.select(F.col("lo").alias("u"), F.col("hi").alias("w"),
-                             F.struct("x", "y", "xy", "yx").alias("e_uw"))
-    closing = oriented.select(F.col("x").alias("v"), F.col("y").alias("w"),
-                              F.struct("x", "y", "xy", "yx").alias("e_vw"))
-    triangles = first.join(second, "u").where(F.col("v") < F.col("w")).join(closing, ["v", "w"])
+    open_ones = open_pairs(oriented)
+    closing = oriented.select(F.col("x").alias("v"), F.col("y").alias("w"), F.col("xy").alias("vw"), F.col("yx").alias("wv"))
+    u, v, w = F.col("u"), F.col("v"), F.col("w")
 
-    def has(a: Column, b: Column) -> Column:
-        """Is there a directed edge a -> b, from the three edge records."""
-        conds = []
-        for rec in ("e_uv", "e_vw", "e_uw"):
-            x, y = F.col(f"{rec}.x"), F.col(f"{rec}.y")
-            conds.append(F.when((x == a) & (y == b), F.col(f"{rec}.xy"))
-                         .when((x == b) & (y == a), F.col(f"{rec}.yx")))
-        return F.coalesce(*conds, F.lit(False))
+    def cycle(a1: Column, a2: Column, a3: Column) -> Column:
+        return F.struct(a1.alias("a1"), a2.alias("a2"), a3.alias("a3"))
 
-    p = F.least("u", "v", "w")
-    r = F.greatest("u", "v", "w")
-    q = F.col("u") + F.col("v") + F.col("w") - p - r
-    tri = triangles.select(p.alias("p"), q.alias("q"), r.alias("r"), "e_uv", "e_vw", "e_uw")
-    pp, qq, rr = F.col("p"), F.col("q"), F.col("r")
-    # both directions of a triangle from one pass over the triangle join
     found = F.filter(F.array(
-        F.when(has(pp, qq) & has(qq, rr) & has(rr, pp), F.struct(qq.alias("a2"), rr.alias("a3"))),
-        F.when(has(pp, rr) & has(rr, qq) & has(qq, pp), F.struct(rr.alias("a2"), qq.alias("a3")))),
+        F.when(F.col("by_v") & F.col("vw"), F.when(u < v, cycle(u, v, w)).otherwise(cycle(v, w, u))),
+        F.when(F.col("by_w") & F.col("wv"), F.when(u < v, cycle(u, w, v)).otherwise(cycle(v, u, w)))),
         lambda c: c.isNotNull())
-    three = tri.select(pp.alias("a1"), F.explode(found).alias("_c")).select(
-        "a1", "_c.a2", "_c.a3", F.lit(3).alias("length"))
+    three = (open_ones.join(closing, ["v", "w"]).select(F.explode(found).alias("_c"))
+             .select("_c.a1", "_c.a2", "_c.a3", F.lit(3).alias("length")))
     return two.unionByName(three)

@@ -2,7 +2,7 @@
 
 import itertools
 
-from ledgermart.operators.graph import connected_components, short_cycles
+from ledgermart.operators.graph import connected_components, open_pairs, short_cycles
 
 EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 3), (5, 6), (7, 7), (8, 9), (9, 10), (10, 8),
          (8, 10), (2, 1), (11, 12), (12, 13), (13, 11), (11, 13), (13, 12), (12, 11),
@@ -59,3 +59,10 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     found = connected_components(edges).collect()
     assert len(found) == 300 and {r.component for r in found} == {1}
+
+
+def test_pairs_that_cannot_close_are_dropped_before_the_third_side_is_sought(spark):
+    # vertex 1 only pays; vertex 5 pays 6 and is paid by 7
+    edges = [(1, 2, True, False), (1, 3, True, False), (1, 4, True, False), (5, 6, True, False), (5, 7, False, True)]
+    oriented = spark.createDataFrame(edges, "lo long, hi long, out boolean, back boolean")
+    assert [tuple(r) for r in open_pairs(oriented).collect()] == [(5, 6, 7, True, False)]
