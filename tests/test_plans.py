@@ -1,6 +1,11 @@
 """Plan shape of the payments mart and invariance to the partition count."""
 
+import re
+
 from ledgermart import schemas
+from ledgermart.operators import dimensions as dim
+from ledgermart.operators import sizing
+from ledgermart.operators.measures import account_day_measures
 from ledgermart.plans import marts
 from ledgermart.sources.tables import LedgerTables
 
@@ -43,3 +48,26 @@ def test_beyond_broadcast_bound_the_mart_is_unchanged(spark, data_root):
     assert "SortMergeJoin [AccountCR" in plan or "ShuffledHashJoin [AccountCR" in plan
     assert sorted(map(tuple, small.collect()), key=repr) == sorted(
         map(tuple, unbounded.collect()), key=repr)
+
+
+def test_both_rounding_steps_share_one_shuffle_of_the_ledger(spark, data_root):
+    t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
+    physical = account_day_measures(marts.flagged_postings(t))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*CutoffDt", physical)) == 1
+
+
+def test_the_account_mart_joins_payments_once(spark, data_root):
+    t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
+    payments = marts.publish(marts.corporate_payments(t), schemas.CORPORATE_PAYMENTS).localCheckpoint()
+    plan = dim.enrich_account_client(payments, t.accounts, t.clients)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert "Join" not in plan.children().apply(0).toString()
+
+
+def test_large_inputs_are_dealt_out_in_more_partitions(spark, data_root, monkeypatch):
+    operations = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001").operations
+    size = sizing.input_bytes(operations)
+    assert size > 0 and sizing.input_bytes(spark.range(3)) == 0
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", size // 40)
+    assert sizing.deal_out(operations, "AccountDb").rdd.getNumPartitions() >= 40
