@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart import schemas
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators.measures import CREDIT, DEBIT, legs, round_money
+from ledgermart.operators.sizing import deal_out
 
 KEYS = ("AccountId", "ClientId", "CutoffDt")
 
@@ -24,8 +25,9 @@ def turnover_as_known(priced: DataFrame, accounts: DataFrame) -> DataFrame:
     known = accounts.where("AccountId is not null").select("AccountId").distinct()
     arrivals = (legs(priced, ("LoadedAt",)).groupBy(
         "AccountId", "CutoffDt", "Currency", "Rate", F.to_date("LoadedAt").alias("known_from"))
-        .agg(*[F.sum(F.when(F.col("side") == side, F.col("value"))).alias(side) for side in (DEBIT, CREDIT)])
-        .join(known, "AccountId", "left_semi"))
+        .agg(*[F.sum(F.when(F.col("side") == side, F.col("value"))).alias(side) for side in (DEBIT, CREDIT)]))
+    # one deal serves the join and all windows
+    arrivals = deal_out(arrivals, "AccountId").join(known, "AccountId", "left_semi")
     so_far = Window.partitionBy("AccountId", "CutoffDt", "Currency", "Rate").orderBy("known_from")
 
     def changed(side: str) -> Column:

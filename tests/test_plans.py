@@ -6,7 +6,7 @@ from ledgermart import schemas
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators import sizing
 from ledgermart.operators.measures import account_day_measures
-from ledgermart.plans import marts
+from ledgermart.plans import mart_history, marts
 from ledgermart.sources.tables import LedgerTables
 
 
@@ -71,3 +71,10 @@ def test_large_inputs_are_dealt_out_in_more_partitions(spark, data_root, monkeyp
     assert size > 0 and sizing.input_bytes(spark.range(3)) == 0
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", size // 40)
     assert sizing.deal_out(operations, "AccountDb").rdd.getNumPartitions() >= 40
+
+
+def test_turnover_history_of_a_large_ledger_runs_in_more_partitions(spark, data_root, monkeypatch):
+    t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(t.operations) // 40)
+    history = mart_history.turnover_as_known(marts.priced_postings(t, keep=("LoadedAt",)), t.accounts)
+    assert history.rdd.getNumPartitions() >= 40
