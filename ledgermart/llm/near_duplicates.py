@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.llm.hash_maps import hash_map, noted, slot_counts
-from ledgermart.llm.ngram_links import linked_groups, ngram_profiles, ngram_sets, set_names, still_possible
+from ledgermart.llm.ngram_links import linked_groups, ngram_profiles, ngram_sets, set_names, sort_each, still_possible
 from ledgermart.llm.tasks import map_texts, stored
 from ledgermart.session import ship_package
 
 SLOT_BITS = 19
-MEETING_BITS = 27
+MEETING_BITS = range(27, 30)  # 16 to 64 MB
 GROUP = 64
 PARTS = 16
 
@@ -38,7 +38,12 @@ def _prefixes(texts: pa.Array, n: int, percent: int, counts: np.ndarray) -> tupl
     hashes, first = ngram_sets(texts, n)
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], owner))
+    slot = hashes >> np.uint64(65 - len(counts).bit_length())
+    often = np.minimum(counts[slot.astype(np.int64)], 0xFFFFFFFF).astype(np.uint64)
+    # hashes ascend within a text, so their positions stand for them
+    order = (often << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    sort_each(order, first)
+    order = (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
     place = np.arange(len(hashes)) - first[:-1][owner]
     length = sizes + (-percent * sizes // 100) + 1  # size - ceil(percent of size) + 1
     chosen = place < length[owner]
@@ -55,15 +60,22 @@ def _spread(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 65535).astype("<u2")
 
 
-def _meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _meeting_bits(ngrams: int, percent: int) -> int:
+    """Size of the map of shared prefix n-grams. It follows their number, since a crowded map
+    lets through n-grams that only one document has."""
+    prefixes = ngrams * (100 - percent) // 100
+    return min(max((4 * prefixes).bit_length(), MEETING_BITS[0]), MEETING_BITS[-1])
+
+
+def _meetings(docs: DataFrame, n: int, percent: int, ngrams: int) -> DataFrame:
     """Prefix n-grams that more than one document has: token, doc, size, place, parts, how
-    many documents, and one of them as pivot."""
+    many documents, and one of them as pivot. `ngrams` is the size of all sets together."""
     context = docs.sparkSession.sparkContext
     counts = context.broadcast(slot_counts(
         docs, lambda part: ngram_sets(part.column("text"), n)[0], SLOT_BITS))
     shared = context.broadcast(hash_map(
         docs.select("text"), lambda part: _prefixes(part.column("text"), n, percent, counts.value)[1],
-        map_bits=MEETING_BITS))
+        map_bits=_meeting_bits(ngrams, percent)))
 
     def enter(part: pa.RecordBatch) -> pa.RecordBatch:
         text, tokens, place, hashes, first = _prefixes(part.column("text"), n, percent, counts.value)
@@ -132,7 +144,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(ngram_profiles(docs, n), "ngram-profiles")
 
-    meetings = _meetings(docs, n, percent)
+    ngrams = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    meetings = _meetings(docs, n, percent, ngrams)
     members = meetings.where(F.col("many") <= GROUP).groupBy("token").agg(
         F.collect_list(F.struct("doc", "size", "place", "parts")).alias("members"))
     pairs = stored(_pairs(members.select("members"), percent), "ngram-meeting-pairs")

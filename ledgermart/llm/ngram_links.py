@@ -36,19 +36,29 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_buffer(texts)
     words = find_words(LOWER[data], offsets, BLANKS)
     at = windows_inside(words.first, n)
-    hashes = window_hashes(words.hashes, n)[at] if len(at) else np.zeros(0, np.uint64)
-    owner = np.searchsorted(words.first, at, side="right") - 1
     sizes = np.diff(words.first)
     short = np.flatnonzero((sizes > 0) & (sizes < n))
     whole = [window_hashes(words.hashes[words.first[i]:words.first[i + 1]], sizes[i])[0] for i in short]
-    hashes = np.concatenate([hashes, np.array(whole, np.uint64)])
-    owner = np.concatenate([owner, short])
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    counts = np.where(sizes < n, np.minimum(sizes, 1), sizes - n + 1)
+    first = np.concatenate([[0], np.cumsum(counts)])
+    hashes = np.empty(first[-1], np.uint64)
+    from_short = np.repeat(sizes < n, counts)
+    hashes[from_short] = np.array(whole, np.uint64)
+    if len(at):
+        hashes[~from_short] = window_hashes(words.hashes, n)[at]
+    sort_each(hashes, first)
     new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
-    return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[first[:-1][counts > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
+
+
+def sort_each(values: np.ndarray, first: np.ndarray) -> None:
+    """Sort each text's values in place. Many short sorts take far less time than one
+    of all values by text and value."""
+    edges = first.tolist()
+    for start, end in zip(edges, edges[1:]):
+        values[start:end].sort()
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -209,8 +219,9 @@ def linked_groups(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, crowd:
     sets = _sets_of(docs, both.select(F.col("a").alias("doc")).union(both.select("b")), n)
     differences = stored(_differences(crowd, sets, percent), "pivot-differences")
     beside = _pairs_beside_pivots(differences, percent).join(pairs, ["a", "b"], "left_anti")
-    links = (_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
-             .union(differences.where("linked").select("doc", "pivot")))
+    # components read the links several times
+    links = stored(_verified(pairs, sets, percent).union(_verified(beside, sets, percent))
+                   .union(differences.where("linked").select("doc", "pivot")), "ngram-links")
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "name")
     grouped = stored(profiles.join(components, "name", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "name").alias("component")), "ngram-components")

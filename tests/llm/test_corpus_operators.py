@@ -159,6 +159,11 @@ def test_near_duplicates(docs, nothing, n, percent):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_the_map_of_shared_ngrams_grows_with_their_number():
+    small, large = (near_duplicates._meeting_bits(ngrams, 80) for ngrams in (10**6, 10**9))
+    assert small == near_duplicates.MEETING_BITS[0] < large == near_duplicates.MEETING_BITS[-1]
+
+
 def test_language_identification(spark, nothing):
     rng = random.Random(3)
     sounds = {"aa": ["tion", "the", "ing"], "bb": ["keit", "sch", "ung"]}
