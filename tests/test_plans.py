@@ -6,7 +6,7 @@ from ledgermart import schemas
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators import sizing
 from ledgermart.operators.measures import account_day_measures
-from ledgermart.plans import mart_history, marts
+from ledgermart.plans import account_activity, mart_history, marts
 from ledgermart.sources.tables import LedgerTables
 
 
@@ -73,6 +73,15 @@ def test_large_inputs_are_dealt_out_in_more_partitions(spark, data_root, monkeyp
     assert sizing.deal_out(operations, "AccountDb").rdd.getNumPartitions() >= 40
 
 
+def test_a_posting_is_shuffled_once_per_side_for_statements(spark, data_root):
+    t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
+    statements = account_activity.account_statements(t.operations, t.accounts, t.clients)
+    joins = statements._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # joins above the one that reads the postings with their comments
+    depth = next(i for i, line in enumerate(joins) if "Relation" in line and "Comment" in line)
+    assert sum("Join" in line for line in joins[:depth]) == 2
+
+
 def test_turnover_history_of_a_large_ledger_runs_in_more_partitions(spark, data_root, monkeypatch):
     t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(t.operations) // 40)
