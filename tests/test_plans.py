@@ -82,6 +82,18 @@ def test_a_posting_is_shuffled_once_per_side_for_statements(spark, data_root):
     assert sum("Join" in line for line in joins[:depth]) == 2
 
 
+def test_a_task_gets_no_more_of_a_larger_input(spark, data_root, monkeypatch):
+    operations = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001").operations
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        for tasks in (20, 60):
+            monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(operations) // tasks)
+            assert sizing.deal_out(operations, "AccountDb").rdd.getNumPartitions() in (tasks, tasks + 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", str(usual))
+
+
 def test_turnover_history_of_a_large_ledger_runs_in_more_partitions(spark, data_root, monkeypatch):
     t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(t.operations) // 40)
