@@ -30,13 +30,17 @@ def _layout(df: DataFrame, sort_key: str) -> DataFrame:
 
 
 def write_mart(df: DataFrame, path: str, sort_key: str = "AccountId",
-               only_present_days: bool = False) -> None:
+               only_present_days: bool = False, by_day: bool = False) -> None:
     """Write a mart partitioned by CutoffDt.
 
+    by_day says that df comes from another mart's files, which have a day each, so that
+    its rows need not be clustered by day again.
+
     only_present_days=False replaces all earlier content, days not rewritten
     included; True replaces only the days that occur in df."""
     mode = "dynamic" if only_present_days else "static"
-    (_layout(df, sort_key).write.mode("overwrite")
+    laid_out = df.sortWithinPartitions(PARTITION_COLUMN, sort_key) if by_day else _layout(df, sort_key)
+    (laid_out.write.mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
      .partitionBy(PARTITION_COLUMN).parquet(path))

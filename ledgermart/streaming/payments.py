@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart import schemas
+from ledgermart.functions.masks import matches_any_at_once
 from ledgermart.functions.parsing import round_money
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators.measures import (
@@ -63,12 +64,17 @@ TURNOVER_SCHEMA_FIELDS = ("AccountId", "ClientId", "CutoffDt", "TotalAmt")
 
 def batch_contributions(postings: DataFrame, current: DataFrame, individuals: DataFrame,
                         params: MartParams) -> DataFrame:
-    """Exact unrounded measure sums of a batch per (account, day, currency, rate)."""
+    """What each leg of a batch's postings adds to every measure, exact and unrounded."""
     priced = join_effective_rate(postings, None, current=current)
-    flagged = add_flags(priced, None, None, params, flags_for(MEASURES), individuals)
+    flagged = add_flags(priced, None, None, params, flags_for(MEASURES), individuals,
+                        matches=matches_any_at_once)
     rows = legs(flagged, list(flags_for(MEASURES)))
-    return rows.groupBy(*GROUP).agg(*[F.sum(contribution(m, False)).alias(m.name)
-                                      for m in MEASURES])
+    return rows.select(*GROUP, *[contribution(m, False).alias(m.name) for m in MEASURES])
+
+
+def summed(contributions: DataFrame) -> DataFrame:
+    """Measure sums per (account, day, currency, rate)."""
+    return contributions.groupBy(*GROUP).agg(*[F.sum(m.name).alias(m.name) for m in MEASURES])
 
 
 def stored_totals(spark: SparkSession, targets: StreamTargets, schema: T.StructType,
@@ -90,9 +96,8 @@ def stored_totals(spark: SparkSession, targets: StreamTargets, schema: T.StructT
 def add_to_totals(spark: SparkSession, targets: StreamTargets, contributions: DataFrame,
                   days: DataFrame, batch_id: int) -> None:
     """Write the days' totals with this batch's contributions into their other slots."""
-    earlier, slots = stored_totals(spark, targets, contributions.schema, days, batch_id)
-    totals = (earlier.unionByName(contributions).groupBy(*GROUP)
-              .agg(*[F.sum(m.name).alias(m.name) for m in MEASURES])
+    earlier, slots = stored_totals(spark, targets, summed(contributions).schema, days, batch_id)
+    totals = (summed(earlier.unionByName(contributions))
               .join(slots, "CutoffDt", "left")
               .withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0)))
               .withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -103,8 +108,9 @@ def add_to_totals(spark: SparkSession, targets: StreamTargets, contributions: Da
 
 
 def payments_from_totals(totals: DataFrame, owners: DataFrame) -> DataFrame:
-    """The payments mart of the days in totals."""
-    stage1 = totals.select(*GROUP, *[round_money(m.name).alias(m.name) for m in MEASURES])
+    """The payments mart of the days in totals. Totals are dealt out by account once, which
+    serves both the rounding and the owners."""
+    stage1 = totals.repartition("AccountId").select(*GROUP, *[round_money(m.name).alias(m.name) for m in MEASURES])
     stage2 = stage1.groupBy("AccountId", "CutoffDt").agg(
         *[round_money(F.sum(m.name)).alias(m.name) for m in MEASURES])
     return publish(stage2.join(owners, "AccountId", "inner"), schemas.CORPORATE_PAYMENTS)
@@ -140,12 +146,12 @@ def payments_batch_writer(clients: DataFrame, accounts: DataFrame, rates: DataFr
         days = broadcast_if_bounded(days, MAX_DAYS_PER_BATCH)
         contributions = batch_contributions(batch, current, individuals, params)
         add_to_totals(spark, targets, contributions, days, batch_id)
-        totals, _ = stored_totals(spark, targets, contributions.schema, days, batch_id + 1)
+        totals, _ = stored_totals(spark, targets, summed(contributions).schema, days, batch_id + 1)
         payments = payments_from_totals(totals, owners)
         write_mart(payments, targets.payments, only_present_days=True)
         write_mart(turnover_rows(_payments_mart(spark, targets)
                                  .join(days, "CutoffDt", "left_semi")),
-                   targets.turnover, only_present_days=True)
+                   targets.turnover, only_present_days=True, by_day=True)
 
     return write
 

@@ -1,11 +1,12 @@
 """Mask semantics and decimal-comma parsing on hand-picked values."""
 
 import decimal
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.functions.masks import FOOD_MASKS, VEHICLE_MASKS, is_food, is_vehicle
+from ledgermart.functions.masks import FOOD_MASKS, VEHICLE_MASKS, is_food, is_vehicle, matches_any_at_once
 from ledgermart.functions.parsing import parse_amount, parse_rate
 
 MASK_CASES = [
@@ -39,6 +40,23 @@ def test_mask_cases(spark):
     assert [(r.Comment, r.v, r.f) for r in got] == MASK_CASES
 
 
+def test_all_masks_at_once(spark):
+    df = spark.createDataFrame([(c,) for c, _, _ in MASK_CASES], "Comment string")
+
+    def search(masks):
+        return df.select("Comment", matches_any_at_once(F.col("Comment"), masks).alias("hit"))
+
+    assert [r.hit for r in search(VEHICLE_MASKS).collect()] == [v for _, v, _ in MASK_CASES]
+    assert [r.hit for r in search(FOOD_MASKS).collect()] == [f for _, _, f in MASK_CASES]
+    other = search(["%мол_ко", "%форд%", "свин%"]).collect()
+    assert {r.Comment for r in other if r.hit} == {"за автомобиль форд", "оплата за молоко", "свинина"}
+
+    def plan(masks):
+        return re.sub(r"#\d+", "", search(masks)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert len(plan(FOOD_MASKS)) == len(plan(FOOD_MASKS[:1]))
+
+
 AMOUNTS = [
     ("1234,56", "1234.56"), ("500", "500.00"), ("0,004", "0.00"), (" 150,00 ", "150.00"),
     ("150.00", "150.00"), ("-500,00", "-500.00"), ("0,005", "0.01"), ("1 000,50", None),

@@ -5,9 +5,10 @@ import re
 from ledgermart import schemas
 from ledgermart.operators import dimensions as dim
 from ledgermart.operators import sizing
-from ledgermart.operators.measures import account_day_measures
+from ledgermart.operators.measures import MEASURES, account_day_measures
 from ledgermart.plans import account_activity, mart_history, marts
 from ledgermart.sources.tables import LedgerTables
+from ledgermart.streaming import payments
 
 
 def test_payments_mart_scans_ledger_once_without_outer_join_or_python(spark, data_root):
@@ -94,6 +95,19 @@ def test_a_task_gets_no_more_of_a_larger_input(spark, data_root, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", str(usual))
 
 
+def test_streamed_totals_are_dealt_out_once(spark):
+    money = ", ".join(f"{m.name} decimal(38,8)" for m in MEASURES)
+    totals = spark.createDataFrame([], f"AccountId long, CutoffDt date, Currency string, Rate decimal(18,6), {money}")
+    owners = spark.createDataFrame([], "AccountId long, ClientId long")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = payments.payments_from_totals(totals, owners)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    assert plan.count("Exchange hashpartitioning") == 2  # totals and owners
+
+
 def test_turnover_history_of_a_large_ledger_runs_in_more_partitions(spark, data_root, monkeypatch):
     t = LedgerTables.from_parquet(spark, f"{data_root}/sf0.001")
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(t.operations) // 40)
