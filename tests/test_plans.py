@@ -89,7 +89,7 @@ def test_a_task_gets_no_more_of_a_larger_input(spark, data_root, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", "500")
     try:
         for tasks in (20, 60):
-            monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.input_bytes(operations) // tasks)
+            monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.GROUPING_PART * sizing.input_bytes(operations) // tasks)
             assert sizing.deal_out(operations, "AccountDb").rdd.getNumPartitions() in (tasks, tasks + 1)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", str(usual))
