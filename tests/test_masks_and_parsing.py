@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.functions.masks import FOOD_MASKS, VEHICLE_MASKS, is_food, is_vehicle, matches_any_at_once
+from ledgermart.functions.masks import FOOD_MASKS, VEHICLE_MASKS, is_food, is_vehicle, matches_any, matches_any_at_once
 from ledgermart.functions.parsing import parse_amount, parse_rate
 
 MASK_CASES = [
@@ -57,6 +57,15 @@ def test_all_masks_at_once(spark):
     assert len(plan(FOOD_MASKS)) == len(plan(FOOD_MASKS[:1]))
 
 
+def test_a_comment_is_searched_once_for_all_masks_without_python(spark):
+    df = spark.createDataFrame([(c,) for c in ("филе", "с/х\nпрод", "прод с/х", "a_b", "мол.ко", None)], "Comment string")
+    masks = ["%с/х%прод%", "%фил%", "%филе%", "%мол.к%", "%a\\_b", "%x_y%"]
+    hits = df.select(matches_any(F.col("Comment"), masks).alias("hit"))
+    assert [r.hit for r in hits.collect()] == [True, True, False, True, True, None]
+    plan = df.select(is_food(F.col("Comment")).alias("hit"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "Contains" not in plan and "Python" not in plan
+
+
 AMOUNTS = [
     ("1234,56", "1234.56"), ("500", "500.00"), ("0,004", "0.00"), (" 150,00 ", "150.00"),
     ("150.00", "150.00"), ("-500,00", "-500.00"), ("0,005", "0.01"), ("1 000,50", None),
