@@ -97,9 +97,13 @@ def top_clients_by_day(totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def reconcile_account_and_client(account_mart: DataFrame, info_mart: DataFrame) -> DataFrame:
-    """Client-day totals of the account mart against the client mart."""
-    acc = (account_mart.select("ClientId", "AccountId", "CutoffDt", dim.money("TotalAmt")
-                               .alias("TotalAmt")).distinct()
+    """Client-day totals of the account mart against the client mart.
+
+    The account mart is dealt out by client and day once, which serves the removal of
+    variants, the sums and the comparison."""
+    acc = (account_mart.select("ClientId", "AccountId", "CutoffDt", "TotalAmt")
+           .repartition("ClientId", "CutoffDt")
+           .withColumn("TotalAmt", dim.money("TotalAmt")).distinct()
            .groupBy("ClientId", "CutoffDt").agg(F.sum("TotalAmt").alias("account_total")))
     cli = (info_mart.groupBy("ClientId", "CutoffDt")
            .agg(F.max(dim.money("TotalAmt")).alias("client_total")))

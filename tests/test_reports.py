@@ -7,6 +7,7 @@ import unicodedata
 import pytest
 
 from ledgermart import jobs
+from ledgermart.plans import reports
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,15 @@ def test_daily_sample_keeps_its_size_and_ignores_layout(spark, data_root):
     got = {r[0]: r[1] for r in sample_by_day(ops, 0.1).groupBy("DateOp").count().collect()}
     assert all(abs(got.get(day, 0) - n * 0.1) <= 0.5 for day, n in sizes.items())
     assert sorted(map(repr, sample_by_day(ops.repartition(5), 0.1).collect())) == sample
+
+
+def test_account_and_client_marts_are_compared_with_one_shuffle_each(spark):
+    account = spark.createDataFrame(
+        [(1, 10, "2020-01-01", 5.5), (1, 10, "2020-01-01", 5.5), (1, 11, "2020-01-01", 5.5), (2, 12, "2020-01-01", 1.0)],
+        "ClientId long, AccountId long, CutoffDt string, TotalAmt double")
+    client = spark.createDataFrame([(1, "2020-01-01", 11.0), (3, "2020-01-01", 2.0)],
+                                   "ClientId long, CutoffDt string, TotalAmt double")
+    found = reports.reconcile_account_and_client(account, client)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {(r.ClientId, r.account_total, r.client_total, r.difference) for r in found.collect()} == {
+        (1, 11, 11, 0), (2, 1, None, None), (3, None, 2, None)}
